@@ -30,12 +30,12 @@ def content_hash(fields: list[str]) -> Column:
 
 
 def drop_repeated_lines(lines: DataFrame) -> DataFrame:
-    """One row per (src_file, line_no): re-delivered lines are exact copies.
+    """One row per (src_file, line_no): re-delivered lines are whole-row copies.
 
-    ``dropDuplicates`` is a hash aggregate with map-side partial aggregation, so a
-    line delivered many times collapses before the shuffle.
+    ``distinct`` is a hash aggregate with map-side partial aggregation, so a line
+    delivered many times collapses inside each task before the shuffle.
     """
-    return lines.dropDuplicates(LINE_KEY)
+    return lines.distinct()
 
 
 def rank_in_group(df: DataFrame, group: list[str], chunk: list[str], order: list[str],
@@ -43,26 +43,27 @@ def rank_in_group(df: DataFrame, group: list[str], chunk: list[str], order: list
     """1-based rank of each row among rows equal in ``group`` (nulls equal), ordered by
     ``chunk`` columns, then ``order`` columns.
 
-    Rows are ranked inside each (group, chunk) and offset by the row counts of
-    the group's earlier chunks. With ``max_chunk_col`` the group's largest
-    chunk size is attached too.
+    Rows are ranked inside each (group, chunk) by a window, and offset by the row
+    counts of the group's earlier chunks. Those counts come from a narrow,
+    partially aggregated (group, chunk) table, which is the only thing ordered
+    across chunks; it is joined back on (group, chunk), the partitioning the
+    window already produced. With ``max_chunk_col`` the group's largest chunk
+    size is attached too.
     """
-    in_chunk = Window.partitionBy(*group, *chunk)
-    ranked = (df.withColumn("_in_chunk", F.row_number().over(in_chunk.orderBy(*order)))
-              .withColumn("_chunk_rows", F.count(F.lit(1)).over(in_chunk)))
     keys = group + chunk
-    per_chunk = ranked.where(F.col("_in_chunk") == 1).select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                                                             "_chunk_rows")
+    ranked = df.withColumn("_in_chunk", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_chunk_rows"))
+    sizes = sizes.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_chunk_rows")
     by_group = Window.partitionBy(*[f"_k_{g}" for g in group])
     before = by_group.orderBy(*[f"_k_{c}" for c in chunk]).rowsBetween(Window.unboundedPreceding, -1)
-    per_chunk = per_chunk.withColumn("_offset", F.coalesce(F.sum("_chunk_rows").over(before), F.lit(0)))
+    sizes = sizes.withColumn("_offset", F.coalesce(F.sum("_chunk_rows").over(before), F.lit(0)))
     if max_chunk_col:
-        per_chunk = per_chunk.withColumn(max_chunk_col, F.max("_chunk_rows").over(by_group))
-    per_chunk = per_chunk.drop("_chunk_rows")
-    cond = [ranked[k].eqNullSafe(per_chunk[f"_k_{k}"]) for k in keys]
-    joined = ranked.join(per_chunk, on=cond, how="inner")
+        sizes = sizes.withColumn(max_chunk_col, F.max("_chunk_rows").over(by_group))
+    sizes = sizes.drop("_chunk_rows")
+    cond = [ranked[k].eqNullSafe(sizes[f"_k_{k}"]) for k in keys]
+    joined = ranked.join(sizes, on=cond, how="inner")
     out = joined.withColumn(rank_col, F.col("_offset") + F.col("_in_chunk"))
-    return out.drop("_in_chunk", "_chunk_rows", "_offset", *[f"_k_{k}" for k in keys])
+    return out.drop("_in_chunk", "_offset", *[f"_k_{k}" for k in keys])
 
 
 def assign_transaction_ids(lines: DataFrame, source: str, fields: list[str]) -> DataFrame:

@@ -45,33 +45,34 @@ def _lit_tags(tags: list[str]) -> Column:
     return F.array(*[F.lit(t) for t in sorted(set(tags))])
 
 
-def _match(func: str, operation: Column, pattern: Column | str) -> Column:
-    pat = F.lit(pattern) if isinstance(pattern, str) else pattern
+def _match(func: str, operation: Column, pattern: str) -> Column:
     if func == "EQ":
-        return operation == pat
+        return operation == F.lit(pattern)
     if func == "CONTAINS":
-        return operation.contains(pat)
+        return operation.contains(F.lit(pattern))
     if func == "REGEX":
-        return operation.rlike(pattern) if isinstance(pattern, str) else F.regexp_like(operation, pat)
+        return operation.rlike(pattern)
     raise ValueError(f"unknown rule function {func!r}")
 
 
-def _check_funcs(rules: DataFrame) -> None:
-    bad = rules.where(~F.col("func").isin("EQ", "CONTAINS", "REGEX")).select("func").distinct().limit(5).collect()
+def _check_funcs(funcs) -> None:
+    bad = sorted({f for f in funcs if f not in ("EQ", "CONTAINS", "REGEX")}, key=str)
     if bad:
-        raise ValueError(f"unknown rule functions: {[r.func for r in bad]}")
+        raise ValueError(f"unknown rule functions: {bad}")
 
 
-def _eq_tags(tx: DataFrame, rules: DataFrame, by_source: bool) -> DataFrame:
+def _eq_side(rules: DataFrame, by_source: bool, n_eq: int) -> DataFrame:
+    """EQ rules grouped by (provider, pattern) into their tags, broadcast when few enough."""
+    keys = (["provider"] if by_source else []) + ["pattern"]
+    eq = rules.where(F.col("func") == "EQ").groupBy(*keys).agg(F.collect_set("tag").alias("_eq_tags"))
+    return F.broadcast(eq) if n_eq <= BROADCAST_RULE_LIMIT else eq
+
+
+def _join_eq(tx: DataFrame, rules: DataFrame, by_source: bool, n_eq: int) -> DataFrame:
     """Left-join the EQ rules' tags as ``_eq_tags`` (null when nothing equals)."""
-    eq = (rules.where(F.col("func") == "EQ")
-          .groupBy("provider", "pattern").agg(F.collect_set("tag").alias("_eq_tags")))
-    if not by_source:
-        eq = eq.drop("provider")
-    n = eq.count()
-    if n == 0:
+    if n_eq == 0:
         return tx.withColumn("_eq_tags", F.lit(None).cast(ArrayType(StringType())))
-    side = F.broadcast(eq) if n <= BROADCAST_RULE_LIMIT else eq
+    side = _eq_side(rules, by_source, n_eq)
     cond = tx["operation"] == side["pattern"]
     if by_source:
         cond = cond & (tx["source"] == side["provider"])
@@ -79,28 +80,36 @@ def _eq_tags(tx: DataFrame, rules: DataFrame, by_source: bool) -> DataFrame:
     return joined.drop("pattern", "provider") if by_source else joined.drop("pattern")
 
 
-def _compiled_pattern_tags(rules: DataFrame, operation: Column) -> dict[str, Column]:
+def _compiled_pattern_tags(rule_rows, operation: Column) -> dict[str, Column]:
     """Per provider, an array expression of the tags of its matching CONTAINS/REGEX rules."""
-    grouped = (rules.where(F.col("func") != "EQ")
-               .groupBy("provider", "func", "pattern").agg(F.collect_set("tag").alias("tags"))
-               .orderBy("provider", "func", "pattern").collect())
+    grouped: dict[tuple[str, str, str], set[str]] = {}
+    for r in rule_rows:
+        if r.func != "EQ":
+            grouped.setdefault((r.provider, r.func, r.pattern), set()).add(r.tag)
     per_provider: dict[str, list[Column]] = {}
-    for r in grouped:
-        hit = F.when(_match(r.func, operation, r.pattern), _lit_tags(r.tags)).otherwise(_empty_tags())
-        per_provider.setdefault(r.provider, []).append(hit)
+    for (provider, func, pattern), tags in sorted(grouped.items()):
+        hit = F.when(_match(func, operation, pattern), _lit_tags(sorted(tags))).otherwise(_empty_tags())
+        per_provider.setdefault(provider, []).append(hit)
     return {p: (F.concat(*hits) if len(hits) > 1 else hits[0]) for p, hits in per_provider.items()}
 
 
 def _array_pattern_tags(tx: DataFrame, rules: DataFrame, by_source: bool) -> DataFrame:
-    """Large rule sets: join each provider's CONTAINS/REGEX rules as one broadcast array."""
+    """Large rule sets: each provider's CONTAINS/REGEX rules as one broadcast array column."""
     arrays = (rules.where(F.col("func") != "EQ")
               .groupBy("provider", "func", "pattern").agg(F.collect_set("tag").alias("tags"))
               .groupBy("provider").agg(F.collect_list(F.struct("func", "pattern", "tags")).alias("_rules")))
     side = F.broadcast(arrays)
-    cond = (tx["source"] == side["provider"]) if by_source else F.lit(True)
-    joined = tx.join(side, on=cond, how="left").drop("provider")
+    key = F.col("source") if by_source else F.lit(None).cast("string")
+    probe = tx.withColumn("_provider_key", key) if by_source else tx.withColumn(
+        "_provider_key", F.lit(None).cast("string"))
+    if not by_source:
+        side = F.broadcast(arrays.withColumn("provider", F.lit(None).cast("string")).groupBy("provider").agg(
+            F.flatten(F.collect_list("_rules")).alias("_rules")))
+    joined = probe.join(side, on=probe["_provider_key"].eqNullSafe(side["provider"]), how="left").drop(
+        "provider", "_provider_key")
     op = F.col("operation")
-    hits = F.filter(F.coalesce(F.col("_rules"), F.array().cast("array<struct<func:string,pattern:string,tags:array<string>>>")),
+    empty = F.array().cast("array<struct<func:string,pattern:string,tags:array<string>>>")
+    hits = F.filter(F.coalesce(F.col("_rules"), empty),
                     lambda r: F.coalesce(
                         F.when(r["func"] == "CONTAINS", op.contains(r["pattern"]))
                         .when(r["func"] == "REGEX", F.regexp_like(op, r["pattern"])), F.lit(False)))
@@ -108,13 +117,16 @@ def _array_pattern_tags(tx: DataFrame, rules: DataFrame, by_source: bool) -> Dat
 
 
 def _apply_rules(tx: DataFrame, rules: DataFrame, by_source: bool) -> DataFrame:
-    _check_funcs(rules)
-    providers = [r.provider for r in rules.select("provider").distinct().collect()]
-    with_eq = _eq_tags(tx, rules, by_source)
-    n_pattern = rules.where(F.col("func") != "EQ").count()
-    op = F.col("operation")
-    if n_pattern <= COMPILED_RULE_LIMIT:
-        compiled = _compiled_pattern_tags(rules, op)
+    """Tag ``tx`` with ``rules``; the rule table is measured once and, when small, read once."""
+    stats = rules.agg(F.count(F.lit(1)).alias("n"),
+                      F.count(F.when(F.col("func") == "EQ", 1)).alias("n_eq"),
+                      F.collect_set("func").alias("funcs")).first()
+    _check_funcs(stats.funcs)
+    with_eq = _join_eq(tx, rules, by_source, stats.n_eq)
+    if stats.n <= COMPILED_RULE_LIMIT:
+        rule_rows = rules.select("provider", "func", "pattern", "tag").collect()
+        providers = sorted({r.provider for r in rule_rows})
+        compiled = _compiled_pattern_tags(rule_rows, F.col("operation"))
         if by_source:
             pat: Column = _empty_tags()
             for provider, expr in compiled.items():
@@ -122,11 +134,13 @@ def _apply_rules(tx: DataFrame, rules: DataFrame, by_source: bool) -> DataFrame:
         else:
             pat = next(iter(compiled.values()), _empty_tags())
         with_pat = with_eq.withColumn("_pat_tags", pat)
-    elif n_pattern <= ARRAY_RULE_LIMIT:
+    elif stats.n - stats.n_eq <= ARRAY_RULE_LIMIT:
+        providers = sorted(r.provider for r in rules.select("provider").distinct().collect())
         with_pat = _array_pattern_tags(with_eq, rules, by_source)
     else:
-        raise ValueError(f"{n_pattern} text rules exceed the supported {ARRAY_RULE_LIMIT}")
-    tags = F.array_sort(F.array_distinct(F.concat(F.coalesce(F.col("_eq_tags"), _empty_tags()), F.col("_pat_tags"))))
+        raise ValueError(f"{stats.n - stats.n_eq} text rules exceed the supported {ARRAY_RULE_LIMIT}")
+    tags = F.array_sort(F.array_distinct(F.concat(F.coalesce(F.col("_eq_tags"), _empty_tags()),
+                                                  F.col("_pat_tags"))))
     if by_source:
         tags = F.when(F.col("source").isin(*providers), tags).otherwise(F.array(F.lit(NO_RULES_TAG)))
     return with_pat.withColumn("tags", tags).drop("_eq_tags", "_pat_tags")
@@ -223,11 +237,11 @@ def rule_hits(tx: DataFrame, matchers: DataFrame) -> DataFrame:
     Each rule becomes one boolean column counted in a single aggregation pass
     (partial aggregation per task), so the transactions are scanned once.
     """
-    _check_funcs(matchers)
     n = matchers.count()
     if n > COMPILED_RULE_LIMIT:
         raise ValueError(f"{n} rules exceed {COMPILED_RULE_LIMIT} for hit counting")
     rules = matchers.orderBy("rule_id").collect()
+    _check_funcs({r.func for r in rules})
     op = F.col("operation")
     sums = [F.sum(F.when((F.col("source") == F.lit(r.provider)) & _match(r.func, op, r.pattern), 1).otherwise(0))
             .cast("long").alias(f"r{i}") for i, r in enumerate(rules)]

@@ -318,3 +318,40 @@ TOP_OPERATIONS_MONTHLY = PARSED_LINES_CTES + _converted_cte() + """
   FROM converted c JOIN tx t USING (src_file, line_no) WHERE c.eur_amount < 0 GROUP BY ALL)
 SELECT month, CAST(rank AS INTEGER) AS rank, op_key, spend, tx_count
 FROM (SELECT *, row_number() OVER (PARTITION BY month ORDER BY spend DESC, op_key) AS rank FROM k) WHERE rank <= 10"""
+
+# Job name -> reference SQL, for the jobs whose result the SQL states exactly.
+BY_JOB = {
+    "normalize_pb": NORMALIZED_PB,
+    "normalize_alfa": NORMALIZED_ALFA,
+    "normalize_cs": NORMALIZED_CS,
+    "normalize_sheet": NORMALIZED_SHEET,
+    "union_sources": UNION_OF_SOURCES,
+    "dedup_by_id": DEDUP_BY_ID,
+    "reject_report": REJECTED_LINES,
+    "assign_transaction_ids": TRANSACTION_IDS,
+    "decode_and_prepare_sheet_records": PREPARED_SHEET_RECORDS,
+    "tag_by_source": TAGS_BY_SOURCE,
+    "tag_by_pb_rules": TAGS_BY_PB_RULES,
+    "pick_main_category": MAIN_CATEGORY,
+    "explode_tags": TAG_BRIDGE,
+    "category_conflicts": CATEGORY_CONFLICTS,
+    "load_rules": LOADED_RULES,
+    "load_categories": ORDERED_CATEGORIES,
+    "rule_hit_counts": RULE_HITS,
+    "clean_rate_quotes": CLEAN_QUOTES,
+    "daily_rate_calendar": RATE_CALENDAR,
+    "rate_gap_report": RATE_GAPS,
+    "latest_rate_per_pair": LATEST_RATE_2023_06_30,
+    "decode_rate_feed": DECODED_RATE_FEED,
+    "rate_exact_lookup": EXACT_RATE_EUR,
+    "rate_asof_lookup": ASOF_RATE_EUR,
+    "convert_to_five_currencies": FIVE_CURRENCY_AMOUNTS,
+    "monthly_spend_report": MONTHLY_SPEND_EUR,
+    "monthly_category_spend": MONTHLY_SPEND_USD,
+    "account_running_balance": RUNNING_BALANCE,
+    "untagged_operations": UNTAGGED_OPERATIONS,
+    "cross_source_duplicates": CROSS_FILE_COPIES,
+    "late_arrival_report": LATE_ARRIVALS,
+    "bank_vs_rule_category": BANK_VS_RULE_CATEGORY,
+    "top_operations_monthly": TOP_OPERATIONS_MONTHLY,
+}
