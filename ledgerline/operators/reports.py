@@ -131,15 +131,16 @@ def unusual_amounts(tx: DataFrame, min_rows: int = 5, factor: float = 10.0) -> D
     """
     key = ["source", "account", "operation"]
     exp = tx.where(F.col("amount") < 0).withColumn("_x", -F.col("amount").cast("double"))
-    stats = exp.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.percentile("_x", 0.5).alias("med"))
-    stats = stats.where(F.col("_n") >= min_rows)
-    cond = [exp[k].eqNullSafe(stats[k]) for k in key]
-    with_med = exp.join(stats, on=cond).select(*[exp[k] for k in key], "id", "amount", "_x", "med")
+    stats = (exp.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.percentile("_x", 0.5).alias("med"))
+             .where(F.col("_n") >= min_rows).select(*[F.col(k).alias(f"_g_{k}") for k in key], "med"))
+    with_med = exp.join(stats, on=[exp[k].eqNullSafe(stats[f"_g_{k}"]) for k in key]).select(
+        *key, "id", "amount", "_x", "med")
     dev = with_med.withColumn("_dev", F.abs(F.col("_x") - F.col("med")))
-    mad = dev.groupBy(*key).agg(F.percentile("_dev", 0.5).alias("mad"))
-    cond2 = [dev[k].eqNullSafe(mad[k]) for k in key]
-    flagged = dev.join(mad, on=cond2).where((F.col("mad") > 0) & (F.col("_x") > F.col("med") + factor * F.col("mad")))
-    return flagged.select("id", *[dev[k] for k in key], "amount", "med", "mad")
+    mad = dev.groupBy(*key).agg(F.percentile("_dev", 0.5).alias("mad")).select(
+        *[F.col(k).alias(f"_m_{k}") for k in key], "mad")
+    flagged = dev.join(mad, on=[dev[k].eqNullSafe(mad[f"_m_{k}"]) for k in key]).where(
+        (F.col("mad") > 0) & (F.col("_x") > F.col("med") + factor * F.col("mad")))
+    return flagged.select("id", *key, "amount", "med", "mad")
 
 
 def bank_vs_rule_category(tagged: DataFrame) -> DataFrame:

@@ -319,6 +319,112 @@ TOP_OPERATIONS_MONTHLY = PARSED_LINES_CTES + _converted_cte() + """
 SELECT month, CAST(rank AS INTEGER) AS rank, op_key, spend, tx_count
 FROM (SELECT *, row_number() OVER (PARTITION BY month ORDER BY spend DESC, op_key) AS rank FROM k) WHERE rank <= 10"""
 
+
+TAGGED_CSV_ROWS = PARSED_LINES_CTES + f"""
+, pb_tags AS (
+  SELECT t.src_file, t.line_no, list_sort(list(DISTINCT r.tag)) AS tags
+  FROM tx t JOIN rules r ON r.provider = 'pb'
+   AND ((r.func = 'EQ' AND t.operation = r.pattern)
+     OR (r.func = 'CONTAINS' AND contains(t.operation, r.pattern))
+     OR (r.func = 'REGEX' AND regexp_matches(t.operation, r.pattern)))
+  GROUP BY ALL)
+SELECT {_CANONICAL}, coalesce(array_to_string(p.tags, ','), '') AS tags
+FROM tx LEFT JOIN pb_tags p USING (src_file, line_no)"""
+SERVING_FLAT_ROWS = PARSED_LINES_CTES + """
+SELECT id, date_time AS transaction_date, amount, currency, operation AS description, category FROM tagged"""
+SERVING_ARRAY_ROWS = PARSED_LINES_CTES + """
+SELECT id, date_time AS transaction_date, amount, currency, operation AS description, list_sort(list_distinct(tags)) AS tags,
+       category FROM tagged"""
+MULTICURRENCY_ROWS = PARSED_LINES_CTES + _converted_cte() + """
+SELECT g.id, c.day AS transaction_date, g.amount, g.operation AS description, g.tags, g.category, g.currency,
+       c.eur_amount, c.usd_amount, c.czk_amount, c.uah_amount, c.btc_amount
+FROM tagged g JOIN converted c USING (src_file, line_no)"""
+SHEET_ARCHIVE_ROWS = PARSED_LINES_CTES + """
+SELECT amount, category, date, 'spreadsheets-' || CAST(n AS VARCHAR) AS id, reportDate, source, tags, operation FROM sheet_n"""
+PB_ROWS_AFTER_MONTH_LOAD = NORMALIZED_PB
+TAGS_TEXT_ROUND_TRIP = PARSED_LINES_CTES + """
+SELECT src_file, line_no, array_to_string(tags, ',') AS tags_text,
+       CASE WHEN len(tags) = 0 THEN CAST([] AS VARCHAR[]) ELSE string_split(array_to_string(tags, ','), ',') END AS tags_back
+FROM tagged0"""
+FILTERED_BY_FOOD_PROMO = PARSED_LINES_CTES + f"""
+SELECT {_CANONICAL}, tags, category, 'any' AS mode FROM tagged WHERE list_has_any(tags, ['FOOD', 'promo'])
+UNION ALL
+SELECT {_CANONICAL}, tags, category, 'all' AS mode FROM tagged WHERE list_has_all(tags, ['FOOD', 'promo'])"""
+RAW_PB_TAGGED = PARSED_LINES_CTES + """
+, raw AS (
+  SELECT src_file, line_no, description AS operation, regexp_replace(category_text, '^ +| +$', '', 'g') AS raw_category,
+         op_date AS date, op_time AS time,
+         regexp_replace(regexp_replace(amount_text, '^ +| +$', '', 'g'), '[^\\x00-\\x7F]', '', 'g') AS amount_orig
+  FROM pb_d),
+raw_tags AS (
+  SELECT t.src_file, t.line_no, list_sort(list(DISTINCT r.tag)) AS tags
+  FROM raw t JOIN rules r ON r.provider = 'pb'
+   AND ((r.func = 'EQ' AND t.operation = r.pattern)
+     OR (r.func = 'CONTAINS' AND contains(t.operation, r.pattern))
+     OR (r.func = 'REGEX' AND regexp_matches(t.operation, r.pattern)))
+  GROUP BY ALL)
+SELECT src_file, line_no, 'UNKNOWN' AS category, coalesce(array_to_string(rt.tags, ','), '') AS tags, raw_category,
+       operation, date, time, amount_orig, replace(amount_orig, ',', '.') AS amount_clean,
+       TRY_CAST(replace(amount_orig, ',', '.') AS DECIMAL(18,2)) AS amount
+FROM raw LEFT JOIN raw_tags rt USING (src_file, line_no)"""
+SERVING_CONSTRAINT_VIOLATIONS = PARSED_LINES_CTES + """
+, v AS (
+  SELECT coalesce(id, '') AS id, 'null_id' AS violation FROM tagged WHERE id IS NULL
+  UNION ALL SELECT coalesce(id, ''), 'null_date' FROM tagged WHERE date_time IS NULL
+  UNION ALL SELECT coalesce(id, ''), 'amount_range' FROM tagged WHERE abs(amount) >= 100000000
+  UNION ALL SELECT coalesce(id, ''), 'id_too_long' FROM tagged WHERE length(id) > 256
+  UNION ALL SELECT coalesce(id, ''), 'tag_too_long' FROM tagged WHERE len(list_filter(tags, lambda x: length(x) > 48)) > 0
+  UNION ALL SELECT id, 'duplicate_id' FROM tagged WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT coalesce(id, ''), 'unknown_tag' FROM (SELECT id, unnest(tags) AS tag FROM tagged)
+            WHERE tag <> 'OTHER' AND tag NOT IN (SELECT value FROM tag_values))
+SELECT DISTINCT id, violation FROM v"""
+FILE_LOAD_SUMMARY = PARSED_LINES_CTES + """
+, raw AS (
+  SELECT 'pb' AS source, src_file, line_no, loaded_at FROM pb_lines
+  UNION ALL SELECT 'alfa', src_file, line_no, loaded_at FROM alfa_lines
+  UNION ALL SELECT 'cs', src_file, line_no, loaded_at FROM cs_lines),
+files AS (
+  SELECT src_file, source, min(loaded_at) AS loaded_at, count(DISTINCT line_no) AS lines,
+         count(*) - count(DISTINCT line_no) AS repeated
+  FROM raw GROUP BY ALL),
+outcome AS (
+  SELECT src_file, count(*) FILTER (WHERE reason IS NULL) AS accepted, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+         min(date) FILTER (WHERE reason IS NULL) AS first_day, max(date) FILTER (WHERE reason IS NULL) AS last_day
+  FROM parsed WHERE source <> 'spreadsheets' GROUP BY ALL)
+SELECT f.src_file, f.source, f.loaded_at, f.lines, f.repeated, coalesce(o.accepted, 0) AS accepted,
+       coalesce(o.rejected, 0) AS rejected, o.first_day, o.last_day
+FROM files f LEFT JOIN outcome o USING (src_file)"""
+RECURRING_PAYMENTS = PARSED_LINES_CTES + """
+, m AS (SELECT DISTINCT source, account, operation, amount, CAST(date_trunc('month', date_time) AS DATE) AS month
+        FROM tx WHERE amount < 0),
+i AS (SELECT *, year(month) * 12 + month(month) - row_number() OVER (PARTITION BY source, account, operation, amount
+                                                                      ORDER BY month) AS island FROM m),
+runs AS (SELECT source, account, operation, amount, island, count(*) AS len, min(month) AS f, max(month) AS l
+         FROM i GROUP BY ALL)
+SELECT source, account, operation, amount, min(f) AS first_month, max(l) AS last_month, sum(len) AS months,
+       max(len) AS longest_run
+FROM runs GROUP BY ALL HAVING max(len) >= 3"""
+UNUSUAL_AMOUNTS = PARSED_LINES_CTES + """
+, e AS (SELECT id, source, account, operation, amount, -CAST(amount AS DOUBLE) AS x FROM tx WHERE amount < 0),
+g AS (SELECT source, account, operation, median(x) AS med FROM e GROUP BY ALL HAVING count(*) >= 5),
+d AS (SELECT e.*, g.med, abs(e.x - g.med) AS dev FROM e JOIN g
+        ON e.source IS NOT DISTINCT FROM g.source AND e.account IS NOT DISTINCT FROM g.account
+       AND e.operation IS NOT DISTINCT FROM g.operation),
+m AS (SELECT source, account, operation, median(dev) AS mad FROM d GROUP BY ALL)
+SELECT d.id, d.source, d.account, d.operation, d.amount, d.med, m.mad
+FROM d JOIN m ON d.source IS NOT DISTINCT FROM m.source AND d.account IS NOT DISTINCT FROM m.account
+             AND d.operation IS NOT DISTINCT FROM m.operation
+WHERE m.mad > 0 AND d.x > d.med + 10 * m.mad"""
+SUGGESTED_CONTAINS_RULES = PARSED_LINES_CTES + """
+, w AS (SELECT DISTINCT src_file, line_no, raw_category, unnest(regexp_split_to_array(lower(operation), '[^\\p{L}\\p{N}]+')) AS word
+        FROM tx WHERE source = 'pb' AND raw_category IS NOT NULL AND raw_category <> ''),
+w3 AS (SELECT * FROM w WHERE length(word) >= 3),
+s AS (SELECT word, count(*) AS support FROM w3 GROUP BY ALL HAVING count(*) >= 50),
+p AS (SELECT word, raw_category, count(*) AS hits FROM w3 GROUP BY ALL)
+SELECT p.word, p.raw_category, s.support, p.hits / s.support AS precision
+FROM p JOIN s USING (word) WHERE p.hits / s.support >= 0.9"""
+
+
 # Job name -> reference SQL, for the jobs whose result the SQL states exactly.
 BY_JOB = {
     "normalize_pb": NORMALIZED_PB,
@@ -354,4 +460,25 @@ BY_JOB = {
     "late_arrival_report": LATE_ARRIVALS,
     "bank_vs_rule_category": BANK_VS_RULE_CATEGORY,
     "top_operations_monthly": TOP_OPERATIONS_MONTHLY,
+    "full_statement_refresh": MAIN_CATEGORY,
+    "read_normalized_table": UNION_OF_SOURCES,
+    "read_tagged_table": MAIN_CATEGORY,
+    "plain_csv_export": UNION_OF_SOURCES,
+    "tagged_csv_export": TAGGED_CSV_ROWS,
+    "serving_flat_publish": SERVING_FLAT_ROWS,
+    "tag_bridge_publish": TAG_BRIDGE,
+    "serving_array_publish": SERVING_ARRAY_ROWS,
+    "multicurrency_refresh": MULTICURRENCY_ROWS,
+    "sheet_archive_dump": SHEET_ARCHIVE_ROWS,
+    "read_sheet_archive": NORMALIZED_SHEET,
+    "load_monthly_statement_files": PB_ROWS_AFTER_MONTH_LOAD,
+    "upsert_tagged_by_id": MAIN_CATEGORY,
+    "tags_text_round_trip": TAGS_TEXT_ROUND_TRIP,
+    "filter_by_tags": FILTERED_BY_FOOD_PROMO,
+    "tag_raw_pb_rows": RAW_PB_TAGGED,
+    "check_serving_constraints": SERVING_CONSTRAINT_VIOLATIONS,
+    "file_load_summary": FILE_LOAD_SUMMARY,
+    "recurring_payments": RECURRING_PAYMENTS,
+    "unusual_amounts": UNUSUAL_AMOUNTS,
+    "suggest_contains_rules": SUGGESTED_CONTAINS_RULES,
 }
