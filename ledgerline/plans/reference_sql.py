@@ -50,7 +50,7 @@ _CS_OPERATION = " || ".join(
 # Parsed lines of every source (accepted and rejected) in one relation `parsed`,
 # with canonical columns, loaded_at, raw_date and raw_amount.
 PARSED_LINES_CTES = (
-    "WITH" + _ided("pb_lines", "pb", _PB_FIELDS) + f"""
+    "WITH RECURSIVE" + _ided("pb_lines", "pb", _PB_FIELDS) + f"""
 pb_p AS (
   SELECT *, {_dmy_date('op_date')} AS d,
          regexp_extract(op_time, '^(\\d{{1,2}}):(\\d{{2}})', 1) AS hh,
@@ -425,6 +425,49 @@ SELECT p.word, p.raw_category, s.support, p.hits / s.support AS precision
 FROM p JOIN s USING (word) WHERE p.hits / s.support >= 0.9"""
 
 
+OVERLAP_DEDUPED = PARSED_LINES_CTES + f"""
+, g AS (SELECT t.*, count(*) OVER (PARTITION BY source, account, date_time, amount, currency, operation, src_file)
+               AS per_file FROM tx t WHERE source <> 'spreadsheets'),
+r AS (SELECT *, row_number() OVER (PARTITION BY source, account, date_time, amount, currency, operation
+                                   ORDER BY loaded_at, src_file, line_no) AS rk,
+             max(per_file) OVER (PARTITION BY source, account, date_time, amount, currency, operation) AS keep
+      FROM g)
+SELECT {_CANONICAL} FROM r WHERE rk <= keep"""
+
+_FEED_CTE = """
+, feed_items AS (SELECT fetch_id, fetched_at, feed_date, unnest(CAST(json(payload) AS JSON[])) AS i FROM rate_feed),
+feed_rows AS (
+  SELECT fetch_id, fetched_at, feed_date, i->>'cc' AS asset, TRY_CAST(i->>'rate' AS DECIMAL(18,8)) AS rate FROM feed_items),
+feed_latest AS (
+  SELECT feed_date, asset, max(rate) AS rate FROM (
+    SELECT *, (fetched_at, fetch_id) = max((fetched_at, fetch_id)) OVER (PARTITION BY feed_date, asset) AS latest
+    FROM feed_rows) WHERE latest GROUP BY ALL)
+"""
+FEED_FILLED_RATES = PARSED_LINES_CTES + _FEED_CTE + """
+SELECT t.src_file, t.line_no, t.id, t.day, t.currency, t.amount, f.rate
+FROM tx_day t LEFT JOIN feed_latest f ON f.asset = t.currency AND f.feed_date = strftime(t.day, '%Y%m%d')"""
+FEED_VS_QUOTES = PARSED_LINES_CTES + _FEED_CTE + """
+SELECT f.asset, CAST(strptime(f.feed_date, '%Y%m%d') AS DATE) AS day, f.rate AS feed_rate, e.rate AS table_rate,
+       (CAST(e.rate AS DOUBLE) - CAST(f.rate AS DOUBLE)) / CAST(f.rate AS DOUBLE) AS rel_diff
+FROM feed_latest f JOIN exact_q e ON e.asset = f.asset AND e.quote = 'UAH'
+ AND e.qday = CAST(strptime(f.feed_date, '%Y%m%d') AS DATE)"""
+FREQUENT_OPERATIONS = PARSED_LINES_CTES + """
+, k AS (SELECT regexp_replace(lower(regexp_replace(operation, '^[ \\x{00A0}]+|[ \\x{00A0}]+$', '', 'g')), ' +', ' ', 'g')
+               AS op_key FROM tx)
+SELECT op_key, count(*) AS est_count FROM k WHERE op_key IS NOT NULL GROUP BY op_key
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM tx)"""
+ACCOUNT_GROUPS = PARSED_LINES_CTES + """
+, cs_rows AS (SELECT t.account, d.partner_account FROM tx t JOIN cs_d d USING (src_file, line_no) WHERE t.source = 'cs'),
+own AS (SELECT DISTINCT account FROM cs_rows),
+edges AS (SELECT DISTINCT account AS a, partner_account AS b FROM cs_rows
+          WHERE partner_account IN (SELECT account FROM own) AND partner_account <> account),
+und AS (SELECT a, b FROM edges UNION SELECT b, a FROM edges),
+reach(node, other) AS (
+  SELECT account, account FROM own
+  UNION SELECT r.node, u.b FROM reach r JOIN und u ON u.a = r.other)
+SELECT node AS account, min(other) AS group_id, count(DISTINCT other) AS group_size FROM reach GROUP BY node"""
+
+
 # Job name -> reference SQL, for the jobs whose result the SQL states exactly.
 BY_JOB = {
     "normalize_pb": NORMALIZED_PB,
@@ -481,4 +524,9 @@ BY_JOB = {
     "recurring_payments": RECURRING_PAYMENTS,
     "unusual_amounts": UNUSUAL_AMOUNTS,
     "suggest_contains_rules": SUGGESTED_CONTAINS_RULES,
+    "dedup_overlapping_exports": OVERLAP_DEDUPED,
+    "fill_missing_uah_rate": FEED_FILLED_RATES,
+    "rate_feed_vs_quotes": FEED_VS_QUOTES,
+    "frequent_operations": FREQUENT_OPERATIONS,
+    "account_transfer_groups": ACCOUNT_GROUPS,
 }
