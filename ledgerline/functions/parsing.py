@@ -60,13 +60,11 @@ def midnight(day: Column) -> Column:
 def day_with_time(day: Column, time_text: Column | str) -> Column:
     """A DATE plus the leading ``H:mm`` of a time text; unreadable or missing time is 00:00."""
     t = _col(time_text)
-    hours = F.regexp_extract(t, _HM_PREFIX, 1)
-    minutes = F.regexp_extract(t, _HM_PREFIX, 2)
-    at_time = F.try_make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day),
-        F.nullif(hours, F.lit("")).try_cast("int"), F.nullif(minutes, F.lit("")).try_cast("int"), F.lit(0),
-    )
-    return F.coalesce(at_time, midnight(day))
+    hours = F.regexp_extract(t, _HM_PREFIX, 1).try_cast("int")
+    minutes = F.regexp_extract(t, _HM_PREFIX, 2).try_cast("int")
+    valid = (hours < 24) & (minutes < 60)
+    offset = F.make_dt_interval(F.lit(0), hours, minutes, F.lit(0))
+    return F.when(F.coalesce(valid, F.lit(False)), midnight(day) + offset).otherwise(midnight(day))
 
 
 def to_money(text: Column) -> Column:

@@ -23,10 +23,24 @@ _FIELD_SEP = chr(31)
 _NULL_MARK = chr(30)
 
 
-def content_hash(fields: list[str]) -> Column:
-    """SHA-256 over the raw fields joined by U+001F, null written as U+001E."""
+def _joined(fields: list[str]) -> Column:
     parts = [F.coalesce(F.col(f).cast("string"), F.lit(_NULL_MARK)) for f in fields]
-    return F.sha2(F.concat_ws(_FIELD_SEP, *parts), 256)
+    return F.concat_ws(_FIELD_SEP, *parts)
+
+
+def content_hash(fields: list[str]) -> Column:
+    """SHA-256 (hex) over the raw fields joined by U+001F, null written as U+001E."""
+    return F.sha2(_joined(fields), 256)
+
+
+def content_key(fields: list[str]) -> list[Column]:
+    """A compact 128-bit grouping key of the same joined text: two seeded 64-bit hashes.
+
+    Grouping and sorting on two longs is much cheaper than on the 64-character
+    digest; equal content always gets equal keys.
+    """
+    text = _joined(fields)
+    return [F.xxhash64(text, F.lit(1)).alias("_ck1"), F.xxhash64(text, F.lit(2)).alias("_ck2")]
 
 
 def drop_repeated_lines(lines: DataFrame) -> DataFrame:
@@ -68,10 +82,10 @@ def rank_in_group(df: DataFrame, group: list[str], chunk: list[str], order: list
 
 def assign_transaction_ids(lines: DataFrame, source: str, fields: list[str]) -> DataFrame:
     """Add ``id`` to distinct statement lines (one row per src_file, line_no)."""
-    hashed = lines.withColumn("_content", content_hash(fields))
-    ranked = rank_in_group(hashed, ["_content"], ["src_file"], ["line_no"], rank_col="_occurrence")
-    ident = F.concat(F.lit(f"{source}-"), F.col("_content"), F.lit("-"), F.col("_occurrence").cast("string"))
-    return ranked.withColumn("id", ident).drop("_content", "_occurrence")
+    keyed = lines.select("*", *content_key(fields))
+    ranked = rank_in_group(keyed, ["_ck1", "_ck2"], ["src_file"], ["line_no"], rank_col="_occurrence")
+    ident = F.concat(F.lit(f"{source}-"), content_hash(fields), F.lit("-"), F.col("_occurrence").cast("string"))
+    return ranked.withColumn("id", ident).drop("_ck1", "_ck2", "_occurrence")
 
 
 def dedup_by_id(tx: DataFrame) -> DataFrame:

@@ -61,12 +61,16 @@ class Dialect:
     raw_date: str
     raw_amount: str
     columns: Callable[[], dict[str, Column]]
+    shared: Callable[[], dict[str, Column]] | None = None
+
+
+def _pb_shared() -> dict[str, Column]:
+    return {"_day": dmy_date("op_date"), "_amount_orig": strip_non_ascii("amount_text")}
 
 
 def _pb_columns() -> dict[str, Column]:
-    day = dmy_date("op_date")
-    amount_orig = strip_non_ascii("amount_text")
-    amount = to_money(decimal_comma_to_point(amount_orig))
+    day = F.col("_day")
+    amount = to_money(decimal_comma_to_point(F.col("_amount_orig")))
     return {
         "date_time": F.when(day.isNotNull(), day_with_time(day, "op_time")),
         "account": card_suffix("card"),
@@ -74,7 +78,7 @@ def _pb_columns() -> dict[str, Column]:
         "operation": F.col("description"),
         "currency": normalize_currency("currency_text"),
         "time": F.col("op_time"),
-        "amount_orig": amount_orig,
+        "amount_orig": F.col("_amount_orig"),
         "account_orig": F.col("card"),
         "raw_category": F.trim(F.col("category_text")),
     }
@@ -125,7 +129,7 @@ def _sheet_columns() -> dict[str, Column]:
     }
 
 
-PB = Dialect("pb", tuple(PB_FIELDS), "op_date", "amount_text", _pb_columns)
+PB = Dialect("pb", tuple(PB_FIELDS), "op_date", "amount_text", _pb_columns, _pb_shared)
 ALFA = Dialect("alfa", tuple(ALFA_FIELDS), "op_date", "amount_text", _alfa_columns)
 CS = Dialect("cs", tuple(CS_FIELDS), "processing_date", "amount_text", _cs_columns)
 SHEET = Dialect("spreadsheets", (), "date", "amount_text", _sheet_columns)
@@ -139,6 +143,8 @@ def parse_lines(lines: DataFrame, dialect: Dialect, keep: list[str] | None = Non
     """Canonical columns plus ``reason``, ``raw_date``, ``raw_amount`` (and ``keep``) for
     lines that already carry ``id``; no row is dropped."""
     exprs = dialect.columns()
+    if dialect.shared is not None:
+        lines = lines.withColumns(dialect.shared())
     base = lines.select(
         "src_file", "line_no", "id", *(keep or []),
         F.lit(dialect.source).alias("source"),

@@ -7,16 +7,18 @@ case-sensitive and a null operation matches nothing.
 
 Plan shape, chosen for large transaction tables and small rule tables:
 
-* ``EQ`` rules become one equi-join on (source, operation) against the rules
-  grouped by (provider, pattern). It is broadcast when the rule count is under
-  ``BROADCAST_RULE_LIMIT``, else a shuffled join, which adaptive execution
-  splits when one operation text dominates.
-* ``CONTAINS`` and ``REGEX`` rules are compiled into literal column expressions
-  (``contains``/``rlike`` with constant patterns), so they run inside whole-stage
-  code generation and each regular expression is compiled once per task. The
-  rule table is counted first and only read to the driver under
-  ``COMPILED_RULE_LIMIT`` rows; above it, the rules are joined as a broadcast
-  array and applied with a higher-order ``filter``.
+* The rule table is measured once. Up to ``COMPILED_RULE_LIMIT`` rules it is
+  read to the driver and compiled into one column expression: per provider, one
+  condition per tag, OR-ing the tag's ``EQ`` patterns (an ``IN`` list, which
+  Catalyst turns into a hash-set lookup), ``contains`` and ``rlike`` with
+  constant patterns. The tags of a row are the tags whose condition holds,
+  listed in code-point order, so the array is built once, already distinct and
+  sorted. The expression runs inside whole-stage code generation, each regular
+  expression is compiled once per task, and no join or shuffle is needed.
+* Larger rule sets are joined instead: ``EQ`` rules by an equi-join on
+  (source, operation), broadcast under ``BROADCAST_RULE_LIMIT`` rules, and the
+  other rules as one broadcast array per provider, applied with a higher-order
+  ``filter``.
 * The category list is a short ordered list; it is compiled into ``CASE``
   expressions under ``CATEGORY_LIMIT`` entries.
 
@@ -80,17 +82,33 @@ def _join_eq(tx: DataFrame, rules: DataFrame, by_source: bool, n_eq: int) -> Dat
     return joined.drop("pattern", "provider") if by_source else joined.drop("pattern")
 
 
-def _compiled_pattern_tags(rule_rows, operation: Column) -> dict[str, Column]:
-    """Per provider, an array expression of the tags of its matching CONTAINS/REGEX rules."""
-    grouped: dict[tuple[str, str, str], set[str]] = {}
+def compiled_tags(rule_rows, operation: Column) -> Column:
+    """Array of the distinct tags, in code-point order, whose rules match ``operation``.
+
+    ``rule_rows`` are (func, pattern, tag) rows of one provider.
+    """
+    by_tag: dict[str, dict[str, list[str]]] = {}
     for r in rule_rows:
-        if r.func != "EQ":
-            grouped.setdefault((r.provider, r.func, r.pattern), set()).add(r.tag)
-    per_provider: dict[str, list[Column]] = {}
-    for (provider, func, pattern), tags in sorted(grouped.items()):
-        hit = F.when(_match(func, operation, pattern), _lit_tags(sorted(tags))).otherwise(_empty_tags())
-        per_provider.setdefault(provider, []).append(hit)
-    return {p: (F.concat(*hits) if len(hits) > 1 else hits[0]) for p, hits in per_provider.items()}
+        by_tag.setdefault(r.tag, {"EQ": [], "CONTAINS": [], "REGEX": []})[r.func].append(r.pattern)
+    elements = []
+    for tag in sorted(by_tag):
+        kinds = by_tag[tag]
+        conds = []
+        if kinds["EQ"]:
+            conds.append(operation.isin(*sorted(set(kinds["EQ"]))))
+        conds += [operation.contains(F.lit(p)) for p in sorted(set(kinds["CONTAINS"]))]
+        conds += [operation.rlike(p) for p in sorted(set(kinds["REGEX"]))]
+        cond = conds[0]
+        for c in conds[1:]:
+            cond = cond | c
+        elements.append(F.when(cond, F.lit(tag)))
+    if not elements:
+        return _empty_tags()
+    # array_compact is a lambda function, so Spark compiles this projection on its own,
+    # outside whole-stage code generation, where the generated code of the many rule
+    # conditions is split into small methods that the JIT compiles. Measured faster than
+    # one whole-stage method holding every condition.
+    return F.array_compact(F.array(*elements))
 
 
 def _array_pattern_tags(tx: DataFrame, rules: DataFrame, by_source: bool) -> DataFrame:
@@ -122,23 +140,23 @@ def _apply_rules(tx: DataFrame, rules: DataFrame, by_source: bool) -> DataFrame:
                       F.count(F.when(F.col("func") == "EQ", 1)).alias("n_eq"),
                       F.collect_set("func").alias("funcs")).first()
     _check_funcs(stats.funcs)
-    with_eq = _join_eq(tx, rules, by_source, stats.n_eq)
+    op = F.col("operation")
     if stats.n <= COMPILED_RULE_LIMIT:
         rule_rows = rules.select("provider", "func", "pattern", "tag").collect()
-        providers = sorted({r.provider for r in rule_rows})
-        compiled = _compiled_pattern_tags(rule_rows, F.col("operation"))
-        if by_source:
-            pat: Column = _empty_tags()
-            for provider, expr in compiled.items():
-                pat = F.when(F.col("source") == F.lit(provider), expr).otherwise(pat)
-        else:
-            pat = next(iter(compiled.values()), _empty_tags())
-        with_pat = with_eq.withColumn("_pat_tags", pat)
-    elif stats.n - stats.n_eq <= ARRAY_RULE_LIMIT:
-        providers = sorted(r.provider for r in rules.select("provider").distinct().collect())
-        with_pat = _array_pattern_tags(with_eq, rules, by_source)
-    else:
+        per_provider: dict[str, list] = {}
+        for r in rule_rows:
+            per_provider.setdefault(r.provider, []).append(r)
+        if not by_source:
+            return tx.withColumn("tags", compiled_tags(rule_rows, op))
+        tags: Column = F.array(F.lit(NO_RULES_TAG))
+        for provider in sorted(per_provider, reverse=True):
+            tags = F.when(F.col("source") == F.lit(provider), compiled_tags(per_provider[provider], op)).otherwise(tags)
+        return tx.withColumn("tags", tags)
+    if stats.n - stats.n_eq > ARRAY_RULE_LIMIT:
         raise ValueError(f"{stats.n - stats.n_eq} text rules exceed the supported {ARRAY_RULE_LIMIT}")
+    providers = sorted(r.provider for r in rules.select("provider").distinct().collect())
+    with_eq = _join_eq(tx, rules, by_source, stats.n_eq)
+    with_pat = _array_pattern_tags(with_eq, rules, by_source)
     tags = F.array_sort(F.array_distinct(F.concat(F.coalesce(F.col("_eq_tags"), _empty_tags()),
                                                   F.col("_pat_tags"))))
     if by_source:

@@ -13,6 +13,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Compiled rule sets produce generated methods above HotSpot's 8 KB JIT limit; without
+# this flag such methods stay in the bytecode interpreter.
+JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ledgerline",
@@ -28,7 +31,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
-    for key, value in (extra or {}).items():
+    extra = dict(extra or {})
+    for key in ("spark.driver.extraJavaOptions", "spark.executor.extraJavaOptions"):
+        extra[key] = f"{extra.get(key, '')} {JIT_OPTIONS}".strip()
+    for key, value in extra.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
