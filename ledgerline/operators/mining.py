@@ -80,49 +80,82 @@ def bank_category_classifier(pb_rows: DataFrame) -> DataFrame:
     return predict_category(model, unlabeled.select(*cols)).select(*cols, "predicted_category", "confidence")
 
 
-def holdout_accuracy(pb_rows: DataFrame, test_share: float = 0.2, seed: int = 7) -> float:
-    """Accuracy on labeled lines held out by a hash of their id."""
+def holdout_accuracy(pb_rows: DataFrame, test_share: float = 0.2, seed: int = 7) -> DataFrame:
+    """Accuracy on labeled lines held out by a hash of their id, next to the share of the
+    most common category among them: test_rows, accuracy, majority_share."""
     labeled = pb_rows.where(F.col("raw_category").isNotNull() & (F.col("raw_category") != ""))
-    bucket = F.abs(F.xxhash64("id", F.lit(seed))) % 1000
-    train = labeled.where(bucket >= int(test_share * 1000))
-    test = labeled.where(bucket < int(test_share * 1000))
+    bucket = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1000))
+    cut = int(test_share * 1000)
+    train = labeled.where(bucket >= cut)
+    test = labeled.where(bucket < cut).select("id", "operation", "amount", F.col("raw_category").alias("_truth"))
     model = train_category_classifier(train)
-    scored = predict_category(model, test.select("id", "operation", "amount", "raw_category").withColumnRenamed(
-        "raw_category", "_truth"))
-    row = scored.agg(F.avg((F.col("predicted_category") == F.col("_truth")).cast("double")).alias("acc")).first()
-    return float(row.acc or 0.0)
+    scored = predict_category(model, test)
+    hit = (F.col("predicted_category") == F.col("_truth")).cast("long")
+    per_class = scored.groupBy("_truth").agg(F.count(F.lit(1)).alias("_n"), F.sum(hit).alias("_hits"))
+    return per_class.agg(F.sum("_n").alias("test_rows"),
+                         (F.sum("_hits") / F.sum("_n")).alias("accuracy"),
+                         (F.max("_n") / F.sum("_n")).alias("majority_share"))
+
+
+def _monthly_series(monthly: DataFrame, history: int) -> DataFrame | None:
+    """(category, month, spend) with zero-spend months filled in, over the last ``history`` months."""
+    end = monthly.agg(F.max("month").alias("m")).first().m
+    if end is None:
+        return None
+    start = F.add_months(F.lit(end), -(history - 1))
+    recent = monthly.where(F.col("month") >= start)
+    span = recent.groupBy("category").agg(F.min("month").alias("_first"))
+    months = span.select("category", F.explode(F.sequence("_first", F.lit(end).cast("date"),
+                                                          F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return months.join(recent.select("category", "month", "spend"), on=["category", "month"], how="left").fillna(
+        0.0, subset=["spend"])
+
+
+def _blend(recent_mean, seasonal):
+    return F.when(seasonal.isNotNull(), 0.5 * recent_mean + 0.5 * seasonal).otherwise(recent_mean)
+
+
+def spend_forecast_backtest(monthly: DataFrame, season: int = 12, history: int = 48, months: int = 12) -> DataFrame:
+    """The forecast rule replayed for each of the last ``months`` months from the months
+    before it, against actual spend and the naive last-month forecast:
+    category, month, actual, forecast, naive, abs_error, naive_abs_error."""
+    series = _monthly_series(monthly, history)
+    if series is None:
+        return monthly.sparkSession.createDataFrame(
+            [], "category string, month date, actual double, forecast double, naive double, abs_error double, "
+                "naive_abs_error double")
+    w = Window.partitionBy("category").orderBy("month")
+    recent = F.avg("spend").over(w.rowsBetween(-3, -1))
+    seasonal = F.lag("spend", season).over(w)
+    replay = series.select("category", "month", F.col("spend").alias("actual"),
+                           _blend(recent, seasonal).alias("forecast"), F.lag("spend", 1).over(w).alias("naive"))
+    last = monthly.agg(F.max("month").alias("m")).first().m
+    replay = replay.where((F.col("month") > F.add_months(F.lit(last), -months)) & F.col("forecast").isNotNull())
+    return replay.withColumns({"abs_error": F.abs(F.col("forecast") - F.col("actual")),
+                               "naive_abs_error": F.abs(F.col("naive") - F.col("actual"))})
 
 
 def monthly_spend_forecast(monthly: DataFrame, season: int = 12, history: int = 36) -> DataFrame:
     """Next month's spend per category from its monthly spend series.
 
-    ``monthly`` has (month, category, spend). Only the last ``history`` months before the
-    forecast month are used; months without rows count as zero spend from a category's
-    first month in that span. The forecast blends the mean of the last
-    three months with the same month a year earlier (when the series reaches back that
-    far): forecast = 0.5 * recent_mean + 0.5 * seasonal, else recent_mean.
-    Returns category, forecast_month, forecast_spend, recent_mean, seasonal_spend, months.
+    ``monthly`` has (month, category, spend). Only the last ``history`` months are used;
+    months without rows count as zero spend from a category's first month in that span.
+    The forecast blends the mean of the last three months with the same month a year
+    earlier (when the series reaches back that far): 0.5 * recent_mean + 0.5 * seasonal,
+    else recent_mean. Returns category, forecast_month, forecast_spend, recent_mean,
+    seasonal_spend, months.
     """
-    end = monthly.agg(F.max("month").alias("m")).first().m
-    if end is None:
+    series = _monthly_series(monthly, history)
+    if series is None:
         return monthly.sparkSession.createDataFrame(
             [], "category string, forecast_month date, forecast_spend double, recent_mean double, "
                 "seasonal_spend double, months bigint")
-    start = F.add_months(F.lit(end), -(history - 1))
-    monthly = monthly.where(F.col("month") >= start)
-    span = monthly.groupBy("category").agg(F.min("month").alias("_first"))
-    grid = span.withColumn("_end", F.lit(end).cast("date"))
-    months = grid.select("category", F.explode(F.sequence("_first", "_end", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    series = months.join(monthly.select("category", "month", "spend"), on=["category", "month"], how="left").fillna(
-        0.0, subset=["spend"])
     w = Window.partitionBy("category").orderBy("month")
-    recent = F.avg("spend").over(w.rowsBetween(-2, 0))
-    seasonal = F.lag("spend", season - 1).over(w)
-    stats = series.select("category", "month", "spend", recent.alias("recent_mean"), seasonal.alias("seasonal_spend"),
+    stats = series.select("category", "month", F.avg("spend").over(w.rowsBetween(-2, 0)).alias("recent_mean"),
+                          F.lag("spend", season - 1).over(w).alias("seasonal_spend"),
                           F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("months"))
     last = stats.withColumn("_rn", F.row_number().over(Window.partitionBy("category").orderBy(F.desc("month"))))
     last = last.where(F.col("_rn") == 1)
-    forecast = F.when(F.col("seasonal_spend").isNotNull(),
-                      0.5 * F.col("recent_mean") + 0.5 * F.col("seasonal_spend")).otherwise(F.col("recent_mean"))
     return last.select("category", F.add_months("month", 1).cast("date").alias("forecast_month"),
-                       forecast.alias("forecast_spend"), "recent_mean", "seasonal_spend", "months")
+                       _blend(F.col("recent_mean"), F.col("seasonal_spend")).alias("forecast_spend"),
+                       "recent_mean", "seasonal_spend", "months")

@@ -428,3 +428,15 @@ def upsert_tagged_by_id(spark: SparkSession, tables_dir: str, source: str = "pb"
     targets = _tagged_table(spark, tables_dir)
     batch = ledger.tagged_transactions(spark, tables_dir, (source,))
     return refresh.upsert_tagged_by_id(spark, targets, batch)
+
+
+def category_classifier_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the bank-category classifier and the majority-class share."""
+    from ledgerline.operators.mining import holdout_accuracy
+    return holdout_accuracy(normalize_pb(spark, tables_dir))
+
+
+def spend_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spend forecast replayed over the last year against actual and naive forecasts."""
+    from ledgerline.operators.mining import spend_forecast_backtest as backtest
+    return backtest(monthly_spend_report(spark, tables_dir).select("month", "category", "spend"))
