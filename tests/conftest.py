@@ -29,7 +29,7 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="ledgerline-test-")
-    session = build_session("local[4]", shuffle_partitions=8, extra={
+    session = build_session("local[4]", shuffle_partitions=4, extra={
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         "spark.ui.showConsoleProgress": "false",

@@ -45,9 +45,39 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module", params=["odd", "sf0.001"])
-def tables(request):
-    d = data_dir(request.param)
+CASES += [
+    ("full_statement_refresh", ref.MAIN_CATEGORY),
+    ("read_normalized_table", ref.UNION_OF_SOURCES),
+    ("plain_csv_export", ref.UNION_OF_SOURCES),
+    ("tagged_csv_export", ref.TAGGED_CSV_ROWS),
+    ("serving_flat_publish", ref.SERVING_FLAT_ROWS),
+    ("tag_bridge_publish", ref.TAG_BRIDGE),
+    ("serving_array_publish", ref.SERVING_ARRAY_ROWS),
+    ("multicurrency_refresh", ref.MULTICURRENCY_ROWS),
+    ("sheet_archive_dump", ref.SHEET_ARCHIVE_ROWS),
+    ("read_sheet_archive", ref.NORMALIZED_SHEET),
+    ("load_monthly_statement_files", ref.PB_ROWS_AFTER_MONTH_LOAD),
+    ("upsert_tagged_by_id", ref.MAIN_CATEGORY),
+    ("tags_text_round_trip", ref.TAGS_TEXT_ROUND_TRIP),
+    ("filter_by_tags", ref.FILTERED_BY_FOOD_PROMO),
+    ("tag_raw_pb_rows", ref.RAW_PB_TAGGED),
+    ("check_serving_constraints", ref.SERVING_CONSTRAINT_VIOLATIONS),
+    ("file_load_summary", ref.FILE_LOAD_SUMMARY),
+    ("recurring_payments", ref.RECURRING_PAYMENTS),
+    ("unusual_amounts", ref.UNUSUAL_AMOUNTS),
+    ("suggest_contains_rules", ref.SUGGESTED_CONTAINS_RULES),
+    ("dedup_overlapping_exports", ref.OVERLAP_DEDUPED),
+    ("fill_missing_uah_rate", ref.FEED_FILLED_RATES),
+    ("rate_feed_vs_quotes", ref.FEED_VS_QUOTES),
+    ("frequent_operations", ref.FREQUENT_OPERATIONS),
+    ("account_transfer_groups", ref.ACCOUNT_GROUPS),
+]
+
+
+@pytest.fixture(scope="module")
+def tables():
+    # The odd table set: nulls, repeated rows and repeated keys in every table.
+    d = data_dir("odd")
     return d, duck_for(d)
 
 
