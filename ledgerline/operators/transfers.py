@@ -53,7 +53,7 @@ def internal_transfer_pairs(cs_rows: DataFrame) -> DataFrame:
     incoming leg on that account (same amount and currency, naming the sender, 0 to 3
     days later). ``amount`` is the amount moved (positive). ``cs_rows`` are canonical
     current-account rows plus ``partner_account``."""
-    own = cs_rows.select(F.col("account").alias("_own")).distinct()
+    own = cs_rows.where(F.col("account").isNotNull()).select(F.col("account").alias("_own")).distinct()
     day_no = F.datediff(F.col("date_time").cast("date"), F.lit("1970-01-01").cast("date"))
     outs = (cs_rows.where((F.col("amount") < 0) & (F.col("partner_account") != F.col("account")))
             .join(own, on=F.col("partner_account") == F.col("_own"), how="left_semi")
@@ -90,7 +90,7 @@ def _components(edges: DataFrame, nodes: DataFrame, checkpoint_every: int = 4) -
 def account_transfer_groups(cs_rows: DataFrame) -> DataFrame:
     """Own accounts grouped by transfers between them, directly or through chains:
     account, group_id (smallest account text in the group), group_size."""
-    nodes = cs_rows.select(F.col("account").alias("node")).distinct()
+    nodes = cs_rows.where(F.col("account").isNotNull()).select(F.col("account").alias("node")).distinct()
     edges = (cs_rows.where(F.col("partner_account").isNotNull() & (F.col("partner_account") != F.col("account")))
              .select(F.col("account").alias("a"), F.col("partner_account").alias("b"))
              .join(nodes, on=F.col("b") == F.col("node"), how="left_semi").distinct())

@@ -458,7 +458,7 @@ SELECT op_key, count(*) AS est_count FROM k WHERE op_key IS NOT NULL GROUP BY op
 HAVING count(*) >= 0.001 * (SELECT count(*) FROM tx)"""
 ACCOUNT_GROUPS = PARSED_LINES_CTES + """
 , cs_rows AS (SELECT t.account, d.partner_account FROM tx t JOIN cs_d d USING (src_file, line_no) WHERE t.source = 'cs'),
-own AS (SELECT DISTINCT account FROM cs_rows),
+own AS (SELECT DISTINCT account FROM cs_rows WHERE account IS NOT NULL),
 edges AS (SELECT DISTINCT account AS a, partner_account AS b FROM cs_rows
           WHERE partner_account IN (SELECT account FROM own) AND partner_account <> account),
 und AS (SELECT a, b FROM edges UNION SELECT b, a FROM edges),
