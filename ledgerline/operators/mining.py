@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import ensure_checkpoint_dir
+
 _WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
 
@@ -98,7 +100,10 @@ def holdout_accuracy(pb_rows: DataFrame, test_share: float = 0.2, seed: int = 7)
 
 
 def _monthly_series(monthly: DataFrame, history: int) -> DataFrame | None:
-    """(category, month, spend) with zero-spend months filled in, over the last ``history`` months."""
+    """(category, month, spend) with zero-spend months filled in, over the last ``history`` months.
+
+    ``monthly`` must be materialized (see ``_materialized``): its last month is read first.
+    """
     end = monthly.agg(F.max("month").alias("m")).first().m
     if end is None:
         return None
@@ -115,10 +120,18 @@ def _blend(recent_mean, seasonal):
     return F.when(seasonal.isNotNull(), 0.5 * recent_mean + 0.5 * seasonal).otherwise(recent_mean)
 
 
+def _materialized(monthly: DataFrame) -> DataFrame:
+    """The (month, category, spend) table checkpointed: it is small, and both its last month
+    and its rows are needed, so its upstream work runs once."""
+    ensure_checkpoint_dir(monthly.sparkSession)
+    return monthly.select("month", "category", "spend").checkpoint()
+
+
 def spend_forecast_backtest(monthly: DataFrame, season: int = 12, history: int = 48, months: int = 12) -> DataFrame:
     """The forecast rule replayed for each of the last ``months`` months from the months
     before it, against actual spend and the naive last-month forecast:
     category, month, actual, forecast, naive, abs_error, naive_abs_error."""
+    monthly = _materialized(monthly)
     series = _monthly_series(monthly, history)
     if series is None:
         return monthly.sparkSession.createDataFrame(
@@ -145,7 +158,7 @@ def monthly_spend_forecast(monthly: DataFrame, season: int = 12, history: int =
     else recent_mean. Returns category, forecast_month, forecast_spend, recent_mean,
     seasonal_spend, months.
     """
-    series = _monthly_series(monthly, history)
+    series = _monthly_series(_materialized(monthly), history)
     if series is None:
         return monthly.sparkSession.createDataFrame(
             [], "category string, forecast_month date, forecast_spend double, recent_mean double, "

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.parsing import month_start, op_key
 from ledgerline.schema import SUM_MONEY
+from ledgerline.session import ensure_checkpoint_dir
 
 
 def monthly_category_spend(rows: DataFrame, amount_col: str) -> DataFrame:
@@ -32,13 +33,27 @@ def monthly_category_spend(rows: DataFrame, amount_col: str) -> DataFrame:
 def account_running_balance(tx: DataFrame) -> DataFrame:
     """Per (source, account, currency), the running sum of amounts by (date_time, id).
 
-    The window is partitioned by account; a cumulative sum needs every earlier row,
-    so accounts are the unit of parallelism here.
+    A two-level prefix sum, so that one busy account never lands in a single task:
+    the rows of each (account, day) are summed inside that day by a window, and each
+    day is offset by the total of the account's earlier days, taken from a
+    partially aggregated one-row-per-day table.
     """
-    w = (Window.partitionBy("source", "account", "currency").orderBy("date_time", "id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return tx.select("src_file", "line_no", "id", "source", "account", "currency", "date_time", "amount",
-                     F.sum(F.col("amount").cast(SUM_MONEY)).over(w).cast(SUM_MONEY).alias("balance"))
+    key = ["source", "account", "currency"]
+    amount = F.col("amount").cast(SUM_MONEY)
+    rows = tx.withColumn("_day", F.col("date_time").cast("date"))
+    in_day = (Window.partitionBy(*key, "_day").orderBy("date_time", "id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("_in_day", F.sum(amount).over(in_day))
+    days = rows.groupBy(*key, "_day").agg(F.sum(amount).alias("_day_total"))
+    days = days.select(*[F.col(k).alias(f"_d_{k}") for k in key], F.col("_day").alias("_d_day"), "_day_total")
+    earlier = (Window.partitionBy(*[f"_d_{k}" for k in key]).orderBy("_d_day")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    days = days.withColumn("_offset", F.coalesce(F.sum("_day_total").over(earlier), F.lit(0).cast(SUM_MONEY)))
+    cond = [rows[k].eqNullSafe(days[f"_d_{k}"]) for k in key] + [rows["_day"].eqNullSafe(days["_d_day"])]
+    joined = rows.join(days, on=cond)
+    balance = (F.col("_offset") + F.col("_in_day")).cast(SUM_MONEY)
+    return joined.select("src_file", "line_no", "id", "source", "account", "currency", "date_time", "amount",
+                         balance.alias("balance"))
 
 
 def top_operations_monthly(rows: DataFrame, top: int = 10) -> DataFrame:
@@ -167,13 +182,14 @@ def approx_expense_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFra
 def frequent_operations(tx: DataFrame, share: float = 0.001) -> DataFrame:
     """Operation keys making up at least ``share`` of all rows, with their counts.
 
-    Counting by key is a partially aggregated group-by, so the counts are exact; the
-    threshold comes from the row total, counted first.
+    One partially aggregated count per key (null operations under a null key) is
+    checkpointed; the row total is the sum of those counts, so the transactions are
+    read once. The counts are exact.
     """
-    keyed = tx.select(op_key("operation").alias("op_key"))
-    total = tx.count()
-    counts = keyed.where(F.col("op_key").isNotNull()).groupBy("op_key").agg(F.count(F.lit(1)).alias("est_count"))
-    return counts.where(F.col("est_count") >= F.lit(total * share))
+    ensure_checkpoint_dir(tx.sparkSession)
+    counts = tx.groupBy(op_key("operation").alias("op_key")).agg(F.count(F.lit(1)).alias("est_count")).checkpoint()
+    total = counts.agg(F.sum("est_count").alias("n")).first().n or 0
+    return counts.where(F.col("op_key").isNotNull() & (F.col("est_count") >= F.lit(total * share)))
 
 
 def sample_for_review(tagged: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
