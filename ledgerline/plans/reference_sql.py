@@ -468,6 +468,14 @@ reach(node, other) AS (
 SELECT node AS account, min(other) AS group_id, count(DISTINCT other) AS group_size FROM reach GROUP BY node"""
 
 
+REJECTED_QUOTES = """
+SELECT date, asset, quote, rate, CASE WHEN rate IS NULL THEN 'null_rate' ELSE 'non_positive_rate' END AS reason
+FROM fx_quotes WHERE rate IS NULL OR rate <= 0"""
+UNPARSEABLE_FETCHES = """
+SELECT fetch_id, fetched_at, sheet_name, 'unparseable_payload' AS reason
+FROM sheet_feed WHERE NOT json_valid(payload) OR json_type(payload) <> 'ARRAY'"""
+
+
 # Job name -> reference SQL, for the jobs whose result the SQL states exactly.
 BY_JOB = {
     "normalize_pb": NORMALIZED_PB,
@@ -529,4 +537,6 @@ BY_JOB = {
     "rate_feed_vs_quotes": FEED_VS_QUOTES,
     "frequent_operations": FREQUENT_OPERATIONS,
     "account_transfer_groups": ACCOUNT_GROUPS,
+    "rejected_rate_quotes": REJECTED_QUOTES,
+    "unparseable_sheet_fetches": UNPARSEABLE_FETCHES,
 }
