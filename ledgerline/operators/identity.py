@@ -60,9 +60,10 @@ def rank_in_group(df: DataFrame, group: list[str], chunk: list[str], order: list
     Rows are ranked inside each (group, chunk) by a window, and offset by the row
     counts of the group's earlier chunks. Those counts come from a narrow,
     partially aggregated (group, chunk) table, which is the only thing ordered
-    across chunks; it is joined back on (group, chunk), the partitioning the
-    window already produced. With ``max_chunk_col`` the group's largest chunk
-    size is attached too.
+    across chunks. Only groups spread over several chunks need an offset, so only
+    their rows of that table are joined back; every other row keeps offset 0.
+    With ``max_chunk_col`` the group's largest chunk size is attached too (null for a
+    group held by one chunk, whose rows all rank within it).
     """
     keys = group + chunk
     ranked = df.withColumn("_in_chunk", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
@@ -70,13 +71,16 @@ def rank_in_group(df: DataFrame, group: list[str], chunk: list[str], order: list
     sizes = sizes.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_chunk_rows")
     by_group = Window.partitionBy(*[f"_k_{g}" for g in group])
     before = by_group.orderBy(*[f"_k_{c}" for c in chunk]).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_offset", F.coalesce(F.sum("_chunk_rows").over(before), F.lit(0)))
+    sizes = sizes.withColumns({
+        "_offset": F.coalesce(F.sum("_chunk_rows").over(before), F.lit(0)),
+        "_chunks": F.count(F.lit(1)).over(by_group),
+    })
     if max_chunk_col:
         sizes = sizes.withColumn(max_chunk_col, F.max("_chunk_rows").over(by_group))
-    sizes = sizes.drop("_chunk_rows")
-    cond = [ranked[k].eqNullSafe(sizes[f"_k_{k}"]) for k in keys]
-    joined = ranked.join(sizes, on=cond, how="inner")
-    out = joined.withColumn(rank_col, F.col("_offset") + F.col("_in_chunk"))
+    spread = sizes.where(F.col("_chunks") > 1).drop("_chunk_rows", "_chunks")
+    cond = [ranked[k].eqNullSafe(spread[f"_k_{k}"]) for k in keys]
+    joined = ranked.join(spread, on=cond, how="left")
+    out = joined.withColumn(rank_col, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_in_chunk"))
     return out.drop("_in_chunk", "_offset", *[f"_k_{k}" for k in keys])
 
 
@@ -106,4 +110,5 @@ def dedup_overlapping_exports(tx: DataFrame) -> DataFrame:
     """
     ranked = rank_in_group(tx, COPY_KEY, ["loaded_at", "src_file"], ["line_no"],
                            rank_col="_copy_rank", max_chunk_col="_keep")
-    return ranked.where(F.col("_copy_rank") <= F.col("_keep")).drop("_copy_rank", "_keep")
+    keep = F.col("_keep").isNull() | (F.col("_copy_rank") <= F.col("_keep"))
+    return ranked.where(keep).drop("_copy_rank", "_keep")

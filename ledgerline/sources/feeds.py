@@ -68,18 +68,28 @@ def first_occurrences(records: DataFrame) -> DataFrame:
     return kept_ids.unionByName(records.where(F.col("record_id").isNull()))
 
 
-def number_in_order(df: DataFrame, chunk: str, order: str, out: str = "n") -> DataFrame:
+def number_in_order(df: DataFrame, chunk: str, order: str, out: str = "n", bounds: tuple[int, int] | None = None,
+                    blocks: int = 4096) -> DataFrame:
     """Number rows 1..N in (chunk, order) order without a single global sort.
 
-    Rows are ranked inside their chunk, and each chunk is offset by the sizes of
-    earlier chunks; only the one-row-per-chunk size table is ordered globally.
+    Rows are ranked inside their chunk (a fetch), and each chunk is offset by the
+    sizes of earlier chunks. The chunk sizes are summed in two levels: chunks fall
+    into at most ``blocks`` equal-width ranges of the (integer) chunk key between
+    ``bounds``; block totals are ordered globally (a table of at most ``blocks`` rows)
+    and chunks only within their block.
     """
     in_chunk = df.withColumn("_in", F.row_number().over(Window.partitionBy(chunk).orderBy(order)))
     sizes = df.groupBy(chunk).agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_size").over(Window.orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("_size")
+    low, high = bounds if bounds is not None else (0, blocks)
+    width = max(1, (high - low) // blocks + 1)
+    sizes = sizes.withColumn("_blk", F.floor((F.col(chunk) - F.lit(low)) / F.lit(width)))
+    block_totals = sizes.groupBy("_blk").agg(F.sum("_size").alias("_blk_size"))
+    block_offsets = block_totals.select("_blk", F.coalesce(F.sum("_blk_size").over(
+        Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_blk_off"))
+    inside = F.coalesce(F.sum("_size").over(
+        Window.partitionBy("_blk").orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = sizes.withColumn("_inside", inside).join(block_offsets, on="_blk").select(
+        chunk, (F.col("_blk_off") + F.col("_inside")).alias("_offset"))
     return in_chunk.join(offsets, on=chunk).withColumn(out, (F.col("_offset") + F.col("_in")).cast("long")).drop(
         "_in", "_offset")
 
@@ -91,7 +101,9 @@ def prepare_sheet_records(sheet_feed: DataFrame) -> DataFrame:
     source, tags, date, reportDate, operation.
     """
     counted = first_occurrences(explode_sheet_records(sheet_feed))
-    numbered = number_in_order(counted, "fetch_id", "position")
+    span = sheet_feed.agg(F.min("fetch_id").alias("lo"), F.max("fetch_id").alias("hi")).first()
+    bounds = (span.lo, span.hi) if span.lo is not None else None
+    numbered = number_in_order(counted, "fetch_id", "position", bounds=bounds)
     return numbered.select(
         "fetch_id", "fetched_at", "position", "n",
         F.concat(F.lit("spreadsheets-"), F.col("n").cast("string")).alias("id"),
