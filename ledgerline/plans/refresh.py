@@ -176,7 +176,11 @@ def upsert_tagged_by_id(spark: SparkSession, targets: Targets, batch: DataFrame)
 
 
 def _overwrite_partitions(rows: DataFrame, name: str) -> None:
-    """Replace only the partitions of table ``name`` that ``rows`` fill."""
+    """Replace only the partitions of table ``name`` that ``rows`` fill.
+
+    ``insertInto`` takes the overwrite mode from the session, so dynamic mode is set
+    for this write and the previous value restored after it.
+    """
     spark = rows.sparkSession
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, "static")
