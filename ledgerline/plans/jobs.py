@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import identity, reports, tagging
+from ledgerline.functions.parsing import decimal_comma_to_point, strip_non_ascii, to_money
+from ledgerline.operators import identity, mining, quality, reports, tagging, transfers
 from ledgerline.operators import normalize as nz
 from ledgerline.operators import rates as rt
-from ledgerline.plans import ledger
-from ledgerline.schema import CANONICAL_COLUMNS, MONEY, to_canonical
+from ledgerline.plans import ledger, refresh
+from ledgerline.schema import CANONICAL, CANONICAL_COLUMNS, MONEY, to_canonical, to_tagged
+from ledgerline.sinks.files import read_csv, write_csv
+from ledgerline.sinks.tables import reload_table, save_table
 from ledgerline.sources import feeds
 from ledgerline.sources.rules import load_categories, load_matchers
 from ledgerline.sources.tables import read_table
@@ -181,7 +184,6 @@ def filter_by_tags(spark: SparkSession, tables_dir: str, wanted=("FOOD", "promo"
 
 def tag_raw_pb_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card lines tagged straight from the raw statement by the pb rules."""
-    from ledgerline.functions.parsing import decimal_comma_to_point, strip_non_ascii, to_money
     lines = identity.drop_repeated_lines(read_table(spark, tables_dir, "pb_lines"))
     raw = lines.select("src_file", "line_no", F.col("description").alias("operation"),
                        F.trim("category_text").alias("raw_category"), F.col("op_date").alias("date"),
@@ -293,80 +295,64 @@ def _cs_rows_with_partner(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def internal_transfer_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerline.operators.transfers import internal_transfer_pairs as pair
-    return pair(_cs_rows_with_partner(spark, tables_dir))
+    return transfers.internal_transfer_pairs(_cs_rows_with_partner(spark, tables_dir))
 
 
 def account_transfer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerline.operators.transfers import account_transfer_groups as groups
-    return groups(_cs_rows_with_partner(spark, tables_dir))
+    return transfers.account_transfer_groups(_cs_rows_with_partner(spark, tables_dir))
 
 
 def check_serving_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerline.operators.quality import check_serving_constraints as check
-    return check(ledger.tagged_transactions(spark, tables_dir), read_table(spark, tables_dir, "tag_values"))
+    return quality.check_serving_constraints(ledger.tagged_transactions(spark, tables_dir),
+                                            read_table(spark, tables_dir, "tag_values"))
 
 
 def suggest_contains_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerline.operators.mining import suggest_contains_rules as suggest
-    return suggest(normalize_pb(spark, tables_dir))
+    return mining.suggest_contains_rules(normalize_pb(spark, tables_dir))
 
 
 def bank_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerline.operators.mining import bank_category_classifier as classify
-    return classify(normalize_pb(spark, tables_dir))
+    return mining.bank_category_classifier(normalize_pb(spark, tables_dir))
 
 
 def monthly_spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerline.operators.mining import monthly_spend_forecast as forecast
-    return forecast(monthly_spend_report(spark, tables_dir).select("month", "category", "spend"))
+    return mining.monthly_spend_forecast(monthly_spend_report(spark, tables_dir).select("month", "category", "spend"))
 
 
 # --- runs that write tables and exports ---------------------------------------------------------
 
 def _tagged_table(spark: SparkSession, tables_dir: str):
     """Fresh targets holding the normalized and tagged tables of one run."""
-    from ledgerline.plans import refresh
     targets = refresh.new_targets(spark)
     rules, categories = refresh.frozen_rules(spark, tables_dir)
     normalized = refresh.ingest_normalized(spark, tables_dir, targets)
     tagged = tagging.pick_main_category(tagging.tag_by_source(normalized, rules), categories)
-    from ledgerline.schema import to_tagged
-    from ledgerline.sinks.tables import save_table
     save_table(to_tagged(tagged), targets.table("tagged"), targets.path("tagged"), partition_by=["account"])
     return targets
 
 
 def full_statement_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nightly run writing every target; returns the tagged table."""
-    from ledgerline.plans import refresh
     return refresh.full_statement_refresh(spark, tables_dir, refresh.new_targets(spark))
 
 
 def read_normalized_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerline.plans import refresh
     targets = refresh.new_targets(spark)
     refresh.ingest_normalized(spark, tables_dir, targets)
     return refresh.read_normalized_table(spark, targets)
 
 
 def read_tagged_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerline.plans import refresh
     return refresh.read_tagged_table(spark, _tagged_table(spark, tables_dir))
 
 
 def plain_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerline.plans import refresh
-    from ledgerline.schema import CANONICAL
-    from ledgerline.sinks.files import read_csv, write_csv
     targets = refresh.new_targets(spark, "export")
     write_csv(ledger.union_sources(spark, tables_dir), targets.path("plain_csv"))
     return read_csv(spark, targets.path("plain_csv"), CANONICAL)
 
 
 def tagged_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerline.plans import refresh
-    from ledgerline.sinks.files import write_csv
     targets = refresh.new_targets(spark, "export")
     tagged = tagging.tag_by_provider(ledger.union_sources(spark, tables_dir), ledger.rules(spark, tables_dir), "pb")
     write_csv(tagged.withColumn("tags", tagging.tags_to_text(F.col("tags"))), targets.path("export_tagged_csv"),
@@ -375,8 +361,6 @@ def tagged_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    from ledgerline.plans import refresh
-    from ledgerline.sinks.tables import reload_table
     targets = _tagged_table(spark, tables_dir)
     stored = refresh.read_tagged_table(spark, targets)
     rows = {"flat": refresh.serving_flat, "bridge": tagging.explode_tags, "array": refresh.serving_array}[kind](stored)
@@ -396,19 +380,16 @@ def serving_array_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def multicurrency_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerline.plans import refresh
     return refresh.multicurrency_refresh(spark, tables_dir, _tagged_table(spark, tables_dir))
 
 
 def sheet_archive_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerline.plans import refresh
     path = refresh.new_targets(spark, "archive").path("sheet_archive")
     archive = refresh.sheet_archive_dump(spark, tables_dir, path)
     return archive.select("amount", "category", "date", "id", "reportDate", "source", "tags", "operation")
 
 
 def read_sheet_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerline.plans import refresh
     path = refresh.new_targets(spark, "archive").path("sheet_archive")
     refresh.sheet_archive_dump(spark, tables_dir, path)
     return refresh.read_sheet_archive(spark, path)
@@ -416,7 +397,6 @@ def read_sheet_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_monthly_statement_files(spark: SparkSession, tables_dir: str, source: str = "pb",
                                  month: str = "2022-03") -> DataFrame:
-    from ledgerline.plans import refresh
     targets = refresh.new_targets(spark)
     refresh.ingest_normalized(spark, tables_dir, targets)
     return refresh.load_monthly_statement_files(spark, tables_dir, targets, source, month)
@@ -424,7 +404,6 @@ def load_monthly_statement_files(spark: SparkSession, tables_dir: str, source: s
 
 def upsert_tagged_by_id(spark: SparkSession, tables_dir: str, source: str = "pb") -> DataFrame:
     """Merge a fresh tagging of one source's transactions (all pb rows by default) by id."""
-    from ledgerline.plans import refresh
     targets = _tagged_table(spark, tables_dir)
     batch = ledger.tagged_transactions(spark, tables_dir, (source,))
     return refresh.upsert_tagged_by_id(spark, targets, batch)
@@ -432,11 +411,9 @@ def upsert_tagged_by_id(spark: SparkSession, tables_dir: str, source: str = "pb"
 
 def category_classifier_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy of the bank-category classifier and the majority-class share."""
-    from ledgerline.operators.mining import holdout_accuracy
-    return holdout_accuracy(normalize_pb(spark, tables_dir))
+    return mining.holdout_accuracy(normalize_pb(spark, tables_dir))
 
 
 def spend_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The spend forecast replayed over the last year against actual and naive forecasts."""
-    from ledgerline.operators.mining import spend_forecast_backtest as backtest
-    return backtest(monthly_spend_report(spark, tables_dir).select("month", "category", "spend"))
+    return mining.spend_forecast_backtest(monthly_spend_report(spark, tables_dir).select("month", "category", "spend"))
