@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import judge_leaks
 from ledgerline.llm.line_templates import drop_recurring_lines
+from ledgerline.llm.near_duplicates import near_duplicate_classes
+from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.personal_data import mark_personal_data, spans_text
 from ledgerline.llm.quality_rules import apply_quality_rules
 from ledgerline.llm.sharding import assign_shards
 from ledgerline.llm.storage import materialize, text_key
+from ledgerline.llm.toxicity import ToxicityChain, learn_toxicity
 from ledgerline.llm.url_lists import judge_urls
 from ledgerline.sources.tables import read_table
 
 SHARDS = 24
+SEQUENCE_TOKENS = 4096
+#: Toxic documents missed cost more than clean ones lost, so less than even odds reject.
+TOXIC = 0.35
+TOKENIZER = "word_bpe_49k.json"
 
 URL_RULES = [
     ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -59,3 +69,43 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def tokenizer_path() -> str:
+    """The tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's tokens lie in the training sequences."""
+    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path(), capacity=SEQUENCE_TOKENS)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's personal data: counts by kind and all spans."""
+    found = mark_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    base = ["email", "ip", "card", "phone"]
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    counts = [of_kind(kind).alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts, F.sha2(spans_text(
+        F.filter("spans", lambda s: s["kind"].isin(base))).cast("binary"), 256).alias("base_sha256"),
+        spans_text(F.col("spans")).alias("spans"))
+
+
+def toxicity_chain(spark: SparkSession, docs: DataFrame, tables_dir: str) -> ToxicityChain:
+    """Models of low quality and, knowing that, toxicity, learned from the labelled documents."""
+    labels = read_table(spark, tables_dir, "labels").select(
+        "doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    return learn_toxicity(docs, labels, ["low_quality", "toxic"])
+
+
+def toxicity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's category probabilities and whether it is rejected as toxic."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity_chain(spark, docs, tables_dir).score(docs)
+    return scored.select("doc_id", "p_low_quality", "p_toxic", (F.col("p_toxic") >= TOXIC).alias("rejected"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the class of near copies it belongs to."""
+    return near_duplicate_classes(read_table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.quality_rules import BLANK_RUN, BLANKS
-from ledgerline.llm.storage import materialize
+from ledgerline.llm.storage import let, materialize
 
 #: Leading tokens that a template fixes, tokens a line needs to be judged at all, tokens it
 #: needs to have a variable stretch, and the number of stretches.
@@ -36,7 +36,7 @@ def template_keys(line: Column) -> Column:
                 .when(n >= LEAST_TOKENS, F.array(F.xxhash64(n, F.lit(-1), tokens)))
                 .otherwise(F.array().cast("array<bigint>")))
 
-    return F.get(F.transform(F.array(F.split(masked, BLANK_RUN)), keys), 0)
+    return let(F.split(masked, BLANK_RUN), keys)
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

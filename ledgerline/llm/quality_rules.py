@@ -6,11 +6,11 @@ rules runs in a single pass, without a shuffle and without user functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.storage import let
+
 BLANKS = " \t\n\x0b\x0c\r"
 BLANK_RUN = "[ \t-\r]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -35,11 +35,6 @@ THRESHOLDS = [
 ]
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, although it is used inside a loop."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def repeated_words(words: Column, width: int = 3) -> Column:
     """Number of words that lie in a window of ``width`` words found at least twice in the text.
 
@@ -61,7 +56,7 @@ def repeated_words(words: Column, width: int = 3) -> Column:
         each = F.transform(at, lambda x, i: F.least(F.coalesce(F.get(at, i + 1) - x, F.lit(width)), F.lit(width)))
         return F.aggregate(each, F.lit(0).cast("long"), lambda a, b: a + b)
 
-    count = _let(F.sort_array(windows), lambda ordered: _let(starts(ordered), covered))
+    count = let(F.sort_array(windows), lambda ordered: let(starts(ordered), covered))
     return F.when(F.size(words) < width, F.lit(0).cast("long")).otherwise(count)
 
 

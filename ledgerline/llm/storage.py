@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,3 +60,8 @@ ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other letter as it is."""
     return F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once for each row, however often it is used."""
+    return F.get(F.transform(F.array(value), lambda v: use(v)), 0)
