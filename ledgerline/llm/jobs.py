@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import judge_leaks
+from ledgerline.llm.language_model import score_texts
 from ledgerline.llm.line_templates import drop_recurring_lines
 from ledgerline.llm.near_duplicates import near_duplicate_classes
 from ledgerline.llm.packing import pack_documents
@@ -109,3 +110,14 @@ def toxicity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the class of near copies it belongs to."""
     return near_duplicate_classes(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability by word counts and by the language model.
+
+    One document in five, drawn by the checksum of its id, is held out of training.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return score_texts(docs, ~F.col("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -10,6 +10,7 @@ sample are candidates; an alignment of their runs decides.
 from __future__ import annotations
 
 from bisect import bisect_left
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -109,28 +110,36 @@ def _verified(pairs: DataFrame, runs: DataFrame) -> DataFrame:
             .select("leader", "node", compare("runs", "own").alias("similarity")))
 
 
-def links_between(buckets: DataFrame, runs: DataFrame) -> DataFrame:
-    """Links (a, b) between similar texts that share a bucket (bucket, node).
+def links_between(sketches: DataFrame, runs: DataFrame) -> DataFrame:
+    """Links (a, b) between similar texts, from their sketches (node, samples).
 
-    In each round every bucket has a leader, the member that meets most others in all of its
-    buckets, and the other members are compared with it. Those that are similar are done
-    with this bucket; the rest go on under a new leader until none is left. So a bucket of
-    near copies takes as many comparisons as it has members.
+    Texts that agree in a sample share a bucket. Each bucket has a leader, the member that
+    meets most others in all of its buckets, and the other members are compared with it.
+    Those that are similar are done with this bucket. The rest is split: members that agree
+    in one more sample share a smaller bucket with a leader of its own, and so on, until
+    none is left or the samples are used up. A bucket of near copies thus takes as many
+    comparisons as it has members, and one of texts with a common passage falls apart
+    quickly, while similar texts, which agree in half of their samples, stay together.
     """
-    links = None
-    while True:
+    spread = sketches.select("node", F.posexplode("samples").alias("last", "sample"))
+    buckets, links = spread.select("node", "last", F.xxhash64("last", "sample").alias("bucket")), []
+    for _ in range(SAMPLES):
         sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
         members = materialize(buckets.join(sizes, "bucket"), "near-members")
-        if members.isEmpty():
-            return links if links is not None else members.select(F.col("node").alias("a"), F.col("node").alias("b"))
         central = members.groupBy("node").agg(F.sum("size").alias("meets"))
         leaders = (members.join(central, "node").groupBy("bucket")
                    .agg(F.max_by("node", F.struct("meets", -F.col("node"))).alias("leader")))
-        led = materialize(members.join(leaders, "bucket").where("node <> leader").select("bucket", "node", "leader"), "near-led")
+        led = materialize(members.join(leaders, "bucket").where("node <> leader")
+                          .select("bucket", "last", "node", "leader"), "near-led")
         found = materialize(_verified(led.select("leader", "node").distinct(), runs), "near-pairs")
-        similar = found.where(F.col("similarity") >= SIMILARITY).select(F.col("leader").alias("a"), F.col("node").alias("b"))
-        links = similar if links is None else links.unionByName(similar)
-        buckets = led.join(similar, (led.leader == similar.a) & (led.node == similar.b), "left_anti").select("bucket", "node")
+        similar = found.where(F.col("similarity") >= SIMILARITY).select("leader", "node")
+        links.append(similar.toDF("a", "b"))
+        rest = led.join(similar, ["leader", "node"], "left_anti").select("bucket", "last", "node")
+        if rest.isEmpty():
+            break
+        buckets = (rest.join(spread.select("node", F.col("last").alias("next"), "sample"), "node").where("next > last")
+                   .select("node", F.col("next").alias("last"), F.xxhash64("bucket", "next", "sample").alias("bucket")))
+    return reduce(DataFrame.unionByName, links)
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -143,12 +152,13 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     nodes = materialize(texts.groupBy("text_key").agg(F.min("doc").alias("node")), "near-nodes")
     chosen = docs.join(nodes.select(F.col("node").alias(key)), key, "left_semi").select(F.col(key).alias("node"), text)
     make = F.arrow_udf(sketches_of, "array<bigint>")
-    buckets = materialize(chosen.select("node", F.explode(make(text)).alias("bucket")).distinct(), "near-buckets")
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    involved = buckets.join(shared, "bucket", "left_semi").select("node").distinct()
+    sketches = materialize(chosen.select("node", make(text).alias("samples")), "near-sketches")
+    buckets = sketches.select("node", F.posexplode("samples").alias("at", "sample"))
+    shared = buckets.groupBy("at", "sample").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    involved = buckets.join(shared, ["at", "sample"], "left_semi").select("node").distinct()
     runs = materialize(chosen.join(involved, "node", "left_semi")
                        .select("node", F.arrow_udf(runs_of, "binary")(text).alias("runs")), "near-runs")
-    classes = connected_components(links_between(buckets, runs))
+    classes = connected_components(links_between(sketches, runs))
     return (texts.join(nodes, "text_key").join(classes, "node", "left")
             .select(F.col("doc").alias(key), F.coalesce("component", "node").alias("class_id")))
 
