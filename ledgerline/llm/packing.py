@@ -11,6 +11,7 @@ where the n-th piece of a length goes.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import defaultdict
 
 import numpy as np
@@ -40,9 +41,23 @@ class WordEncoder:
     def _learn(self, chunks: list[str]) -> None:
         if len(self.known) + len(chunks) > REMEMBERED:
             self.known.clear()
-        for chunk, coded in zip(chunks, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)):
+        others = []
+        for chunk in chunks:
+            word = chunk.rstrip(".,")
+            if word.isascii() and word.isalpha():
+                # Letters are one unit to these tokenizers, and the marks after them another.
+                self.known[chunk] = b"".join(self._unit(u) for u in (word, chunk[len(word):]) if u)
+            else:
+                others.append(chunk)
+        for chunk, coded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[chunk] = np.array(coded.ids, "<u4").tobytes()
 
+    def _unit(self, unit: str) -> bytes:
+        if unit not in self.known:
+            tokens = self.tokenizer.model.tokenize(self.tokenizer.normalizer.normalize_str(unit))
+            self.known[unit] = array("I", [t.id for t in tokens]).tobytes()
+        return self.known[unit]
+
     def encode(self, text: str) -> bytes:
         chunks = text.replace("\n", " ").split(" ")
         new = [c for c in dict.fromkeys(chunks) if c not in self.known]
