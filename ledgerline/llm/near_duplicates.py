@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.bloom import BloomFilter
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.hashed_words import hashed_words, mix
 from ledgerline.llm.storage import materialize, text_key
@@ -24,8 +25,9 @@ from ledgerline.llm.storage import materialize, text_key
 #: Words in a run, and the least share of aligned runs among all runs of two near copies.
 RUN, SIMILARITY = 5, 0.8
 #: Samples of a sketch and runs in each. Copies at the least similarity agree in one sample
-#: with a probability of about 0.8 ** 3, so fewer than 1 in 5,000 such pairs agree in none.
-SAMPLES, SAMPLE_RUNS = 12, 3
+#: with a probability of about 0.8 ** 5, so about 1 in 3,000 such pairs agree in none. Texts
+#: that only have a passage in common rarely agree in any.
+SAMPLES, SAMPLE_RUNS = 20, 5
 SALTS = np.random.default_rng(11).integers(1, 2**63, SAMPLES, dtype="uint64") | np.uint64(1)
 PLACES = np.random.default_rng(13).integers(1, 2**63, RUN, dtype="uint64") | np.uint64(1)
 
@@ -119,7 +121,7 @@ def links_between(sketches: DataFrame, runs: DataFrame) -> DataFrame:
     in one more sample share a smaller bucket with a leader of its own, and so on, until
     none is left or the samples are used up. A bucket of near copies thus takes as many
     comparisons as it has members, and one of texts with a common passage falls apart
-    quickly, while similar texts, which agree in half of their samples, stay together.
+    quickly, while similar texts, which agree in a third of their samples or more, stay together.
     """
     spread = sketches.select("node", F.posexplode("samples").alias("last", "sample"))
     buckets, links = spread.select("node", "last", F.xxhash64("last", "sample").alias("bucket")), []
@@ -148,16 +150,19 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     A class is named by its least ``key``. Texts without words are copies of each other.
     Rows with a null key are in the class of an equal text that has one, else in none (null).
     """
-    texts = materialize(docs.select(F.col(key).alias("doc"), text_key(F.col(text)).alias("text_key")), "near-texts")
-    nodes = materialize(texts.groupBy("text_key").agg(F.min("doc").alias("node")), "near-nodes")
-    chosen = docs.join(nodes.select(F.col("node").alias(key)), key, "left_semi").select(F.col(key).alias("node"), text)
     make = F.arrow_udf(sketches_of, "array<bigint>")
-    sketches = materialize(chosen.select("node", make(text).alias("samples")), "near-sketches")
+    texts = materialize(docs.select(F.col(key).alias("doc"), text_key(F.col(text)).alias("text_key"),
+                                    make(text).alias("samples")), "near-texts")
+    nodes = materialize(texts.groupBy("text_key").agg(F.min("doc").alias("node")), "near-nodes")
+    sketches = materialize(nodes.join(texts, "text_key").where("doc = node").select("node", "samples")
+                           .dropDuplicates(["node"]), "near-sketches")
     buckets = sketches.select("node", F.posexplode("samples").alias("at", "sample"))
     shared = buckets.groupBy("at", "sample").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    involved = buckets.join(shared, ["at", "sample"], "left_semi").select("node").distinct()
-    runs = materialize(chosen.join(involved, "node", "left_semi")
-                       .select("node", F.arrow_udf(runs_of, "binary")(text).alias("runs")), "near-runs")
+    involved = materialize(buckets.join(shared, ["at", "sample"], "left_semi").select("node").distinct(), "near-involved")
+    # The filter keeps most other texts out of the shuffle before the join.
+    runs = materialize(docs.where(BloomFilter(involved, "node").may_hold(F.col(key)))
+                       .select(F.col(key).alias("node"), F.arrow_udf(runs_of, "binary")(text).alias("runs"))
+                       .join(involved, "node", "left_semi"), "near-runs")
     classes = connected_components(links_between(sketches, runs))
     return (texts.join(nodes, "text_key").join(classes, "node", "left")
             .select(F.col("doc").alias(key), F.coalesce("component", "node").alias("class_id")))
