@@ -30,7 +30,7 @@ from ledgerline.llm.storage import materialize
 #: Hashed context features, classes (the last one is the end of a text), and learning rounds.
 FEATURES, CLASSES, ROUNDS = 1 << 12, 32, 3
 #: Tokens in a gradient step, the size of a step, and weights averaged by one task.
-STEP_TOKENS, RATE, AVERAGED = 16_384, 0.15, 64
+STEP_TOKENS, RATE, AVERAGED = 4_096, 0.15, 64
 #: A word is frequent if it makes up this share of all tokens, so there are 200,000 at most.
 FREQUENT = 1 / 200_000
 #: Words counted in memory before counts are passed on.

@@ -18,7 +18,7 @@ from ledgerline.llm.storage import let, materialize
 
 #: Leading tokens that a template fixes, tokens a line needs to be judged at all, tokens it
 #: needs to have a variable stretch, and the number of stretches.
-DEPTH, LEAST_TOKENS, LEAST_VARIABLE, STRETCHES = 3, 4, 12, 4
+DEPTH, LEAST_TOKENS, LEAST_VARIABLE, STRETCHES = 2, 4, 12, 4
 #: A token with a digit; possessive, so that long tokens take linear time.
 VARIABLE_TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
 
