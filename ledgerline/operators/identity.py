@@ -37,10 +37,11 @@ def content_key(fields: list[str]) -> list[Column]:
     """A compact 128-bit grouping key of the same joined text: two seeded 64-bit hashes.
 
     Grouping and sorting on two longs is much cheaper than on the 64-character
-    digest; equal content always gets equal keys.
+    digest; equal content always gets equal keys. The seed comes first: hashed after the
+    text, it could not part two texts with the same hash.
     """
     text = _joined(fields)
-    return [F.xxhash64(text, F.lit(1)).alias("_ck1"), F.xxhash64(text, F.lit(2)).alias("_ck2")]
+    return [F.xxhash64(F.lit(1), text).alias("_ck1"), F.xxhash64(F.lit(2), text).alias("_ck2")]
 
 
 def drop_repeated_lines(lines: DataFrame) -> DataFrame:

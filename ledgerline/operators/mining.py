@@ -99,20 +99,18 @@ def holdout_accuracy(pb_rows: DataFrame, test_share: float = 0.2, seed: int = 7)
                          (F.max("_n") / F.sum("_n")).alias("majority_share"))
 
 
-def _monthly_series(monthly: DataFrame, history: int) -> DataFrame | None:
-    """(category, month, spend) with zero-spend months filled in, over the last ``history`` months.
+def _monthly_series(monthly: DataFrame) -> DataFrame | None:
+    """(category, month, spend) from each category's first month on, with zero-spend months filled in.
 
     ``monthly`` must be materialized (see ``_materialized``): its last month is read first.
     """
     end = monthly.agg(F.max("month").alias("m")).first().m
     if end is None:
         return None
-    start = F.add_months(F.lit(end), -(history - 1))
-    recent = monthly.where(F.col("month") >= start)
-    span = recent.groupBy("category").agg(F.min("month").alias("_first"))
+    span = monthly.groupBy("category").agg(F.min("month").alias("_first"))
     months = span.select("category", F.explode(F.sequence("_first", F.lit(end).cast("date"),
                                                           F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return months.join(recent.select("category", "month", "spend"), on=["category", "month"], how="left").fillna(
+    return months.join(monthly.select("category", "month", "spend"), on=["category", "month"], how="left").fillna(
         0.0, subset=["spend"])
 
 
@@ -127,12 +125,12 @@ def _materialized(monthly: DataFrame) -> DataFrame:
     return monthly.select("month", "category", "spend").checkpoint()
 
 
-def spend_forecast_backtest(monthly: DataFrame, season: int = 12, history: int = 48, months: int = 12) -> DataFrame:
+def spend_forecast_backtest(monthly: DataFrame, season: int = 12, months: int = 12) -> DataFrame:
     """The forecast rule replayed for each of the last ``months`` months from the months
     before it, against actual spend and the naive last-month forecast:
     category, month, actual, forecast, naive, abs_error, naive_abs_error."""
     monthly = _materialized(monthly)
-    series = _monthly_series(monthly, history)
+    series = _monthly_series(monthly)
     if series is None:
         return monthly.sparkSession.createDataFrame(
             [], "category string, month date, actual double, forecast double, naive double, abs_error double, "
@@ -148,17 +146,17 @@ def spend_forecast_backtest(monthly: DataFrame, season: int = 12, history: int =
                                "naive_abs_error": F.abs(F.col("naive") - F.col("actual"))})
 
 
-def monthly_spend_forecast(monthly: DataFrame, season: int = 12, history: int = 36) -> DataFrame:
+def monthly_spend_forecast(monthly: DataFrame, season: int = 12) -> DataFrame:
     """Next month's spend per category from its monthly spend series.
 
-    ``monthly`` has (month, category, spend). Only the last ``history`` months are used;
-    months without rows count as zero spend from a category's first month in that span.
+    ``monthly`` has (month, category, spend). Months without rows count as zero spend from
+    a category's first month on.
     The forecast blends the mean of the last three months with the same month a year
     earlier (when the series reaches back that far): 0.5 * recent_mean + 0.5 * seasonal,
     else recent_mean. Returns category, forecast_month, forecast_spend, recent_mean,
     seasonal_spend, months.
     """
-    series = _monthly_series(_materialized(monthly), history)
+    series = _monthly_series(_materialized(monthly))
     if series is None:
         return monthly.sparkSession.createDataFrame(
             [], "category string, forecast_month date, forecast_spend double, recent_mean double, "

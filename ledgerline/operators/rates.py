@@ -194,7 +194,7 @@ def rate_feed_vs_quotes(feed: DataFrame, fx_quotes: DataFrame) -> DataFrame:
     """Where the feed (latest fetches) and the quotes table both have an exact UAH rate for a
     currency and day: both rates and their relative difference."""
     feed_days = (feed.where(F.col("latest"))
-                 .select("asset", F.to_date("feed_date", "yyyyMMdd").alias("day"), "rate")
+                 .select("asset", F.try_to_date(F.col("feed_date"), "yyyyMMdd").alias("day"), "rate")
                  .groupBy("asset", "day").agg(F.max("rate").alias("feed_rate")))
     table = (daily_rate_calendar(fx_quotes).where((F.col("quote") == "UAH") & F.col("is_exact"))
              .select("asset", "day", F.col("rate").alias("table_rate")))

@@ -19,8 +19,8 @@ Plan shape, chosen for large transaction tables and small rule tables:
   (source, operation), broadcast under ``BROADCAST_RULE_LIMIT`` rules, and the
   other rules as one broadcast array per provider, applied with a higher-order
   ``filter``.
-* The category list is a short ordered list; it is compiled into ``CASE``
-  expressions under ``CATEGORY_LIMIT`` entries.
+* The category list is a constant array in priority order; its first element among a
+  row's tags is the category, whatever the list's length.
 
 No step shuffles the transactions by source, so a source that holds most rows
 does not gather in one task.
@@ -28,17 +28,20 @@ does not gather in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from ledgerline.session import ensure_checkpoint_dir
+
 COMPILED_RULE_LIMIT = 5_000
-ARRAY_RULE_LIMIT = 200_000
 BROADCAST_RULE_LIMIT = 500_000
-CATEGORY_LIMIT = 2_000
 NO_RULES_TAG = "OTHER"
 NO_CATEGORY = "OTHER"
 
+
 def _empty_tags() -> Column:
     return F.array().cast(ArrayType(StringType()))
 
@@ -152,8 +155,6 @@ def _apply_rules(tx: DataFrame, rules: DataFrame, by_source: bool) -> DataFrame:
         for provider in sorted(per_provider, reverse=True):
             tags = F.when(F.col("source") == F.lit(provider), compiled_tags(per_provider[provider], op)).otherwise(tags)
         return tx.withColumn("tags", tags)
-    if stats.n - stats.n_eq > ARRAY_RULE_LIMIT:
-        raise ValueError(f"{stats.n - stats.n_eq} text rules exceed the supported {ARRAY_RULE_LIMIT}")
     providers = sorted(r.provider for r in rules.select("provider").distinct().collect())
     with_eq = _join_eq(tx, rules, by_source, stats.n_eq)
     with_pat = _array_pattern_tags(with_eq, rules, by_source)
@@ -178,18 +179,13 @@ def tag_by_provider(tx: DataFrame, rules: DataFrame, provider: str = "pb") -> Da
 
 
 def _category_list(categories: DataFrame) -> list[tuple[int, str, bool]]:
-    n = categories.count()
-    if n > CATEGORY_LIMIT:
-        raise ValueError(f"category list of {n} entries exceeds {CATEGORY_LIMIT}")
     rows = categories.orderBy("priority").collect()
     return [(r.priority, r.tag, bool(r.exclusive)) for r in rows]
 
 
-def _first_present(tags: Column, cats: list[str]) -> Column:
-    expr = F.lit(None).cast("string")
-    for tag in reversed(cats):
-        expr = F.when(F.array_contains(tags, F.lit(tag)), F.lit(tag)).otherwise(expr)
-    return expr
+def _present(tags: Column, cats: list[str]) -> Column:
+    """The categories found among the tags, in the order of ``cats``, however many those are."""
+    return F.array_intersect(F.array(*map(F.lit, cats)).cast(ArrayType(StringType())), tags)
 
 
 def main_category(tags: Column, category_list: list[tuple[int, str, bool]]) -> Column:
@@ -199,15 +195,12 @@ def main_category(tags: Column, category_list: list[tuple[int, str, bool]]) -> C
     """
     ordered = [t for _, t, _ in category_list]
     ordinary = [t for _, t, excl in category_list if not excl]
-    return F.coalesce(_first_present(tags, ordinary), _first_present(tags, ordered), F.lit(NO_CATEGORY))
+    return F.coalesce(F.get(_present(tags, ordinary), 0), F.get(_present(tags, ordered), 0), F.lit(NO_CATEGORY))
 
 
 def category_hits(tags: Column, category_list: list[tuple[int, str, bool]]) -> Column:
     """The list categories found among the tags, in priority order."""
-    present = [F.when(F.array_contains(tags, F.lit(t)), F.lit(t)) for _, t, _ in category_list]
-    if not present:
-        return F.array().cast(ArrayType(StringType()))
-    return F.filter(F.array(*present), lambda x: x.isNotNull())
+    return _present(tags, [t for _, t, _ in category_list])
 
 
 def pick_main_category(tagged: DataFrame, categories: DataFrame) -> DataFrame:
@@ -252,23 +245,27 @@ def rule_hits(tx: DataFrame, matchers: DataFrame) -> DataFrame:
     """Per rule (``load_matchers`` output, with or without tags), how many rows of its
     provider's source it matches.
 
-    Each rule becomes one boolean column counted in a single aggregation pass
-    (partial aggregation per task), so the transactions are scanned once.
+    Equal operations are counted first. Each rule then becomes one column of an aggregation
+    over those counts, a block of rules at a time.
     """
-    n = matchers.count()
-    if n > COMPILED_RULE_LIMIT:
-        raise ValueError(f"{n} rules exceed {COMPILED_RULE_LIMIT} for hit counting")
     rules = matchers.orderBy("rule_id").collect()
     _check_funcs({r.func for r in rules})
+    counted = tx.groupBy("source", "operation").agg(F.count(F.lit(1)).alias("n"))
+    if len(rules) > COMPILED_RULE_LIMIT:  # read once for every block
+        ensure_checkpoint_dir(tx.sparkSession)
+        counted = counted.checkpoint()
+    per_rule = [_block_hits(counted, rules[i:i + COMPILED_RULE_LIMIT]) for i in range(0, len(rules), COMPILED_RULE_LIMIT)]
+    if not per_rule:
+        return matchers.select("rule_id", "provider", F.lit(0).cast("long").alias("hits"))
+    return matchers.select("rule_id", "provider").join(reduce(DataFrame.unionByName, per_rule), on="rule_id", how="left").select(
+        "rule_id", "provider", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))
+
+
+def _block_hits(counted: DataFrame, rules: list) -> DataFrame:
     op = F.col("operation")
-    sums = [F.sum(F.when((F.col("source") == F.lit(r.provider)) & _match(r.func, op, r.pattern), 1).otherwise(0))
+    sums = [F.sum(F.when((F.col("source") == F.lit(r.provider)) & _match(r.func, op, r.pattern), F.col("n")).otherwise(0))
             .cast("long").alias(f"r{i}") for i, r in enumerate(rules)]
-    if not sums:
-        return matchers.select("rule_id", "provider", F.lit(0).cast("long").alias("hits"))
-    counts = tx.agg(*sums)
     stacked = F.explode(F.array(*[F.struct(F.lit(r.rule_id).cast("long").alias("rule_id"),
                                            F.coalesce(F.col(f"r{i}"), F.lit(0)).alias("hits"))
                                   for i, r in enumerate(rules)])).alias("s")
-    per_rule = counts.select(stacked).select("s.rule_id", "s.hits")
-    return matchers.select("rule_id", "provider").join(per_rule, on="rule_id", how="left").select(
-        "rule_id", "provider", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))
+    return counted.agg(*sums).select(stacked).select("s.rule_id", "s.hits")

@@ -168,10 +168,18 @@ def upsert_tagged_by_id(spark: SparkSession, targets: Targets, batch: DataFrame)
     batch = to_tagged(batch).dropDuplicates(["id"])
     moved = current.join(batch.select("id"), on="id", how="left_semi").select("account")
     touched = batch.select("account").unionByName(moved).distinct()
-    old_rows = current.join(touched, on="account", how="left_semi").join(batch.select("id"), on="id", how="left_anti")
+    # Accounts may be null, and a null account is one like any other.
+    old_rows = current.join(touched, current.account.eqNullSafe(touched.account), how="left_semi").join(batch.select("id"), on="id", how="left_anti")
     staged_path = targets.path(f"staging_upsert_{uuid.uuid4().hex[:8]}")
     to_tagged(old_rows.unionByName(batch)).write.mode("overwrite").parquet(staged_path)
-    _overwrite_partitions(spark.read.parquet(staged_path), name)
+    staged = spark.read.schema(current.schema).parquet(staged_path)
+    filled = staged.select("account").distinct()
+    emptied = touched.join(filled, touched.account.eqNullSafe(filled.account), "left_anti").collect()
+    _overwrite_partitions(staged, name)
+    for row in emptied:  # accounts whose last row has moved away
+        value = "NULL" if row.account is None else "'" + row.account.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        columns = ", ".join(f"`{c}`" for c in spark.table(name).columns if c != "account")
+        spark.sql(f"INSERT OVERWRITE {name} PARTITION (account = {value}) SELECT {columns} FROM {{rows}} WHERE false", rows=staged)
     return read_tagged_table(spark, targets)
 
 

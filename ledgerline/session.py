@@ -2,7 +2,7 @@
 
 Jobs that must materialize intermediate results (to cut lineage, or because a
 step is a sink) write below a *work root*. On a cluster that is the shared
-folder named by ``spark.checkpoint.dir``; the warehouse folder is the fallback.
+folder named by ``spark.checkpoint.dir``, which must be set there; a local session may use its warehouse folder.
 Each run takes a fresh, uniquely named sub-folder, so nothing is ever cleared.
 """
 
@@ -42,11 +42,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables: the checkpoint folder, else the warehouse."""
+    """The shared folder for intermediate tables: the checkpoint folder, in a local session else the warehouse."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

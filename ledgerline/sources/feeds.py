@@ -7,7 +7,7 @@ position, all inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -34,8 +34,16 @@ RATE_FEED_ITEM = StructType([
 ])
 
 
+def _array_payload(payload: str) -> Column:
+    """The payload if its outermost JSON value is an array, else null.
+
+    The JSON parser would take a single object for an array of one.
+    """
+    return F.when(F.col(payload).rlike(r"^\s*\["), F.col(payload))
+
+
 def _decoded_fetches(sheet_feed: DataFrame) -> DataFrame:
-    return sheet_feed.withColumn("_records", F.from_json("payload", ArrayType(SHEET_RECORD)))
+    return sheet_feed.withColumn("_records", F.from_json(_array_payload("payload"), ArrayType(SHEET_RECORD)))
 
 
 def unparseable_sheet_fetches(sheet_feed: DataFrame) -> DataFrame:
@@ -115,7 +123,7 @@ def prepare_sheet_records(sheet_feed: DataFrame) -> DataFrame:
 
 def decode_rate_feed(rate_feed: DataFrame) -> DataFrame:
     """Central-bank fetches to UAH rate rows; ``latest`` marks the last fetch of a day and currency."""
-    items = (rate_feed.withColumn("_items", F.from_json("payload", ArrayType(RATE_FEED_ITEM)))
+    items = (rate_feed.withColumn("_items", F.from_json(_array_payload("payload"), ArrayType(RATE_FEED_ITEM)))
              .select("fetch_id", "fetched_at", "feed_date", F.explode("_items").alias("i")))
     rows = items.select(
         "fetch_id", "fetched_at", "feed_date",
