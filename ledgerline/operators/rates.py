@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerline.schema import RATE
 
 ASSETS = ["EUR", "USD", "CZK", "UAH", "BTC"]
-BROADCAST_CALENDAR_ROWS = 5_000_000
+BROADCAST_CALENDAR_ROWS = 500_000
 
 
 def _usable_cond() -> Column:
@@ -177,6 +177,28 @@ def rate_gap_report(fx_quotes: DataFrame) -> DataFrame:
                          missing.alias("missing_days"), "longest_gap")
 
 
+def complete_quotes(fx_quotes: DataFrame, feed: DataFrame, assets: list[str] = ASSETS) -> DataFrame:
+    """Usable quotes plus, where a pair has none on a day, the rate that follows from the feed.
+
+    ``feed`` (``decode_rate_feed`` output) values currencies in UAH; a pair's rate is the
+    asset's value divided by the quote currency's. ``origin`` is 'quote' or 'feed'.
+    """
+    quotes = clean_rate_quotes(fx_quotes)
+    day = F.try_to_date(F.col("feed_date"), "yyyyMMdd")
+    known = (feed.where(F.col("latest") & (F.col("rate") > 0) & F.col("asset").isNotNull())
+             .groupBy(day.alias("day"), "asset").agg(F.max("rate").alias("value")).where("day IS NOT NULL"))
+    hryvnia = known.select("day", F.lit("UAH").alias("asset"), F.lit(1).cast(RATE).alias("value")).distinct()
+    values = known.where("asset <> 'UAH'").unionByName(hryvnia)
+    crossed = (values.where(F.col("asset").isin(*assets))
+               .join(values.select("day", F.col("asset").alias("quote"), F.col("value").alias("quote_value")), "day")
+               .join(quotes.select("day", "asset", "quote").distinct(), ["day", "asset", "quote"], "left_anti")
+               .select(F.col("day").cast("timestamp_ntz").alias("date"), "asset", "quote",
+                       F.round(F.col("value") / F.col("quote_value"), 8).try_cast(RATE).alias("rate"))
+               .where("rate > 0"))
+    return (quotes.select("date", "asset", "quote", "rate", F.lit("quote").alias("origin"))
+            .unionByName(crossed.withColumn("origin", F.lit("feed"))))
+
+
 def fill_missing_uah_rate(tx: DataFrame, feed: DataFrame) -> DataFrame:
     """Keep a non-null ``rate``; otherwise take the feed's UAH rate of the row's currency
     on the row's exact day (``feed`` is ``decode_rate_feed`` output)."""

@@ -33,27 +33,25 @@ def monthly_category_spend(rows: DataFrame, amount_col: str) -> DataFrame:
 def account_running_balance(tx: DataFrame) -> DataFrame:
     """Per (source, account, currency), the running sum of amounts by (date_time, id).
 
-    A two-level prefix sum, so that one busy account never lands in a single task:
-    the rows of each (account, day) are summed inside that day by a window, and each
-    day is offset by the total of the account's earlier days, taken from a
-    partially aggregated one-row-per-day table.
+    A two-level prefix sum, so that one busy account never lands in a single task: rows are
+    summed inside their day by a window, and each day is offset by the total of the
+    account's earlier days. Lines without a date all carry the first day of 1970; that day
+    is split further by the start of the id's hash, which keeps the order.
     """
     key = ["source", "account", "currency"]
-    amount = F.col("amount").cast(SUM_MONEY)
-    rows = tx.withColumn("_day", F.col("date_time").cast("date"))
-    in_day = (Window.partitionBy(*key, "_day").orderBy("date_time", "id")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.withColumn("_in_day", F.sum(amount).over(in_day))
-    days = rows.groupBy(*key, "_day").agg(F.sum(amount).alias("_day_total"))
-    days = days.select(*[F.col(k).alias(f"_d_{k}") for k in key], F.col("_day").alias("_d_day"), "_day_total")
-    earlier = (Window.partitionBy(*[f"_d_{k}" for k in key]).orderBy("_d_day")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    days = days.withColumn("_offset", F.coalesce(F.sum("_day_total").over(earlier), F.lit(0).cast(SUM_MONEY)))
-    cond = [rows[k].eqNullSafe(days[f"_d_{k}"]) for k in key] + [rows["_day"].eqNullSafe(days["_d_day"])]
-    joined = rows.join(days, on=cond)
-    balance = (F.col("_offset") + F.col("_in_day")).cast(SUM_MONEY)
-    return joined.select("src_file", "line_no", "id", "source", "account", "currency", "date_time", "amount",
-                         balance.alias("balance"))
+    ensure_checkpoint_dir(tx.sparkSession)
+    rows = tx.select("src_file", "line_no", "id", *key, "date_time", "amount").checkpoint()  # read twice below
+    amount, day = F.col("amount").cast(SUM_MONEY), F.col("date_time").cast("date")
+    undated = F.when(day == F.lit("1970-01-01").cast("date"), F.substring(F.substring_index("id", "-", -2), 1, 2))
+    rows = rows.withColumn("_part", F.struct(day.alias("day"), F.coalesce(undated, F.lit("")).alias("hash")))
+    inside = Window.partitionBy(*key, "_part").orderBy("date_time", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*[f"_{k}" for k in key]).orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (rows.groupBy(*[F.col(k).alias(f"_{k}") for k in key], F.col("_part").alias("_of")).agg(F.sum(amount).alias("_total"))
+             .withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0).cast(SUM_MONEY))))
+    summed = rows.withColumn("_inside", F.sum(amount).over(inside))
+    joined = summed.join(parts, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key] + [F.col("_part") == F.col("_of")])
+    return joined.select("src_file", "line_no", "id", *key, "date_time", "amount",
+                         (F.col("_offset") + F.col("_inside")).cast(SUM_MONEY).alias("balance"))
 
 
 def top_operations_monthly(rows: DataFrame, top: int = 10) -> DataFrame:
@@ -137,25 +135,34 @@ def recurring_payments(tx: DataFrame, min_run: int = 3) -> DataFrame:
     return groups.where(F.col("longest_run") >= min_run)
 
 
+def _medians(counts: DataFrame, group: list[str], value: str, out: str) -> DataFrame:
+    """The exact median of ``value`` in each group, from rows that stand for ``n`` equal values."""
+    in_order = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.withColumns({"_end": F.sum("n").over(in_order), "_all": F.sum("n").over(Window.partitionBy(*group))})
+    holds = lambda place: (F.col("_end") > place) & (F.col("_end") - F.col("n") <= place)
+    middle = [F.max(F.when(holds(F.floor((F.col("_all") - i) / 2)), F.col(value))) for i in (1, 0)]
+    return placed.groupBy(*group).agg(((middle[0] + middle[1]) / 2).alias(out), F.max("_all").alias("_rows"))
+
+
 def unusual_amounts(tx: DataFrame, min_rows: int = 5, factor: float = 10.0) -> DataFrame:
     """Expenses far above the usual size for their (source, account, operation): x above the
     group median plus ``factor`` median absolute deviations, for groups of ``min_rows`` or more.
 
-    Exact medians come from ``percentile`` (a distributed aggregate); the deviation median is a
-    second pass over the joined medians, so no group is ever gathered into one task's memory.
+    Both medians come from a table of how often each amount occurs in a group.
     """
     key = ["source", "account", "operation"]
-    exp = tx.where(F.col("amount") < 0).withColumn("_x", -F.col("amount").cast("double"))
-    stats = (exp.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.percentile("_x", 0.5).alias("med"))
-             .where(F.col("_n") >= min_rows).select(*[F.col(k).alias(f"_g_{k}") for k in key], "med"))
-    with_med = exp.join(stats, on=[exp[k].eqNullSafe(stats[f"_g_{k}"]) for k in key]).select(
-        *key, "id", "amount", "_x", "med")
-    dev = with_med.withColumn("_dev", F.abs(F.col("_x") - F.col("med")))
-    mad = dev.groupBy(*key).agg(F.percentile("_dev", 0.5).alias("mad")).select(
-        *[F.col(k).alias(f"_m_{k}") for k in key], "mad")
-    flagged = dev.join(mad, on=[dev[k].eqNullSafe(mad[f"_m_{k}"]) for k in key]).where(
-        (F.col("mad") > 0) & (F.col("_x") > F.col("med") + factor * F.col("mad")))
-    return flagged.select("id", *key, "amount", "med", "mad")
+    ensure_checkpoint_dir(tx.sparkSession)
+    same = lambda a, b: [a[k].eqNullSafe(b[f"_{k}"]) for k in key]
+    named = lambda df: df.withColumnsRenamed({k: f"_{k}" for k in key})
+    expenses = tx.where(F.col("amount") < 0).select("id", *key, "amount").checkpoint()  # read twice below
+    counts = (expenses.groupBy(*key, "amount").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("x", -F.col("amount").cast("double")))
+    usual = named(_medians(counts, key, "x", "med").where(F.col("_rows") >= min_rows).drop("_rows"))
+    off = (counts.join(usual, same(counts, usual)).select(*key, "med", "n", F.abs(F.col("x") - F.col("med")).alias("off")))
+    limits = named(_medians(off, [*key, "med"], "off", "mad").where("mad > 0").drop("_rows"))
+    return (expenses.join(limits, same(expenses, limits))
+            .where(-F.col("amount").cast("double") > F.col("med") + factor * F.col("mad"))
+            .select("id", *key, "amount", "med", "mad"))
 
 
 def bank_vs_rule_category(tagged: DataFrame) -> DataFrame:

@@ -227,18 +227,32 @@ def explode_tags(tagged: DataFrame) -> DataFrame:
     return tagged.select(F.col("id").alias("transaction_id"), F.explode(F.array_distinct("tags")).alias("value"))
 
 
-def filter_by_tags(tagged: DataFrame, wanted: list[str], mode: str) -> DataFrame:
-    """Rows whose tags share any element with ``wanted`` (mode 'any') or hold all of it ('all')."""
+def has_tags(tags: Column, wanted: list[str], mode: str) -> Column:
+    """Whether ``tags`` share any element with ``wanted`` (mode 'any') or hold all of it ('all')."""
     want = F.array(*[F.lit(t) for t in wanted]).cast(ArrayType(StringType()))
     if mode == "any":
-        cond = F.arrays_overlap(F.col("tags"), want) if wanted else F.lit(False)
+        cond = F.arrays_overlap(tags, want) if wanted else F.lit(False)
     elif mode == "all":
         cond = F.lit(True)
         for t in wanted:
-            cond = cond & F.array_contains(F.col("tags"), F.lit(t))
+            cond = cond & F.array_contains(tags, F.lit(t))
     else:
         raise ValueError(f"mode must be 'any' or 'all', not {mode!r}")
-    return tagged.where(F.coalesce(cond, F.lit(False)))
+    return F.coalesce(cond, F.lit(False))
+
+
+def filter_by_tags(tagged: DataFrame, wanted: list[str], mode: str) -> DataFrame:
+    """Rows whose tags satisfy ``has_tags``."""
+    return tagged.where(has_tags(F.col("tags"), wanted, mode))
+
+
+def change_rules(rules: DataFrame, added: list[tuple[str, str, str, list[str]]], withdrawn: list[tuple[str, str]]) -> DataFrame:
+    """``rules`` without the ``withdrawn`` (provider, pattern) and with the ``added`` (provider, func, pattern, tags)."""
+    for provider, pattern in withdrawn:
+        rules = rules.where(~((F.col("provider") == F.lit(provider)) & (F.col("pattern") == F.lit(pattern))))
+    rows = [(-n, provider, func, pattern, tag) for n, (provider, func, pattern, tags) in enumerate(added, 1) for tag in tags]
+    return rules.unionByName(rules.sparkSession.createDataFrame(
+        rows, "rule_id long, provider string, func string, pattern string, tag string"))
 
 
 def rule_hits(tx: DataFrame, matchers: DataFrame) -> DataFrame:

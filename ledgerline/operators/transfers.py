@@ -4,7 +4,8 @@ Pairing is a greedy assignment in time order, which has no closed relational
 form, so it runs per (from, to, amount, currency) key with ``applyInPandas``:
 Spark shuffles the candidate legs by key and each group is matched with one
 pass of a pointer over sorted incoming legs. The key contains the amount and
-both accounts, so a group holds only repeats of one identical transfer.
+both accounts, and a group ends where legs are too far apart to pair, so a standing
+order repeated for years makes many small groups.
 
 Account groups are connected components of the transfer graph, found by label
 propagation with DataFrame joins: every account repeatedly takes the smallest
@@ -15,7 +16,7 @@ with ``checkpoint()`` every few rounds.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
@@ -53,6 +54,8 @@ def internal_transfer_pairs(cs_rows: DataFrame) -> DataFrame:
     incoming leg on that account (same amount and currency, naming the sender, 0 to 3
     days later). ``amount`` is the amount moved (positive). ``cs_rows`` are canonical
     current-account rows plus ``partner_account``."""
+    ensure_checkpoint_dir(cs_rows.sparkSession)
+    cs_rows = cs_rows.select("id", "date_time", "account", "partner_account", "amount", "currency").checkpoint()
     own = cs_rows.where(F.col("account").isNotNull()).select(F.col("account").alias("_own")).distinct()
     day_no = F.datediff(F.col("date_time").cast("date"), F.lit("1970-01-01").cast("date"))
     outs = (cs_rows.where((F.col("amount") < 0) & (F.col("partner_account") != F.col("account")))
@@ -66,7 +69,10 @@ def internal_transfer_pairs(cs_rows: DataFrame) -> DataFrame:
                    F.col("account").alias("to_account"), "amount", "currency", F.lit("in").alias("leg")))
     legs = outs.unionByName(ins)
     keys = ["from_account", "to_account", "amount", "currency"]
-    return legs.groupBy(*keys).applyInPandas(_pair_group, PAIR_SCHEMA)
+    in_time = Window.partitionBy(*keys).orderBy("day")
+    apart = F.col("day") - F.lag("day").over(in_time) > MAX_LAG_DAYS
+    legs = legs.withColumn("_apart", F.when(apart, 1).otherwise(0)).withColumn("_run", F.sum("_apart").over(in_time))
+    return legs.groupBy(*keys, "_run").applyInPandas(_pair_group, PAIR_SCHEMA)
 
 
 def _components(edges: DataFrame, nodes: DataFrame, checkpoint_every: int = 4) -> DataFrame:

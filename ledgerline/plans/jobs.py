@@ -165,7 +165,7 @@ def pick_main_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tags_text_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tagged = tagging.tag_by_source(ledger.union_sources(spark, tables_dir), ledger.rules(spark, tables_dir))
+    tagged = tagging.tag_by_source(ledger.union_sources(spark, tables_dir, ids=False), ledger.rules(spark, tables_dir))
     text = tagging.tags_to_text(F.col("tags"))
     return tagged.select("src_file", "line_no", text.alias("tags_text")).withColumn(
         "tags_back", tagging.text_to_tags(F.col("tags_text")))
@@ -177,9 +177,8 @@ def explode_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_by_tags(spark: SparkSession, tables_dir: str, wanted=("FOOD", "promo")) -> DataFrame:
     tagged = ledger.tagged_transactions(spark, tables_dir)
-    anys = tagging.filter_by_tags(tagged, list(wanted), "any").withColumn("mode", F.lit("any"))
-    alls = tagging.filter_by_tags(tagged, list(wanted), "all").withColumn("mode", F.lit("all"))
-    return anys.unionByName(alls)
+    modes = [F.when(tagging.has_tags(F.col("tags"), list(wanted), mode), F.lit(mode)) for mode in ("any", "all")]
+    return tagged.withColumn("mode", F.explode(F.array_compact(F.array(*modes))))
 
 
 def tag_raw_pb_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,7 +196,7 @@ def tag_raw_pb_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tx = ledger.union_sources(spark, tables_dir).select("source", "operation")
+    tx = ledger.union_sources(spark, tables_dir, ids=False).select("source", "operation")
     return tagging.rule_hits(tx, load_matchers(read_table(spark, tables_dir, "matchers")))
 
 
@@ -210,7 +209,7 @@ def category_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports -------------------------------------------------------------------------------
 
 def _tagged_converted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ledger.converted_transactions(spark, tables_dir, ledger.tagged_transactions(spark, tables_dir))
+    return ledger.converted_transactions(spark, tables_dir, ledger.tagged_transactions(spark, tables_dir, ids=False))
 
 
 def monthly_spend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,21 +226,21 @@ def account_running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_operations_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    conv = ledger.converted_transactions(spark, tables_dir, ledger.union_sources(spark, tables_dir))
+    conv = ledger.converted_transactions(spark, tables_dir, ledger.union_sources(spark, tables_dir, ids=False))
     return reports.top_operations_monthly(conv)
 
 
 def untagged_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tagged = tagging.tag_by_source(ledger.union_sources(spark, tables_dir), ledger.rules(spark, tables_dir))
+    tagged = tagging.tag_by_source(ledger.union_sources(spark, tables_dir, ids=False), ledger.rules(spark, tables_dir))
     return reports.untagged_operations(tagged)
 
 
 def cross_source_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cross_source_duplicates(ledger.union_sources(spark, tables_dir, ("pb", "alfa", "cs")))
+    return reports.cross_source_duplicates(ledger.union_sources(spark, tables_dir, ("pb", "alfa", "cs"), ids=False))
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tx = ledger.union_sources(spark, tables_dir, ("pb", "alfa", "cs"), extra=["loaded_at"])
+    tx = ledger.union_sources(spark, tables_dir, ("pb", "alfa", "cs"), extra=["loaded_at"], ids=False)
     return reports.late_arrival_report(tx)
 
 
@@ -251,12 +250,12 @@ def file_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         part = read_table(spark, tables_dir, table).select("src_file", "line_no", "loaded_at",
                                                            F.lit(source).alias("source"))
         raw = part if raw is None else raw.unionByName(part)
-    parsed = ledger.parsed_lines(spark, tables_dir, ("pb", "alfa", "cs"))
+    parsed = ledger.parsed_lines(spark, tables_dir, ("pb", "alfa", "cs"), ids=False)
     return reports.file_load_summary(raw, parsed)
 
 
 def recurring_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.recurring_payments(ledger.union_sources(spark, tables_dir))
+    return reports.recurring_payments(ledger.union_sources(spark, tables_dir, ids=False))
 
 
 def unusual_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,11 +263,11 @@ def unusual_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bank_vs_rule_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.bank_vs_rule_category(ledger.tagged_transactions(spark, tables_dir, ("pb",)))
+    return reports.bank_vs_rule_category(ledger.tagged_transactions(spark, tables_dir, ("pb",), ids=False))
 
 
 def approx_distinct_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_distinct_operations(ledger.union_sources(spark, tables_dir))
+    return reports.approx_distinct_operations(ledger.union_sources(spark, tables_dir, ids=False))
 
 
 def approx_expense_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,7 +275,7 @@ def approx_expense_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def frequent_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.frequent_operations(ledger.union_sources(spark, tables_dir))
+    return reports.frequent_operations(ledger.union_sources(spark, tables_dir, ids=False))
 
 
 def sample_for_rule_review(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,28 +24,33 @@ STATEMENT_TABLES = {"pb": "pb_lines", "alfa": "alfa_lines", "cs": "cs_lines"}
 ALL_SOURCES = ("pb", "alfa", "cs", "spreadsheets")
 
 
-def parsed_source(spark: SparkSession, tables_dir: str, source: str, keep: list[str] | None = None) -> DataFrame:
-    """Parsed lines (accepted and rejected) of one source; ``keep`` adds raw columns."""
+def parsed_source(spark: SparkSession, tables_dir: str, source: str, keep: list[str] | None = None,
+                  ids: bool = True) -> DataFrame:
+    """Parsed lines (accepted and rejected) of one source; ``keep`` adds raw columns.
+
+    ``ids=False``, here and below, leaves ``id`` null: ranking equal lines is the most
+    costly step, and many reports don't need it.
+    """
     if source == "spreadsheets":
-        return nz.normalize_sheet_records(prepare_sheet_records(read_table(spark, tables_dir, "sheet_feed")))
+        return nz.normalize_sheet_records(prepare_sheet_records(read_table(spark, tables_dir, "sheet_feed"), ids))
     dialect = nz.STATEMENT_DIALECTS[source]
-    return nz.normalize_statement(read_table(spark, tables_dir, STATEMENT_TABLES[source]), dialect, keep)
+    return nz.normalize_statement(read_table(spark, tables_dir, STATEMENT_TABLES[source]), dialect, keep, ids)
 
 
-def parsed_lines(spark: SparkSession, tables_dir: str, sources=ALL_SOURCES) -> DataFrame:
+def parsed_lines(spark: SparkSession, tables_dir: str, sources=ALL_SOURCES, ids: bool = True) -> DataFrame:
     """Parsed lines of several sources in one frame (canonical + loaded_at + reject fields)."""
-    frames = [parsed_source(spark, tables_dir, s) for s in sources]
+    frames = [parsed_source(spark, tables_dir, s, ids=ids) for s in sources]
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def union_sources(spark: SparkSession, tables_dir: str, sources=ALL_SOURCES,
-                  extra: list[str] | None = None) -> DataFrame:
+                  extra: list[str] | None = None, ids: bool = True) -> DataFrame:
     """Accepted canonical transactions of the given sources, as one set."""
-    return nz.accepted(parsed_lines(spark, tables_dir, sources), extra)
+    return nz.accepted(parsed_lines(spark, tables_dir, sources, ids), extra)
 
 
 def reject_report(spark: SparkSession, tables_dir: str, sources=ALL_SOURCES) -> DataFrame:
-    return nz.rejected(parsed_lines(spark, tables_dir, sources))
+    return nz.rejected(parsed_lines(spark, tables_dir, sources, ids=False))
 
 
 def rules(spark: SparkSession, tables_dir: str, provider: str | None = None) -> DataFrame:
@@ -62,9 +67,9 @@ def tag_and_categorize(tx: DataFrame, rule_rows: DataFrame, category_rows: DataF
 
 
 def tagged_transactions(spark: SparkSession, tables_dir: str, sources=ALL_SOURCES,
-                        extra: list[str] | None = None) -> DataFrame:
+                        extra: list[str] | None = None, ids: bool = True) -> DataFrame:
     """Canonical transactions with tags (own source's rules) and main category."""
-    tx = union_sources(spark, tables_dir, sources, extra)
+    tx = union_sources(spark, tables_dir, sources, extra, ids)
     return tag_and_categorize(tx, rules(spark, tables_dir), categories(spark, tables_dir))
 
 

@@ -44,6 +44,14 @@ def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
      .jdbc(url, table, properties=properties or {}))
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
-    """Read a database table (for instance the transactions a report starts from)."""
-    return spark.read.jdbc(url, table, properties=properties or {})
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None, column: str | None = None,
+              bounds: tuple[int, int] | None = None, parts: int = 32) -> DataFrame:
+    """Read a database table (for instance the transactions a report starts from).
+
+    With a numeric ``column`` and its ``bounds``, ``parts`` tasks each read a range of it;
+    values outside the bounds are read too.
+    """
+    if column is None or bounds is None:
+        return spark.read.jdbc(url, table, properties=properties or {})
+    return spark.read.jdbc(url, table, column=column, lowerBound=bounds[0], upperBound=bounds[1], numPartitions=parts,
+                           properties=properties or {})

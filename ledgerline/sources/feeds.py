@@ -102,17 +102,20 @@ def number_in_order(df: DataFrame, chunk: str, order: str, out: str = "n", bound
         "_in", "_offset")
 
 
-def prepare_sheet_records(sheet_feed: DataFrame) -> DataFrame:
+def prepare_sheet_records(sheet_feed: DataFrame, numbered: bool = True) -> DataFrame:
     """Counted spreadsheet records, numbered, with negated amounts, ids and operation keys.
 
     Columns: fetch_id, fetched_at, position, n, id, amount, amount_text, category,
-    source, tags, date, reportDate, operation.
+    source, tags, date, reportDate, operation. ``n`` and ``id`` are null unless ``numbered``.
     """
     counted = first_occurrences(explode_sheet_records(sheet_feed))
-    span = sheet_feed.agg(F.min("fetch_id").alias("lo"), F.max("fetch_id").alias("hi")).first()
-    bounds = (span.lo, span.hi) if span.lo is not None else None
-    numbered = number_in_order(counted, "fetch_id", "position", bounds=bounds)
-    return numbered.select(
+    if numbered:
+        span = sheet_feed.agg(F.min("fetch_id").alias("lo"), F.max("fetch_id").alias("hi")).first()
+        bounds = (span.lo, span.hi) if span.lo is not None else None
+        counted = number_in_order(counted, "fetch_id", "position", bounds=bounds)
+    else:
+        counted = counted.withColumn("n", F.lit(None).cast("long"))
+    return counted.select(
         "fetch_id", "fetched_at", "position", "n",
         F.concat(F.lit("spreadsheets-"), F.col("n").cast("string")).alias("id"),
         (-F.col("amount_text").try_cast(MONEY)).cast(MONEY).alias("amount"),
