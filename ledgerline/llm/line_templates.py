@@ -50,7 +50,8 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     """
     lines = (docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())
              .select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-             .select("doc", "at", template_keys(F.col("line")).alias("keys")).where(F.size("keys") > 0))
+             .select("doc", "at", template_keys(F.col("line")).alias("keys")))
+    # Lines without keys go when the keys are exploded; a filter here would compute all keys twice.
     lines = materialize(lines, "line-templates").select("doc", "at", F.explode("keys").alias("template"))
     recurring = (lines.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
                  .where("first < last").select("template", "first"))
