@@ -31,6 +31,10 @@ SAMPLES, SAMPLE_RUNS = 20, 5
 SALTS = np.random.default_rng(11).integers(1, 2**63, SAMPLES, dtype="uint64") | np.uint64(1)
 PLACES = np.random.default_rng(13).integers(1, 2**63, RUN, dtype="uint64") | np.uint64(1)
 
+#: What one task compares with each other at most: texts, and their bytes together. Their runs
+#: take up to four times these bytes. Common runs are counted so many at a time.
+GROUP_TEXTS, GROUP_BYTES, COUNTED_RUNS = 256, 8 << 20, 1 << 14
+
 
 def labelled_runs(words: np.ndarray) -> np.ndarray:
     """Hashes of a text's runs in order, each with its number among equal ones; all distinct."""
@@ -112,19 +116,54 @@ def _verified(pairs: DataFrame, runs: DataFrame) -> DataFrame:
             .select("leader", "node", compare("runs", "own").alias("similarity")))
 
 
+def links_within(group: pa.Table) -> pa.Table:
+    """Links (a, b) that connect all similar texts of a small group (node, runs).
+
+    Counting the runs that two texts have in common, in any order, rules out most pairs;
+    the others are aligned unless links found before connect them.
+    """
+    runs = [np.frombuffer(x.as_buffer(), "uint64") for x in group["runs"]]
+    lengths = np.array([len(r) for r in runs])
+    owner = np.repeat(np.arange(len(runs)), lengths)
+    _, column, held = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+    owner, column = owner[held[column] > 1], (np.cumsum(held > 1) - 1)[column[held[column] > 1]]
+    common = np.zeros((len(runs), len(runs)), "float32")
+    for first in range(0, int((held > 1).sum()), COUNTED_RUNS):
+        here = (column >= first) & (column < first + COUNTED_RUNS)
+        has = np.zeros((len(runs), COUNTED_RUNS), "float32")
+        has[owner[here], column[here] - first] = 1
+        common += has @ has.T
+    possible = np.triu(common >= SIMILARITY * (lengths[:, None] + lengths - common), 1)
+    part, found = np.arange(len(runs)), []
+    for i, j in np.argwhere(possible):
+        if part[i] != part[j] and similarity(runs[i], runs[j]) >= SIMILARITY:
+            part[part == part[j]] = part[i]
+            found.append((i, j))
+    a, b = np.array(found, "int64").reshape(-1, 2).T
+    return pa.table({"a": group["node"].take(pa.array(a)), "b": group["node"].take(pa.array(b))})
+
+
+def _linked_in_tasks(members: DataFrame, groups: DataFrame, runs: DataFrame) -> DataFrame:
+    """Links within the small ``groups`` of ``members``; groups of the same texts are compared once."""
+    once = groups.groupBy("members", "size").agg(F.min("bucket").alias("bucket")).select("bucket")
+    node = members.schema["node"].dataType.simpleString()
+    return (members.select("bucket", "node").join(once, "bucket").join(runs, "node")
+            .groupBy("bucket").applyInArrow(links_within, f"a {node}, b {node}"))
+
+
 def links_between(sketches: DataFrame, runs: DataFrame) -> DataFrame:
-    """Links (a, b) between similar texts, from their sketches (node, samples).
+    """Links (a, b) between similar texts, from their sketches (node, bytes, samples).
 
     Texts that agree in a sample share a bucket. Each bucket has a leader, the member that
     meets most others in all of its buckets, and the other members are compared with it.
-    Those that are similar are done with this bucket. The rest is split: members that agree
-    in one more sample share a smaller bucket with a leader of its own, and so on, until
-    none is left or the samples are used up. A bucket of near copies thus takes as many
-    comparisons as it has members, and one of texts with a common passage falls apart
-    quickly, while similar texts, which agree in a third of their samples or more, stay together.
+    Those that are similar are done with this bucket, so one of near copies takes as many
+    comparisons as it has members. If the rest is small, one task compares its members with
+    each other. A large rest is split: members that agree in one more sample share a smaller
+    bucket with a leader of its own, and so on, until none is left or the samples are used
+    up. Similar texts agree in a third of their samples or more and stay together.
     """
-    spread = sketches.select("node", F.posexplode("samples").alias("last", "sample"))
-    buckets, links = spread.select("node", "last", F.xxhash64("last", "sample").alias("bucket")), []
+    spread = sketches.select("node", "bytes", F.posexplode("samples").alias("last", "sample"))
+    buckets, links = spread.select("node", "bytes", "last", F.xxhash64("last", "sample").alias("bucket")), []
     for _ in range(SAMPLES):
         sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
         members = materialize(buckets.join(sizes, "bucket"), "near-members")
@@ -132,15 +171,23 @@ def links_between(sketches: DataFrame, runs: DataFrame) -> DataFrame:
         leaders = (members.join(central, "node").groupBy("bucket")
                    .agg(F.max_by("node", F.struct("meets", -F.col("node"))).alias("leader")))
         led = materialize(members.join(leaders, "bucket").where("node <> leader")
-                          .select("bucket", "last", "node", "leader"), "near-led")
+                          .select("bucket", "last", "node", "bytes", "leader"), "near-led")
         found = materialize(_verified(led.select("leader", "node").distinct(), runs), "near-pairs")
         similar = found.where(F.col("similarity") >= SIMILARITY).select("leader", "node")
         links.append(similar.toDF("a", "b"))
-        rest = led.join(similar, ["leader", "node"], "left_anti").select("bucket", "last", "node")
-        if rest.isEmpty():
+
+        rest = materialize(led.join(similar, ["leader", "node"], "left_anti").drop("leader"), "near-rest")
+        left = materialize(rest.groupBy("bucket").agg(
+            F.count("*").alias("size"), F.sum("bytes").alias("bytes"),
+            F.bit_xor(F.xxhash64("node")).alias("members")).where("size > 1"), "near-left")
+        small = (F.col("size") <= GROUP_TEXTS) & (F.col("bytes") <= GROUP_BYTES)
+        links.append(materialize(_linked_in_tasks(rest, left.where(small), runs), "near-linked"))
+        large = left.where(~small).select("bucket")
+        if large.isEmpty():
             break
-        buckets = (rest.join(spread.select("node", F.col("last").alias("next"), "sample"), "node").where("next > last")
-                   .select("node", F.col("next").alias("last"), F.xxhash64("bucket", "next", "sample").alias("bucket")))
+        buckets = (rest.join(large, "bucket").select("bucket", "last", "node")
+                   .join(spread.select("node", "bytes", F.col("last").alias("next"), "sample"), "node").where("next > last")
+                   .select("node", "bytes", F.col("next").alias("last"), F.xxhash64("bucket", "next", "sample").alias("bucket")))
     return reduce(DataFrame.unionByName, links)
 
 
@@ -152,9 +199,9 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     make = F.arrow_udf(sketches_of, "array<bigint>")
     texts = materialize(docs.select(F.col(key).alias("doc"), text_key(F.col(text)).alias("text_key"),
-                                    make(text).alias("samples")), "near-texts")
+                                    F.coalesce(F.octet_length(text), F.lit(0)).alias("bytes"), make(text).alias("samples")), "near-texts")
     nodes = materialize(texts.groupBy("text_key").agg(F.min("doc").alias("node")), "near-nodes")
-    sketches = materialize(nodes.join(texts, "text_key").where("doc = node").select("node", "samples")
+    sketches = materialize(nodes.join(texts, "text_key").where("doc = node").select("node", "bytes", "samples")
                            .dropDuplicates(["node"]), "near-sketches")
     buckets = sketches.select("node", F.posexplode("samples").alias("at", "sample"))
     shared = buckets.groupBy("at", "sample").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")

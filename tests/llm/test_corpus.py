@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import decontamination, near_duplicates, packing
@@ -53,6 +54,41 @@ def test_alignment_follows_order():
     assert near_duplicates.similarity(a, np.concatenate([a[50:], a[:50]])) < 0.8
 
 
+def test_small_groups_are_linked_like_all_pairs():
+    draw = np.random.default_rng(3)
+    texts = [draw.integers(1, 2**60, 100, dtype="uint64") for _ in range(4)]
+    for i in range(16):  # copies of copies, each with a few words changed
+        copy = texts[draw.integers(len(texts))].copy()
+        copy[draw.integers(0, 100, 2)] = i
+        texts.append(copy)
+    runs = [near_duplicates.labelled_runs(t) for t in texts]
+    group = pa.table({"node": list(range(len(runs))), "runs": [r.tobytes() for r in runs]})
+
+    def parts(links):
+        part = list(range(len(runs)))
+        for a, b in links:
+            part = [part[a] if p == part[b] else p for p in part]
+        return [part.index(p) for p in part]
+
+    similar = [(a, b) for a in range(len(runs)) for b in range(a)
+               if near_duplicates.similarity(runs[a], runs[b]) >= near_duplicates.SIMILARITY]
+    found = near_duplicates.links_within(group)
+    links = list(zip(found["a"].to_pylist(), found["b"].to_pylist()))
+    assert set(links) <= {(b, a) for a, b in similar}
+    assert parts(links) == parts(similar) and len(set(parts(links))) < len(runs)
+
+
+@pytest.mark.parametrize("most", [1, 256])
+def test_rest_of_a_bucket_is_compared_in_tasks_or_split(spark, monkeypatch, most):
+    monkeypatch.setattr(near_duplicates, "GROUP_TEXTS", most)
+    shared, rows = words(150, 1), []
+    for i in range(12):  # texts with a long passage in common, each with a near copy
+        text = shared + words(100, 100 + i)
+        rows += [(2 * i, " ".join(text), "k"), (2 * i + 1, " ".join(text[:-3]), "k")]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i // 2 * 2 for i in range(24)}
+
+
 def test_leaks_are_found_word_by_word(spark, docs):
     item, short = words(120, 5)[40:55], "Short, text!"
     items = spark.createDataFrame([(1, " ".join(item)), (2, short), (3, None), (4, " ".join(words(30, 99)))],
