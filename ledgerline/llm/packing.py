@@ -26,6 +26,31 @@ from ledgerline.llm.storage import materialize, numbered
 REMEMBERED = 1_000_000
 
 
+class CodedWords(dict):
+    """Token ids of blank-separated chunks as bytes; a chunk is tokenized when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        word = chunk.rstrip(".,")
+        if not (word.isascii() and word.isalpha()):
+            coded = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        elif word != chunk:  # letters are one unit to these tokenizers, and the marks after them another
+            coded = self[word] + self._unit(chunk[len(word):])
+        else:
+            coded = self._unit(word)
+        self[chunk] = coded
+        return coded
+
+    def _unit(self, unit: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize(self.tokenizer.normalizer.normalize_str(unit))
+        return array("I", [t.id for t in tokens]).tobytes()
+
+
 class WordEncoder:
     """Token ids of texts as little-endian unsigned 32-bit integers, one closing id after each.
 
@@ -35,37 +60,10 @@ class WordEncoder:
 
     def __init__(self, path: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.end, self.known = np.uint32(end_id).tobytes(), {}
-
-    def _learn(self, chunks: list[str]) -> None:
-        if len(self.known) + len(chunks) > REMEMBERED:
-            self.known.clear()
-        others = []
-        for chunk in chunks:
-            word = chunk.rstrip(".,")
-            if word.isascii() and word.isalpha():
-                # Letters are one unit to these tokenizers, and the marks after them another.
-                self.known[chunk] = b"".join(self._unit(u) for u in (word, chunk[len(word):]) if u)
-            else:
-                others.append(chunk)
-        for chunk, coded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[chunk] = np.array(coded.ids, "<u4").tobytes()
-
-    def _unit(self, unit: str) -> bytes:
-        if unit not in self.known:
-            tokens = self.tokenizer.model.tokenize(self.tokenizer.normalizer.normalize_str(unit))
-            self.known[unit] = array("I", [t.id for t in tokens]).tobytes()
-        return self.known[unit]
+        self.end, self.known = np.uint32(end_id).tobytes(), CodedWords(Tokenizer.from_file(path))
 
     def encode(self, text: str) -> bytes:
-        chunks = text.replace("\n", " ").split(" ")
-        new = [c for c in dict.fromkeys(chunks) if c not in self.known]
-        if new:
-            self._learn(new)
-            if len(self.known) == len(new) and len(new) < len(set(chunks)):  # forgotten meanwhile
-                self._learn(list(set(chunks)))
-        return b"".join(map(self.known.__getitem__, chunks)) + self.end
+        return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" "))) + self.end
 
 
 ENCODERS: dict[tuple[str, int], WordEncoder] = {}
