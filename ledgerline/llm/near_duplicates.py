@@ -5,6 +5,10 @@ so that every labelled run is unique. A sketch has several samples: the few runs
 first in a random order, put back in text order. Texts with a small edit distance agree in
 many samples, while the same words in another order do not. Documents that agree in a
 sample are candidates; an alignment of their runs decides.
+
+Most copies are found by comparing them with one leader for each sample. What that leaves
+apart is looked up by rare runs: texts that are similar enough have one of their rarest runs
+in common, so no similar pair among the candidates is missed.
 """
 
 from __future__ import annotations
@@ -35,6 +39,9 @@ PLACES = np.random.default_rng(13).integers(1, 2**63, RUN, dtype="uint64") | np.
 #: take up to four times these bytes. Common runs are counted so many at a time.
 GROUP_TEXTS, GROUP_BYTES, COUNTED_RUNS = 256, 8 << 20, 1 << 14
 
+#: Bounds on numbers of runs give way by this much, so that rounding excludes no pair.
+ROUNDING = 1e-6
+
 
 def labelled_runs(words: np.ndarray) -> np.ndarray:
     """Hashes of a text's runs in order, each with its number among equal ones; all distinct."""
@@ -103,6 +110,10 @@ def runs_of(texts: pa.Array) -> pa.Array:
     return pa.array((labelled_runs(w).tobytes() for part in hashed_words(texts) for w in part.each()), pa.binary())
 
 
+def listed(runs: pa.Array) -> pa.Array:
+    return pa.array((np.frombuffer(x.as_buffer(), "int64") for x in runs), pa.list_(pa.int64()))
+
+
 def similarities_of(a: pa.Array, b: pa.Array) -> pa.Array:
     load = lambda x: np.frombuffer(x.as_buffer(), "uint64")
     return pa.array((similarity(load(x), load(y)) for x, y in zip(a, b)), pa.float64())
@@ -156,11 +167,12 @@ def links_between(sketches: DataFrame, runs: DataFrame) -> DataFrame:
 
     Texts that agree in a sample share a bucket. Each bucket has a leader, the member that
     meets most others in all of its buckets, and the other members are compared with it.
-    Those that are similar are done with this bucket, so one of near copies takes as many
+    Those that are similar are connected, so a bucket of near copies takes as many
     comparisons as it has members. If the rest is small, one task compares its members with
     each other. A large rest is split: members that agree in one more sample share a smaller
     bucket with a leader of its own, and so on, until none is left or the samples are used
-    up. Similar texts agree in a third of their samples or more and stay together.
+    up. Similar texts agree in a third of their samples or more and stay together. Last, texts
+    still apart are compared if their rarest runs allow it, also with those similar to a leader.
     """
     spread = sketches.select("node", "bytes", F.posexplode("samples").alias("last", "sample"))
     buckets, links = spread.select("node", "bytes", "last", F.xxhash64("last", "sample").alias("bucket")), []
@@ -188,7 +200,52 @@ def links_between(sketches: DataFrame, runs: DataFrame) -> DataFrame:
         buckets = (rest.join(large, "bucket").select("bucket", "last", "node")
                    .join(spread.select("node", "bytes", F.col("last").alias("next"), "sample"), "node").where("next > last")
                    .select("node", "bytes", F.col("next").alias("last"), F.xxhash64("bucket", "next", "sample").alias("bucket")))
-    return reduce(DataFrame.unionByName, links)
+    found = reduce(DataFrame.unionByName, links)
+    return found.unionByName(links_across(found, runs))
+
+
+def rarest_runs(runs: DataFrame) -> DataFrame:
+    """Rows (node, size, run, at): the runs that a text must share one of with any similar text.
+
+    A text's runs are put in order, those held by the fewest texts first; ``at`` is a run's
+    place there and ``size`` the number of runs. Two texts that first agree at some place have
+    nothing in common before it, so beyond a share of ``1 - SIMILARITY`` it is too late.
+    Runs that no other text has take places but are left out.
+    """
+    each = runs.select("node", F.explode(F.arrow_udf(listed, "array<bigint>")("runs")).alias("run"))
+    held = each.groupBy("run").agg(F.count("*").alias("held")).where("held > 1")
+    shared = each.join(held, "run").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("held", "run"))).alias("shared"))
+    sizes = runs.select("node", (F.octet_length("runs") / 8).cast("int").alias("size"))
+    own = F.col("size") - F.size("shared")
+    reach = F.floor(F.col("size") * (1 - SIMILARITY) + ROUNDING).cast("int") + 1
+    return (shared.join(sizes, "node").where(own < reach)
+            .select("node", "size", own.alias("own"), F.posexplode(F.slice("shared", 1, reach - own)).alias("at", "held"))
+            .select("node", "size", "held.run", (F.col("own") + F.col("at")).alias("at")))
+
+
+def links_across(links: DataFrame, runs: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar texts which ``links`` leave in different parts.
+
+    One link connects two parts, so their most promising pair is compared first, and the
+    others only if that fails.
+    """
+    rare = rarest_runs(runs).join(connected_components(links), "node", "left").withColumn("part", F.coalesce("component", "node"))
+    rare = materialize(rare.drop("component"), "near-rare")
+    apart = rare.groupBy("run").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
+    rare = rare.join(apart.select("run"), "run")
+    a, b = (rare.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "at", "part")]) for side in "ab")
+    reachable = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
+    least = (F.col("size_a") + F.col("size_b")) * (SIMILARITY / (1 + SIMILARITY)) - ROUNDING
+    pairs = materialize(a.join(b, "run").where((F.col("part_a") < F.col("part_b")) & (reachable >= least))
+                        .groupBy("part_a", "part_b", F.col("node_a").alias("leader"), F.col("node_b").alias("node"))
+                        .agg(F.count("*").alias("common")), "near-apart")
+    best = pairs.groupBy("part_a", "part_b").agg(F.max_by(F.struct("leader", "node"), F.struct("common", "leader", "node")).alias("best"))
+    first = materialize(_verified(best.select("best.*"), runs), "near-first")
+    joined = pairs.join(first.where(F.col("similarity") >= SIMILARITY), ["leader", "node"]).select("part_a", "part_b")
+    others = (pairs.join(joined, ["part_a", "part_b"], "left_anti").join(first, ["leader", "node"], "left_anti")
+              .select("leader", "node"))
+    found = first.unionByName(materialize(_verified(others, runs), "near-others"))
+    return found.where(F.col("similarity") >= SIMILARITY).select(F.col("leader").alias("a"), F.col("node").alias("b"))
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -89,6 +89,28 @@ def test_rest_of_a_bucket_is_compared_in_tasks_or_split(spark, monkeypatch, most
     assert {r.doc_id: r.class_id for r in got} == {i: i // 2 * 2 for i in range(24)}
 
 
+def linked_parts(spark, texts, samples):
+    """Groups of texts (arrays of word numbers) that the links of near copies connect."""
+    sketches = spark.createDataFrame([(i, 8 * len(t), s) for i, (t, s) in enumerate(zip(texts, samples))],
+                                     "node long, bytes int, samples array<long>")
+    runs = spark.createDataFrame([(i, bytearray(near_duplicates.labelled_runs(t).tobytes())) for i, t in enumerate(texts)],
+                                 "node long, runs binary")
+    part = list(range(len(texts)))
+    for a, b in near_duplicates.links_between(sketches, runs).collect():
+        part = [part[a] if p == part[b] else p for p in part]
+    return [part.index(p) for p in part]
+
+
+def test_copy_of_a_copy_is_linked_beside_a_leader(spark):
+    leader = np.arange(1, 301, dtype="uint64")
+    texts = [leader] + [np.concatenate([leader, [1000 + i]]).astype("uint64") for i in range(20)]
+    for cut in (30, 60):  # the second is similar to the first, not to the leader
+        texts.append(np.concatenate([leader[cut:], np.arange(2000, 2000 + cut)]).astype("uint64"))
+    runs = [near_duplicates.labelled_runs(t) for t in texts]
+    assert near_duplicates.similarity(runs[0], runs[-1]) < 0.8 <= near_duplicates.similarity(runs[-2], runs[-1])
+    assert set(linked_parts(spark, texts, [[1]] * len(texts))) == {0}
+
+
 def test_leaks_are_found_word_by_word(spark, docs):
     item, short = words(120, 5)[40:55], "Short, text!"
     items = spark.createDataFrame([(1, " ".join(item)), (2, short), (3, None), (4, " ".join(words(30, 99)))],
