@@ -14,7 +14,6 @@ in common, so no similar pair among the candidates is missed.
 from __future__ import annotations
 
 from bisect import bisect_left
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -169,39 +168,27 @@ def links_between(sketches: DataFrame, runs: DataFrame) -> DataFrame:
     meets most others in all of its buckets, and the other members are compared with it.
     Those that are similar are connected, so a bucket of near copies takes as many
     comparisons as it has members. If the rest is small, one task compares its members with
-    each other. A large rest is split: members that agree in one more sample share a smaller
-    bucket with a leader of its own, and so on, until none is left or the samples are used
-    up. Similar texts agree in a third of their samples or more and stay together. Last, texts
-    still apart are compared if their rarest runs allow it, also with those similar to a leader.
+    each other. Last, all texts still apart are compared if their rarest runs allow it: those
+    of large rests, and those of any rest with the texts similar to a leader.
     """
-    spread = sketches.select("node", "bytes", F.posexplode("samples").alias("last", "sample"))
-    buckets, links = spread.select("node", "bytes", "last", F.xxhash64("last", "sample").alias("bucket")), []
-    for _ in range(SAMPLES):
-        sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        members = materialize(buckets.join(sizes, "bucket"), "near-members")
-        central = members.groupBy("node").agg(F.sum("size").alias("meets"))
-        leaders = (members.join(central, "node").groupBy("bucket")
-                   .agg(F.max_by("node", F.struct("meets", -F.col("node"))).alias("leader")))
-        led = materialize(members.join(leaders, "bucket").where("node <> leader")
-                          .select("bucket", "last", "node", "bytes", "leader"), "near-led")
-        found = materialize(_verified(led.select("leader", "node").distinct(), runs), "near-pairs")
-        similar = found.where(F.col("similarity") >= SIMILARITY).select("leader", "node")
-        links.append(similar.toDF("a", "b"))
-
-        rest = materialize(led.join(similar, ["leader", "node"], "left_anti").drop("leader"), "near-rest")
-        left = materialize(rest.groupBy("bucket").agg(
-            F.count("*").alias("size"), F.sum("bytes").alias("bytes"),
-            F.bit_xor(F.xxhash64("node")).alias("members")).where("size > 1"), "near-left")
-        small = (F.col("size") <= GROUP_TEXTS) & (F.col("bytes") <= GROUP_BYTES)
-        links.append(materialize(_linked_in_tasks(rest, left.where(small), runs), "near-linked"))
-        large = left.where(~small).select("bucket")
-        if large.isEmpty():
-            break
-        buckets = (rest.join(large, "bucket").select("bucket", "last", "node")
-                   .join(spread.select("node", "bytes", F.col("last").alias("next"), "sample"), "node").where("next > last")
-                   .select("node", "bytes", F.col("next").alias("last"), F.xxhash64("bucket", "next", "sample").alias("bucket")))
-    found = reduce(DataFrame.unionByName, links)
-    return found.unionByName(links_across(found, runs))
+    spread = sketches.select("node", "bytes", F.posexplode("samples").alias("at", "sample"))
+    buckets = spread.select("node", "bytes", F.xxhash64("at", "sample").alias("bucket"))
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialize(buckets.join(sizes, "bucket"), "near-members")
+    central = members.groupBy("node").agg(F.sum("size").alias("meets"))
+    leaders = (members.join(central, "node").groupBy("bucket")
+               .agg(F.max_by("node", F.struct("meets", -F.col("node"))).alias("leader")))
+    led = materialize(members.join(leaders, "bucket").where("node <> leader")
+                      .select("bucket", "node", "bytes", "leader"), "near-led")
+    found = materialize(_verified(led.select("leader", "node").distinct(), runs), "near-pairs")
+    similar = found.where(F.col("similarity") >= SIMILARITY).select("leader", "node")
+
+    rest = materialize(led.join(similar, ["leader", "node"], "left_anti").drop("leader"), "near-rest")
+    small = rest.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("node")).alias("members")).where(
+        (F.col("size") > 1) & (F.col("size") <= GROUP_TEXTS) & (F.col("bytes") <= GROUP_BYTES))
+    links = similar.toDF("a", "b").unionByName(materialize(_linked_in_tasks(rest, small, runs), "near-linked"))
+    return links.unionByName(links_across(links, runs))
 
 
 def rarest_runs(runs: DataFrame) -> DataFrame:

@@ -111,6 +111,16 @@ def test_copy_of_a_copy_is_linked_beside_a_leader(spark):
     assert set(linked_parts(spark, texts, [[1]] * len(texts))) == {0}
 
 
+def test_large_rest_is_linked_by_a_single_common_sample(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_TEXTS", 2)
+    texts = []
+    for i in range(6):  # a common passage, then words of its own; each text has a near copy
+        text = np.concatenate([np.arange(1, 151), np.arange(1000 * (i + 1), 1000 * (i + 1) + 100)]).astype("uint64")
+        texts += [text, text[:-3]]
+    samples = [[1, *(100 * i + k for k in range(1, 20))] for i in range(len(texts))]
+    assert linked_parts(spark, texts, samples) == [i // 2 * 2 for i in range(len(texts))]
+
+
 def test_leaks_are_found_word_by_word(spark, docs):
     item, short = words(120, 5)[40:55], "Short, text!"
     items = spark.createDataFrame([(1, " ".join(item)), (2, short), (3, None), (4, " ".join(words(30, 99)))],
