@@ -16,33 +16,43 @@ from pyspark.sql import functions as F
 from ledgerline.llm.quality_rules import BLANK_RUN, BLANKS
 from ledgerline.llm.storage import let, materialize
 
-#: Leading tokens that a template fixes, tokens a line needs to be judged at all, tokens it
+#: Leading tokens that a template fixes, tokens a line needs to have variable fields, tokens it
 #: needs to have a variable stretch, and the number of stretches.
 DEPTH, LEAST_TOKENS, LEAST_VARIABLE, STRETCHES = 2, 4, 12, 4
+#: Lines of fewer characters are often equal by chance and need to be in so many documents.
+SHORT, SHORT_DOCUMENTS = 12, 3
 #: A token with a digit; possessive, so that long tokens take linear time.
-VARIABLE_TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
+VARIABLE_TOKEN, FIELD = r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>"
 
 
 def template_keys(line: Column) -> Column:
-    """Hashes of the leaf groups that a line belongs to; none for lines of few tokens."""
-    masked = F.btrim(F.regexp_replace(line, VARIABLE_TOKEN, "<*>"), F.lit(BLANKS))
+    """Hashes of the leaf groups that a line belongs to; none for blank lines.
+
+    Lines of few tokens are known by their exact text.
+    """
+    plain = F.btrim(line, F.lit(BLANKS))
+    exact = F.xxhash64(plain)
 
     def keys(tokens: Column) -> Column:
         n = F.size(tokens)
         edge = lambda i: (F.lit(DEPTH) + F.floor((n - DEPTH) * i / STRETCHES)).cast("int")
-        general = [F.xxhash64(n, F.lit(i), F.slice(tokens, 1, edge(i)), F.slice(tokens, edge(i + 1) + 1, n))
-                   for i in range(STRETCHES)]
-        return (F.when(n >= LEAST_VARIABLE, F.array(*general))
+
+        def general(i: int) -> Column:
+            return F.xxhash64(n, F.lit(i), F.slice(tokens, 1, edge(i)), F.slice(tokens, edge(i + 1) + 1, n))
+
+        return (F.when(n >= LEAST_VARIABLE, F.array(*[general(i) for i in range(STRETCHES)]))
                 .when(n >= LEAST_TOKENS, F.array(F.xxhash64(n, F.lit(-1), tokens)))
+                .when(plain != "", F.array(exact))
                 .otherwise(F.array().cast("array<bigint>")))
 
-    return let(F.split(masked, BLANK_RUN), keys)
+    return let(F.split(F.regexp_replace(plain, VARIABLE_TOKEN, FIELD), BLANK_RUN), keys)
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove lines whose template an earlier document (by ``key``) has already.
 
     The first document with a template keeps its lines, so nothing is lost altogether.
+    Very short lines go only if several documents share them.
     Adds ``n_lines`` and ``dropped_lines`` (positions from 0 in the given text); columns
     with these names are replaced. Every row stays; a text may become empty. Null texts
     stay null. Rows with a null key keep all lines and do not count for others; rows
@@ -50,11 +60,16 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     """
     lines = (docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())
              .select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-             .select("doc", "at", template_keys(F.col("line")).alias("keys")))
+             .select("doc", "at", (F.length(F.btrim("line", F.lit(BLANKS))) < SHORT).alias("short"),
+                     template_keys(F.col("line")).alias("keys")))
     # Lines without keys go when the keys are exploded; a filter here would compute all keys twice.
-    lines = materialize(lines, "line-templates").select("doc", "at", F.explode("keys").alias("template"))
-    recurring = (lines.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    lines = materialize(lines, "line-templates").select("doc", "at", "short", F.explode("keys").alias("template"))
+    recurring = (lines.where("NOT short").groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
                  .where("first < last").select("template", "first"))
+    common = (lines.where("short").select("template", "doc").distinct().groupBy("template")
+              .agg(F.min("doc").alias("first"), F.count("*").alias("documents"))
+              .where(F.col("documents") >= SHORT_DOCUMENTS).select("template", "first"))
+    recurring = recurring.unionByName(common)
     dropped = (lines.join(recurring, "template").where("doc > first")
                .groupBy(F.col("doc").alias(key)).agg(F.sort_array(F.collect_set("at")).alias("dropped_lines")))
     docs = docs.drop("n_lines", "dropped_lines")

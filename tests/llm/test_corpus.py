@@ -158,6 +158,17 @@ def test_recurring_templates_stay_in_the_first_document(spark):
     assert got == {**dict(rows), 2: "start"}
 
 
+def texts_without_recurring_lines(spark, texts):
+    rows = drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [r.text for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_lines_of_few_tokens_recur_by_their_text(spark):
+    chinese = "本网站的所有内容均受版权保护未经许可不得转载"
+    texts = [f"All rights reserved.\n{chinese}\nLes.\n\nown {i}" for i in range(3)]
+    assert texts_without_recurring_lines(spark, texts) == [texts[0], "\nown 1", "\nown 2"]
+
+
 def test_personal_data_spans():
     # Addresses and numbers are made up for the test.
     text = "mail a.b@c.example.org@x or +420 601 234 567, 10.0.0.1 999.1.1.1 4111 1111 1111 1111"
