@@ -28,20 +28,24 @@ VARIABLE_TOKEN, FIELD = r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>"
 def template_keys(line: Column) -> Column:
     """Hashes of the leaf groups that a line belongs to; none for blank lines.
 
-    Lines of few tokens are known by their exact text.
+    A template needs fixed tokens for half of its length. Lines with fewer, such as rows of
+    numbers, and lines of few tokens are known by their exact text.
     """
     plain = F.btrim(line, F.lit(BLANKS))
     exact = F.xxhash64(plain)
 
     def keys(tokens: Column) -> Column:
         n = F.size(tokens)
+        fixed = lambda part: F.size(F.array_remove(part, FIELD))
         edge = lambda i: (F.lit(DEPTH) + F.floor((n - DEPTH) * i / STRETCHES)).cast("int")
 
         def general(i: int) -> Column:
-            return F.xxhash64(n, F.lit(i), F.slice(tokens, 1, edge(i)), F.slice(tokens, edge(i + 1) + 1, n))
+            before, after = F.slice(tokens, 1, edge(i)), F.slice(tokens, edge(i + 1) + 1, n)
+            enough = ~F.array_contains(tokens, FIELD) | (2 * (fixed(before) + fixed(after)) >= n)
+            return F.when(enough, F.xxhash64(n, F.lit(i), before, after)).otherwise(exact)
 
         return (F.when(n >= LEAST_VARIABLE, F.array(*[general(i) for i in range(STRETCHES)]))
-                .when(n >= LEAST_TOKENS, F.array(F.xxhash64(n, F.lit(-1), tokens)))
+                .when((n >= LEAST_TOKENS) & (2 * fixed(tokens) >= n), F.array(F.xxhash64(n, F.lit(-1), tokens)))
                 .when(plain != "", F.array(exact))
                 .otherwise(F.array().cast("array<bigint>")))
 

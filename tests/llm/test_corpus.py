@@ -169,6 +169,12 @@ def test_lines_of_few_tokens_recur_by_their_text(spark):
     assert texts_without_recurring_lines(spark, texts) == [texts[0], "\nown 1", "\nown 2"]
 
 
+def test_rows_of_different_numbers_stay(spark):
+    long = " ".join(str(i) for i in range(20))
+    texts = [f"12 14 15 16 17\n{long}", f"22 24 25 26 27\n{long} 7\n1{long}", f"12 14 15 16 17\nPage 3 of 10\n{long}", "Page 4 of 10"]
+    assert texts_without_recurring_lines(spark, texts) == [*texts[:2], "Page 3 of 10", ""]
+
+
 def test_personal_data_spans():
     # Addresses and numbers are made up for the test.
     text = "mail a.b@c.example.org@x or +420 601 234 567, 10.0.0.1 999.1.1.1 4111 1111 1111 1111"
