@@ -2,10 +2,13 @@
 
 Lines are parsed into a template tree of fixed depth: first by their number of tokens,
 then by their leading tokens, where tokens with digits count as variable. Below that, a
-leaf groups lines that agree in all but one stretch, a quarter of the remaining tokens at
-most; that stretch is the template's variable field. So "Posted by Ann Lee on 3 May in
-News" and "Posted by Bob Ray on 9 June in News" share a template. Each line belongs to
-one leaf group for every quarter, which finds its partners without comparing pairs.
+leaf learns from all of its lines which tokens are usual at each place; the others are the
+template's variable fields. So "Posted by Ann Lee on 3 May in News" and "Posted by Bob Ray
+on 9 June in News" share a template.
+
+Where a leaf holds many different lines, few tokens are usual. So long lines also share a
+template if they agree in all but one stretch, a quarter of the remaining tokens at most.
+Each belongs to one group for every quarter, which finds its partners without comparing pairs.
 """
 
 from __future__ import annotations
@@ -21,12 +24,17 @@ from ledgerline.llm.storage import let, materialize
 DEPTH, LEAST_TOKENS, LEAST_VARIABLE, STRETCHES = 2, 4, 12, 4
 #: Lines of fewer characters are often equal by chance and need to be in so many documents.
 SHORT, SHORT_DOCUMENTS = 12, 3
+#: Shares of a leaf's lines from which on a token is usual at its place, each giving a template
+#: of its own: names that recur are fields too. Usual tokens that a learned template needs.
+USUAL, LEAST_USUAL = (0.1, 0.3, 0.6, 1.0), 5
 #: A token with a digit; possessive, so that long tokens take linear time.
 VARIABLE_TOKEN, FIELD = r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>"
 
 
-def template_keys(line: Column) -> Column:
-    """Hashes of the leaf groups that a line belongs to; none for blank lines.
+def parsed(line: Column) -> Column:
+    """A line's ``keys``, and its ``masked`` text if a template can be learned for it.
+
+    Keys are hashes of the groups that the line belongs to; blank lines have none.
 
     A template needs fixed tokens for half of its length. Lines with fewer, such as rows of
     numbers, and lines of few tokens are known by their exact text.
@@ -49,7 +57,32 @@ def template_keys(line: Column) -> Column:
                 .when(plain != "", F.array(exact))
                 .otherwise(F.array().cast("array<bigint>")))
 
-    return let(F.split(F.regexp_replace(plain, VARIABLE_TOKEN, FIELD), BLANK_RUN), keys)
+    def both(masked: Column) -> Column:
+        return let(F.split(masked, BLANK_RUN), lambda tokens: F.struct(
+            keys(tokens).alias("keys"), F.when(F.size(tokens) > LEAST_USUAL, masked).alias("masked"),
+            F.when(F.size(tokens) > LEAST_USUAL, F.xxhash64(F.size(tokens), F.slice(tokens, 1, DEPTH))).alias("leaf")))
+
+    return let(F.regexp_replace(plain, VARIABLE_TOKEN, FIELD), both)
+
+
+def learned_templates(lines: DataFrame) -> DataFrame:
+    """Rows (doc, at, template) for lines (doc, at, leaf, masked) with enough usual tokens."""
+    leaves = (lines.where("leaf IS NOT NULL").groupBy("leaf")
+              .agg(F.count("*").alias("lines"), F.min("doc").alias("first"), F.max("doc").alias("last"))
+              .where("first < last").select("leaf", "lines"))
+    tokens = (lines.join(leaves, "leaf").select("doc", "at", "leaf", "lines", F.split("masked", BLANK_RUN).alias("tokens"))
+              .select("doc", "at", "leaf", "lines", F.size("tokens").alias("length"), F.posexplode("tokens").alias("place", "token"))
+              .where(F.col("token") != FIELD)
+              .select("doc", "at", "leaf", "lines", "length", F.xxhash64("place", "token").alias("token")))
+    tokens = materialize(tokens, "line-tokens")
+    held = tokens.groupBy("leaf", "token").agg(F.count("*").alias("held")).where("held > 1")
+    usual = [F.col("held") >= share * F.col("lines") for share in USUAL]
+    found = tokens.join(held, ["leaf", "token"]).groupBy("doc", "at", "leaf", "length").agg(
+        *[F.count_if(u).alias(f"n{i}") for i, u in enumerate(usual)],
+        *[F.bit_xor(F.when(u, F.col("token"))).alias(f"tokens{i}") for i, u in enumerate(usual)])
+    templates = [F.when((F.col(f"n{i}") >= LEAST_USUAL) & (2 * F.col(f"n{i}") > F.col("length")),
+                        F.xxhash64("leaf", f"tokens{i}")) for i in range(len(USUAL))]
+    return found.select("doc", "at", F.explode(F.array_compact(F.array(*templates))).alias("template"))
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -65,9 +98,12 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     lines = (docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())
              .select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
              .select("doc", "at", (F.length(F.btrim("line", F.lit(BLANKS))) < SHORT).alias("short"),
-                     template_keys(F.col("line")).alias("keys")))
+                     parsed(F.col("line")).alias("line")))
     # Lines without keys go when the keys are exploded; a filter here would compute all keys twice.
-    lines = materialize(lines, "line-templates").select("doc", "at", "short", F.explode("keys").alias("template"))
+    lines = materialize(lines, "line-templates").select("doc", "at", "short", "line.*")
+    learned = materialize(learned_templates(lines), "line-learned")
+    lines = (lines.select("doc", "at", "short", F.explode("keys").alias("template"))
+             .unionByName(learned.withColumn("short", F.lit(False))))
     recurring = (lines.where("NOT short").groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
                  .where("first < last").select("template", "first"))
     common = (lines.where("short").select("template", "doc").distinct().groupBy("template")

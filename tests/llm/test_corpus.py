@@ -169,6 +169,13 @@ def test_lines_of_few_tokens_recur_by_their_text(spark):
     assert texts_without_recurring_lines(spark, texts) == [texts[0], "\nown 1", "\nown 2"]
 
 
+def test_fields_are_learned_from_all_lines(spark):
+    posts = ["Posted by Ann Lee on 3 May in News", "Posted by Bob Ray on 9 June in News", "Posted by Ann Ray on 4 June in News"]
+    assert texts_without_recurring_lines(spark, posts[:2]) == [posts[0], ""]
+    others = ["Posted by people who never saw the whole film", "Posted by"]
+    assert texts_without_recurring_lines(spark, posts + others) == [posts[0], "", "", *others]
+
+
 def test_rows_of_different_numbers_stay(spark):
     long = " ".join(str(i) for i in range(20))
     texts = [f"12 14 15 16 17\n{long}", f"22 24 25 26 27\n{long} 7\n1{long}", f"12 14 15 16 17\nPage 3 of 10\n{long}", "Page 4 of 10"]
