@@ -1,8 +1,8 @@
 """Balanced label propagation: put linked documents into one shard, with equal counts.
 
 Documents of one group (here: with equal texts) are linked. Each starts in a shard drawn
-from a hash. In every round a group votes: the shard with most of its members that still
-has room is where the others move, as far as the shard's quota allows. Documents without
+from a hash. In every round a group votes: the others move to a shard that holds many of its
+members, into free places or in exchange for members of other groups. Documents without
 links fill what is left, so that shard sizes differ by one document at most.
 
 Members of a group in the same shard are alike, so the rounds work on counts by group and
@@ -11,12 +11,14 @@ shard, not on documents. A group larger than a shard fills several one after the
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import NUMBERING_PARTS, materialize, numbered, part_offsets
 
-MOST_ROUNDS = 12
+#: Rounds without a possible move after which none is expected.
+IDLE_ROUNDS = 4
 
 
 def _room(spark, quotas: list[int], cells: DataFrame) -> tuple[DataFrame, list[int]]:
@@ -26,34 +28,81 @@ def _room(spark, quotas: list[int], cells: DataFrame) -> tuple[DataFrame, list[i
     return spark.createDataFrame(list(enumerate(free)), "shard int, free long"), free
 
 
-def propagate(cells: DataFrame, quotas: list[int], rounds: int = MOST_ROUNDS) -> DataFrame:
-    """Move group members towards the shard that holds most of their group.
+def exchanges(asked: np.ndarray, free: list[int]) -> np.ndarray:
+    """How many of the moves ``asked`` for, from shard (row) to shard (column), can be made.
 
-    ``cells`` has the members ``n`` of each group (``link``) in each ``shard``. Only moves
-    to a shard with free places are made, in an order drawn from a hash; the last one that
-    fits partly is made partly. Ends when no move is possible, or after ``rounds``.
+    Moves in a ring leave all counts as they are; the shortest ring is a swap of two shards.
+    Other moves take free places, and leave one behind for the next.
     """
-    spark = cells.sparkSession
-    for _ in range(rounds):
-        room, free = _room(spark, quotas, cells)
-        weight = F.struct("n", F.xxhash64("link", "shard"))
-        votes = (cells.join(F.broadcast(room.where("free > 0")), "shard")  # one row for each shard
-                 .groupBy("link").agg(F.max_by("shard", weight).alias("target"), F.max(weight).alias("best")))
-        asking = cells.join(votes, "link").where((F.col("shard") != F.col("target")) & (weight < F.col("best")))
+    left, made, free = asked.copy(), np.zeros_like(asked), list(free)
+    for start in range(len(left)):
+        path = [start]
+        while path:
+            ahead = np.flatnonzero(left[path[-1]])
+            back = [t for t in ahead if t in path]
+            if back:
+                ring = path[path.index(back[0]):]
+                steps = ring, [*ring[1:], ring[0]]
+                n = left[steps].min()
+                left[steps] -= n
+                made[steps] += n
+                path = path[:path.index(back[0]) + 1]
+            elif len(ahead):
+                path.append(ahead[0])
+            else:
+                left[:, path.pop()] = 0  # no ring leads through here
+    left, moved = asked - made, True
+    while moved:
+        moved = False
+        for s, t in np.argwhere(left):
+            n = min(left[s, t], free[t])
+            if n > 0:
+                left[s, t] -= n
+                made[s, t] += n
+                free[s], free[t], moved = free[s] + n, free[t] - n, True
+    return made
+
+
+def propagate(cells: DataFrame, quotas: list[int]) -> DataFrame:
+    """Bring group members together until no exchange between shards does so any more.
+
+    ``cells`` has the members ``n`` of each group (``link``) in each ``shard``. In each round
+    a group names one shard, and its members in shards with fewer of them ask to move there.
+    Ties go to shards with free places and are else broken anew each time, so that groups left
+    over find others to change places with. Every move lowers the number of separated pairs, so the rounds come to an end.
+    """
+    spark, turn, idle = cells.sparkSession, 0, 0
+    while idle < IDLE_ROUNDS:
+        _, free = _room(spark, quotas, cells)
+        room = F.get(F.array(*[F.lit(n).cast("long") for n in free]), F.col("shard"))
+        weight = F.struct("n", F.signum(room).alias("room"), F.xxhash64("link", "shard", F.lit(turn)).alias("tie"), "shard")
+        # Every other round names shards with free places only, as the first choice may have nothing to give.
+        votes = cells.where(room > 0 if turn % 2 else F.lit(True)).groupBy("link").agg(F.max(weight).alias("best"))
+        asking = (cells.join(votes, "link").where(weight < F.col("best"))
+                  .select("link", "shard", "n", F.col("best.shard").alias("target"),
+                          F.pmod(F.xxhash64("link"), F.lit(NUMBERING_PARTS)).cast("int").alias("_part")))
+        asking = materialize(asking, "shard-asking")
+        asked = np.zeros((len(quotas), len(quotas)), "int64")
+        for row in asking.groupBy("shard", "target").agg(F.sum("n").alias("n")).collect():
+            asked[row.shard, row.target] = row.n
+        if not asked.any() and turn % 2 == 0:
+            break  # all groups are together
+        made = exchanges(asked, free)
+        turn, idle = turn + 1, 0 if made.any() else idle + 1
+        if not made.any():
+            continue
+        granted = spark.createDataFrame([(int(s), int(t), int(made[s, t])) for s, t in np.argwhere(made)],
+                                        "shard int, target int, granted long")
         # Places are given out by parts of the asking groups first, then within each part.
-        asking = asking.withColumn("_part", F.pmod(F.xxhash64("link"), F.lit(NUMBERING_PARTS)).cast("int"))
-        earlier = Window.partitionBy("target").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-        before = (asking.groupBy("target", "_part").agg(F.sum("n").alias("n"))
-                  .select("target", "_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
-        within = Window.partitionBy("target", "_part").orderBy("link", "shard").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy("shard", "target").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        before = (asking.groupBy("shard", "target", "_part").agg(F.sum("n").alias("n"))
+                  .select("shard", "target", "_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+        within = Window.partitionBy("shard", "target", "_part").orderBy("link").rowsBetween(Window.unboundedPreceding, -1)
         moves = (asking.withColumn("ahead", F.coalesce(F.sum("n").over(within), F.lit(0)))
-                 .join(before, ["target", "_part"])
-                 .join(F.broadcast(room.select(F.col("shard").alias("target"), "free")), "target")
-                 .withColumn("moved", F.least("n", F.col("free") - F.col("before") - F.col("ahead")))
+                 .join(before, ["shard", "target", "_part"]).join(F.broadcast(granted), ["shard", "target"])
+                 .withColumn("moved", F.least("n", F.col("granted") - F.col("before") - F.col("ahead")))
                  .where("moved > 0").select("link", "shard", "target", "moved"))
         moves = materialize(moves, "shard-moves")
-        if moves.isEmpty():
-            break
         changes = (cells.select("link", "shard", "n")
                    .unionByName(moves.select("link", "shard", (-F.col("moved")).alias("n")))
                    .unionByName(moves.select("link", F.col("target").alias("shard"), F.col("moved").alias("n"))))

@@ -150,6 +150,15 @@ def test_shards_are_even_and_keep_groups(spark):
     assert len(groups["hot"]) <= 3
 
 
+def test_full_shards_exchange_members(spark):
+    rows = [(i, f"pair {i // 2}") for i in range(800)]  # no document without a partner, so no free places
+    shards = {}
+    for r in assign_shards(spark.createDataFrame(rows, "id long, link string"), 4, "link", ["id"]).collect():
+        shards.setdefault(r.link, []).append(r.shard)
+    assert Counter(s for pair in shards.values() for s in pair) == {s: 200 for s in range(4)}
+    assert sum(a != b for a, b in shards.values()) <= 4
+
+
 def test_recurring_templates_stay_in_the_first_document(spark):
     line = "Posted by {} in the news section of our site with many more words to read here"
     rows = [(1, line.format("Ann Lee") + "\nown line of the first text"), (2, "start\n" + line.format("Bob Ray")),
