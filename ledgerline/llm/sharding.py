@@ -69,7 +69,8 @@ def propagate(cells: DataFrame, quotas: list[int]) -> DataFrame:
     ``cells`` has the members ``n`` of each group (``link``) in each ``shard``. In each round
     a group names one shard, and its members in shards with fewer of them ask to move there.
     Ties go to shards with free places and are else broken anew each time, so that groups left
-    over find others to change places with. Every move lowers the number of separated pairs, so the rounds come to an end.
+    over find others to change places with. Every move lowers the number of separated pairs,
+    so the rounds come to an end.
     """
     spark, turn, idle = cells.sparkSession, 0, 0
     while idle < IDLE_ROUNDS:
