@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm import decontamination, near_duplicates, packing
 from ledgerline.llm.language_model import score_texts
@@ -249,3 +250,21 @@ def test_language_model_uses_context(spark):
     got = score_texts(table, ~table.held).collect()
     assert sum(r.score for r in got if r.held) > sum(r.base_score for r in got if r.held)
     assert [r.n_tokens for r in got if r.doc_id == 1500] == [1]
+
+
+def test_each_context_has_weights_of_its_own(spark):
+    draw = random.Random(6)  # 6,000 words, each always before the same other word
+    pairs = [f"k{i}q {'one' if draw.random() < 0.5 else 'two'}" for i in range(6000)]
+    rows = [(i, " ".join(draw.choices(pairs, k=300))) for i in range(600)]
+    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 1).collect()
+    held = [r for r in got if r.doc_id % 5 == 1]
+    gain = sum(r.score - r.base_score for r in held) / sum(r.n_tokens for r in held)
+    assert gain > 0.3  # 0.22 if contexts share 4,096 weights
+
+
+def test_language_model_without_training_texts(spark):
+    table = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    got = {r.doc_id: r for r in score_texts(table, F.lit(None).cast("boolean")).collect()}
+    assert [(got[i].n_tokens, got[i].n_known, got[i].train_tokens) for i in (1, 2)] == [(3, 0, 0), (1, 0, 0)]
+    assert got[1].score == pytest.approx(3 * got[2].score)
+    assert score_texts(table.limit(0), F.lit(True)).count() == 0
