@@ -1,11 +1,10 @@
 """Transfers between own current accounts: pairing the two legs, and grouping accounts.
 
-Pairing is a greedy assignment in time order, which has no closed relational
-form, so it runs per (from, to, amount, currency) key with ``applyInPandas``:
-Spark shuffles the candidate legs by key and each group is matched with one
-pass of a pointer over sorted incoming legs. The key contains the amount and
-both accounts, and a group ends where legs are too far apart to pair, so a standing
-order repeated for years makes many small groups.
+Pairing is a greedy assignment in time order. Which legs pair depends only on their days, so
+the pass over the days of a (from, to, amount, currency) key works on the number of legs of
+each day and runs with ``applyInPandas``. It gives ranges of legs, numbered within their day,
+which are joined to the legs in Spark. A transfer repeated in much of the table is thus no
+larger for a task than its days.
 
 Account groups are connected components of the transfer graph, found by label
 propagation with DataFrame joins: every account repeatedly takes the smallest
@@ -15,10 +14,13 @@ with ``checkpoint()`` every few rounds.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from ledgerline.session import ensure_checkpoint_dir
 
@@ -31,22 +33,31 @@ PAIR_SCHEMA = StructType([
     StructField("currency", StringType()),
 ])
 MAX_LAG_DAYS = 3
+KEYS = ["from_account", "to_account", "amount", "currency"]
+RANGE = ["day", "first", "in_day", "in_first", "n"]
+
 
+def paired_ranges(days: pd.DataFrame) -> pd.DataFrame:
+    """Greedy pairing inside one key, from the numbers of outgoing and incoming legs (``outs``, ``ins``) by day.
 
-def _pair_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy pairing inside one (from, to, amount, currency) key."""
-    outs = pdf[pdf["leg"] == "out"].sort_values(["date_time", "id"], kind="mergesort")
-    ins = pdf[pdf["leg"] == "in"].sort_values(["date_time", "id"], kind="mergesort")
-    in_days = ins["day"].tolist()
-    in_ids = ins["id"].tolist()
-    rows, p = [], 0
-    for out in outs.itertuples(index=False):
-        while p < len(in_days) and in_days[p] < out.day:
-            p += 1
-        if p < len(in_days) and in_days[p] <= out.day + MAX_LAG_DAYS:
-            rows.append((out.id, in_ids[p], out.from_account, out.to_account, out.amount, out.currency))
-            p += 1
-    return pd.DataFrame(rows, columns=[f.name for f in PAIR_SCHEMA.fields])
+    In each row, ``n`` outgoing legs of ``day`` from number ``first`` on pair with as many
+    incoming legs of ``in_day`` from number ``in_first`` on.
+    """
+    days = days.sort_values("day")
+    in_days, left = days["day"].tolist(), days["ins"].tolist()
+    key = tuple(days[KEYS].astype(object).iloc[0])
+    rows, p, used = [], 0, 0
+    for day, outs in zip(in_days, days["outs"].tolist()):
+        first = 0
+        while first < outs:
+            while p < len(in_days) and (in_days[p] < day or used == left[p]):
+                p, used = p + 1, 0
+            if p == len(in_days) or in_days[p] > day + MAX_LAG_DAYS:
+                break
+            n = min(outs - first, left[p] - used)
+            rows.append((*key, day, first, in_days[p], used, n))
+            first, used = first + n, used + n
+    return pd.DataFrame(rows, columns=[*KEYS, *RANGE], dtype=object)
 
 
 def internal_transfer_pairs(cs_rows: DataFrame) -> DataFrame:
@@ -67,12 +78,29 @@ def internal_transfer_pairs(cs_rows: DataFrame) -> DataFrame:
            .join(own, on=F.col("partner_account") == F.col("_own"), how="left_semi")
            .select("id", "date_time", day_no.alias("day"), F.col("partner_account").alias("from_account"),
                    F.col("account").alias("to_account"), "amount", "currency", F.lit("in").alias("leg")))
-    legs = outs.unionByName(ins)
-    keys = ["from_account", "to_account", "amount", "currency"]
-    in_time = Window.partitionBy(*keys).orderBy("day")
-    apart = F.col("day") - F.lag("day").over(in_time) > MAX_LAG_DAYS
-    legs = legs.withColumn("_apart", F.when(apart, 1).otherwise(0)).withColumn("_run", F.sum("_apart").over(in_time))
-    return legs.groupBy(*keys, "_run").applyInPandas(_pair_group, PAIR_SCHEMA)
+    in_day = Window.partitionBy(*KEYS, "day", "leg").orderBy("date_time", "id")
+    legs = outs.unionByName(ins).where("day IS NOT NULL").withColumn("number", F.row_number().over(in_day) - 1)
+    days = legs.groupBy(*KEYS, "day").agg(F.count(F.when(F.col("leg") == "out", 1)).alias("outs"),
+                                          F.count(F.when(F.col("leg") == "in", 1)).alias("ins"))
+    key = Window.partitionBy(*KEYS)
+    days = (days.withColumn("_pairs", F.least(F.sum("outs").over(key), F.sum("ins").over(key)))
+            .where("_pairs > 0").drop("_pairs"))  # most keys have legs on one side only
+    schema = StructType([*(legs.schema[k] for k in KEYS), *(StructField(c, LongType()) for c in RANGE)])
+    ranges = days.groupBy(*KEYS).applyInPandas(paired_ranges, schema)
+
+    def same_key(a: str, b: str) -> Column:
+        return reduce(and_, (F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in KEYS))
+
+    number = F.col("o.number") - F.col("r.first")
+    paired = (legs.where("leg = 'out'").alias("o")
+              .join(ranges.alias("r"), same_key("o", "r") & (F.col("o.day") == F.col("r.day"))
+                    & (number >= 0) & (number < F.col("r.n")))
+              .select("o.id", *(f"o.{k}" for k in KEYS), "r.in_day", (F.col("r.in_first") + number).alias("in_number")))
+    return (paired.alias("p")
+            .join(legs.where("leg = 'in'").alias("i"), same_key("p", "i") & (F.col("p.in_day") == F.col("i.day"))
+                  & (F.col("p.in_number") == F.col("i.number")))
+            .select(F.col("p.id").alias("out_id"), F.col("i.id").alias("in_id"),
+                    *(F.col(f"p.{k}").cast(PAIR_SCHEMA[k].dataType).alias(k) for k in KEYS)))
 
 
 def _components(edges: DataFrame, nodes: DataFrame, checkpoint_every: int = 4) -> DataFrame:

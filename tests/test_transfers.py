@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pandas as pd
+
 from ledgerline.operators import transfers
 
 ACCOUNTS = ["A/1", "B/1", "C/1", "D/1", "E/1"]
@@ -54,6 +56,25 @@ def test_pairs_match_greedy_brute_force(spark):
     assert got == want
 
 
+def test_repeated_transfer_pairs_like_brute_force(spark):
+    rng = random.Random(2)
+    rows = []
+    for i in range(400):  # one amount between two accounts, many times a day, some without a currency
+        acc, partner, sign = rng.choice([("A/1", "B/1", -1), ("B/1", "A/1", 1)])
+        day = dt.datetime(2021, 3, 1) + dt.timedelta(days=rng.choice([0, 1, 2, 5, 6, 12]), minutes=rng.randint(0, 600))
+        rows.append((f"id{i:03d}", acc, partner, Decimal(100 * sign), rng.choice(["CZK", "CZK", None]), day))
+    got = {r.out_id: r.in_id for r in transfers.internal_transfer_pairs(_frame(spark, rows)).collect()}
+    assert got == {o: i for o, (i, *_) in _brute_pairs(rows).items()}
+
+
+def test_pairing_takes_days_not_legs():
+    many = 10**12
+    days = pd.DataFrame({"from_account": "A/1", "to_account": "B/1", "amount": Decimal(5), "currency": None,
+                         "day": [1, 3, 9], "outs": [many, 5, 1], "ins": [7, many, 0]})
+    got = transfers.paired_ranges(days)[["day", "first", "in_day", "in_first", "n"]]
+    assert got.values.tolist() == [[1, 0, 1, 0, 7], [1, 7, 3, 0, many - 7], [3, 0, 3, many - 7, 5]]
+
+
 def test_groups_match_union_find(spark):
     rows = _rows(seed=5, n=12)
     own = sorted({r[1] for r in rows})
