@@ -14,8 +14,10 @@ from ledgerline.llm.near_duplicates import near_duplicate_classes
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.personal_data import mark_personal_data, spans_text
 from ledgerline.llm.quality_rules import apply_quality_rules
+from ledgerline.llm.repeated_text import cut_repeated_text
 from ledgerline.llm.sharding import assign_shards
 from ledgerline.llm.storage import materialize, text_key
+from ledgerline.llm.token_alignment import align_tokens, rate_links
 from ledgerline.llm.toxicity import ToxicityChain, learn_toxicity
 from ledgerline.llm.url_lists import judge_urls
 from ledgerline.sources.tables import read_table
@@ -25,6 +27,9 @@ SEQUENCE_TOKENS = 4096
 #: Toxic documents missed cost more than clean ones lost, so less than even odds reject.
 TOXIC = 0.35
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
+#: Bytes that a passage needs to count as repeated.
+REPEATED_BYTES = 400
 
 URL_RULES = [
     ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -72,9 +77,9 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,3 +126,19 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
     return score_texts(docs, ~F.col("held_out")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how usual the links between them are."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    stored = materialize(aligned.withColumn("groups", digest), "aligned-tokens")
+    return rate_links(stored).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                                     F.col("groups").alias("groups_sha256"))
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur anywhere else."""
+    cut = cut_repeated_text(read_table(spark, tables_dir, "documents").select("doc_id", "text"), REPEATED_BYTES)
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
