@@ -35,7 +35,7 @@ GRAM = 64
 #: Windows that share a core, from the first cut to single windows.
 CELLS = (64, 8, 1)
 #: Surroundings of one core that a block takes, and the bytes of a usual block.
-GROUP, BLOCK_BYTES = 2048, 1 << 20
+GROUP, BLOCK_BYTES = 1024, 1 << 19
 #: Places hashed at once, so that a very long text needs little memory.
 STRETCH = 1 << 22
 _PLACE = np.uint64((1 << 24) - 1)
@@ -115,17 +115,25 @@ def _cells(width: int, length: int):
     return cut
 
 
+def sorted_places(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places by key, and whether each has another key than the one before; sorts keys of few bits with their places attached."""
+    width = len(keys).bit_length()
+    if bits + width < 64:
+        both = np.sort((keys << width) | np.arange(len(keys)))
+        return both & ((1 << width) - 1), np.diff(both >> width, prepend=-1) != 0
+    order = np.argsort(keys)
+    return order, np.diff(keys[order], prepend=-1) != 0
+
+
 def suffix_order(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places sorted by what follows them, and each place's rank; every suffix must end in a code of its own."""
-    n, done = len(codes), 1
-    _, rank = np.unique(codes, return_inverse=True)
+    n, done, rank, top = len(codes), 1, codes, int(codes.max()) + 1
     while True:
+        bits = top.bit_length()
         behind = np.zeros(n, np.int64)
         behind[:n - done] = rank[done:] + 1
-        pairs = rank * (n + 1) + behind
-        order = np.argsort(pairs)
-        changes = np.diff(pairs[order], prepend=-1) != 0
-        rank = np.empty(n, np.int64)
+        order, changes = sorted_places((rank << bits) | behind, 2 * bits)
+        rank, top = np.empty(n, np.int64), n
         rank[order] = np.cumsum(changes) - 1
         done *= 2
         if changes.all():
@@ -165,15 +173,21 @@ def expand_intervals(order: np.ndarray, rank: np.ndarray, codes: np.ndarray, len
 
 def repeated_starts(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows of ``length`` bytes that start at two or more places of ``texts``: number of the text and start in it, in order."""
-    sizes = np.array([len(t) + 1 for t in texts])
-    codes = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + len(texts)
+    numbers = {text: i for i, text in enumerate(dict.fromkeys(texts))}
+    each = np.array([numbers[t] for t in texts])  # equal texts are searched once
+    copied = np.bincount(each) > 1
+    sizes = np.array([len(t) + 1 for t in numbers])
+    codes = np.frombuffer(b"\0".join(numbers) + b"\0", np.uint8).astype(np.int64) + len(numbers)
     begins = np.cumsum(sizes) - sizes
-    codes[begins + sizes - 1] = np.arange(len(texts))  # an end of its own for each text
+    codes[begins + sizes - 1] = np.arange(len(numbers))  # an end of its own for each text
     order, rank = suffix_order(codes)
     alone = expand_intervals(order, rank, codes, length)
-    found = np.sort(order[~(alone[:-1] & alone[1:])])
-    text = np.searchsorted(begins, found, "right") - 1
-    return text, found - begins[text]
+    found = np.zeros(len(codes), bool)
+    found[order] = ~(alone[:-1] & alone[1:])
+    found |= np.repeat(copied, sizes) & (np.arange(len(codes)) + length < np.repeat(begins + sizes, sizes))
+    starts = np.split(np.flatnonzero(found), np.cumsum(np.add.reduceat(found, begins, dtype=np.int64))[:-1])
+    starts = [s - b for s, b in zip(starts, begins.tolist())]
+    return np.repeat(np.arange(len(texts)), [len(starts[i]) for i in each.tolist()]), np.concatenate([starts[i] for i in each.tolist()])
 
 
 def _search_block(length: int):
@@ -195,9 +209,11 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Spans that repeated windows of ``_data`` cover, as rows of ``_row``, ``_text``, ``start`` and ``end``; spans may overlap."""
     span = lambda end: [*KEYS, F.col("first").cast("long").alias("start"), end.cast("long").alias("end")]
     anchors = materialize(docs.select(*KEYS, F.explode(_find_anchors(length)("_data")).alias("a")).select(*KEYS, "a.*"), "anchors")
-    kinds = anchors.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct(*KEYS, "first", "last", "anchor")).alias("at"))
-    mixed = anchors.groupBy("gram").agg((F.min("around") != F.max("around")).alias("mixed")).where("mixed")
-    kinds = materialize(kinds.join(mixed, "gram", "left").where("n > 1 or mixed"), "surroundings")
+    grams = materialize(anchors.groupBy("gram").agg(
+        F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("mixed")).where("n > 1").drop("n"), "grams")
+    anchors = anchors.join(grams, "gram")
+    kinds = materialize(anchors.groupBy("gram", "around", "mixed").agg(
+        F.count("*").alias("n"), F.min(F.struct(*KEYS, "first", "last", "anchor")).alias("at")), "surroundings")
     copied = kinds.where("n > 1").select("gram", "around")
     spans = anchors.join(copied, ["gram", "around"], "left_semi").select(span(F.col("last") + length))
 
