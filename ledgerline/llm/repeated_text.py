@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.storage import materialize
+from ledgerline.llm.storage import materialize, materialize_by
 
 #: Bytes hashed at each place; a power of two, well below the shortest window.
 GRAM = 64
@@ -271,7 +271,8 @@ def cut_repeated_text(docs: DataFrame, length: int = 400, key: str = "doc_id", t
     if length < 2 * GRAM:
         raise ValueError(f"length must be {2 * GRAM} or more")
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    docs = docs.select(F.col(key), data.alias("_data"), F.xxhash64(key).alias("_row"), F.xxhash64(data).alias("_text"))
+    docs = materialize_by(docs.select(F.col(key), data.alias("_data"), F.xxhash64(key).alias("_row"), F.xxhash64(data).alias("_text")),
+                          KEYS, "texts")
     spans = repeated_spans(docs.select(*KEYS, "_data"), length).distinct().groupBy(*KEYS).agg(
         F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_spans"))  # no more than the text has windows
     joined = docs.join(materialize(spans, "spans"), KEYS, "left").withColumn("_cut", _cut_out()("_data", "_spans"))

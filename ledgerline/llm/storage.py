@@ -23,6 +23,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_by(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """As ``materialize``, with the rows dealt into files by ``keys``, so that later joins on them don't move ``df`` again.
+
+    The files belong to a catalog table of a new name, since only the catalog records how rows are dealt.
+    """
+    spark = df.sparkSession
+    path, parts = new_work_dir(spark, name), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    (df.repartition(parts, *keys).write.option("compression", "zstd").option("path", path)
+     .bucketBy(parts, *keys).sortBy(*keys).saveAsTable(table))
+    return spark.table(table)
+
+
 def numbered(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each ``by`` group from 0 without gaps, as column ``name``.
 
