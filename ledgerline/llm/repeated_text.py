@@ -211,11 +211,12 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     anchors = materialize(docs.select(*KEYS, F.explode(_find_anchors(length)("_data")).alias("a")).select(*KEYS, "a.*"), "anchors")
     grams = materialize(anchors.groupBy("gram").agg(
         F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("mixed")).where("n > 1").drop("n"), "grams")
-    anchors = anchors.join(grams, "gram")
+    # Both sides grow with the corpus, so they are merged at every size.
+    anchors = materialize(anchors.join(grams.hint("merge"), "gram"), "shared-anchors")
     kinds = materialize(anchors.groupBy("gram", "around", "mixed").agg(
         F.count("*").alias("n"), F.min(F.struct(*KEYS, "first", "last", "anchor")).alias("at")), "surroundings")
     copied = kinds.where("n > 1").select("gram", "around")
-    spans = anchors.join(copied, ["gram", "around"], "left_semi").select(span(F.col("last") + length))
+    spans = anchors.join(copied.hint("merge"), ["gram", "around"], "left_semi").select(span(F.col("last") + length))
 
     places = kinds.where("mixed").select("at.*").groupBy(*KEYS).agg(
         F.collect_list(F.struct("first", "last", "anchor")).alias("places"))  # no more than the text has anchors
