@@ -93,6 +93,17 @@ def assign_transaction_ids(lines: DataFrame, source: str, fields: list[str]) ->
     return ranked.withColumn("id", ident).drop("_ck1", "_ck2", "_occurrence")
 
 
+def content_of_id(ident: Column) -> Column:
+    """The content hash inside a statement line's id."""
+    return F.substring_index(F.substring_index(ident, "-", 2), "-", -1)
+
+
+def number_equal_lines(lines: DataFrame) -> DataFrame:
+    """Add the ids that ``assign_transaction_ids`` gives to lines which carry ``source`` and their ``_content`` hash."""
+    ranked = rank_in_group(lines, ["source", "_content"], ["src_file"], ["line_no"], rank_col="_occurrence")
+    return ranked.withColumn("id", F.concat_ws("-", "source", "_content", F.col("_occurrence").cast("string"))).drop("_occurrence")
+
+
 def dedup_by_id(tx: DataFrame) -> DataFrame:
     """One row per id. With content-derived ids nothing is lost; the step guards merges."""
     return tx.dropDuplicates(["id"])

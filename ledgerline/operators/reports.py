@@ -36,14 +36,15 @@ def account_running_balance(tx: DataFrame) -> DataFrame:
     A two-level prefix sum, so that one busy account never lands in a single task: rows are
     summed inside their day by a window, and each day is offset by the total of the
     account's earlier days. Lines without a date all carry the first day of 1970; that day
-    is split further by the start of the id's hash, which keeps the order.
+    is split further by time and the start of the id's hash, which keeps the order.
     """
     key = ["source", "account", "currency"]
     ensure_checkpoint_dir(tx.sparkSession)
     rows = tx.select("src_file", "line_no", "id", *key, "date_time", "amount").checkpoint()  # read twice below
     amount, day = F.col("amount").cast(SUM_MONEY), F.col("date_time").cast("date")
-    undated = F.when(day == F.lit("1970-01-01").cast("date"), F.substring(F.substring_index("id", "-", -2), 1, 2))
-    rows = rows.withColumn("_part", F.struct(day.alias("day"), F.coalesce(undated, F.lit("")).alias("hash")))
+    undated = day == F.lit("1970-01-01").cast("date")
+    start_of_hash = F.when(undated, F.substring(F.substring_index("id", "-", -2), 1, 2)).otherwise("")
+    rows = rows.withColumn("_part", F.struct(F.when(undated, F.col("date_time")).otherwise(day).alias("from"), start_of_hash.alias("hash")))
     inside = Window.partitionBy(*key, "_part").orderBy("date_time", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.partitionBy(*[f"_{k}" for k in key]).orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
     parts = (rows.groupBy(*[F.col(k).alias(f"_{k}") for k in key], F.col("_part").alias("_of")).agg(F.sum(amount).alias("_total"))

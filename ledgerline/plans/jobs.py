@@ -13,9 +13,10 @@ from ledgerline.operators import identity, mining, quality, reports, tagging, tr
 from ledgerline.operators import normalize as nz
 from ledgerline.operators import rates as rt
 from ledgerline.plans import ledger, refresh
-from ledgerline.schema import CANONICAL, CANONICAL_COLUMNS, MONEY, to_canonical, to_tagged
+from ledgerline.schema import CANONICAL, CANONICAL_COLUMNS, MONEY, to_canonical
 from ledgerline.sinks.files import read_csv, write_csv
-from ledgerline.sinks.tables import reload_table, save_table
+from ledgerline.sinks.tables import reload_table
+from ledgerline.sinks.tagged_table import save_tagged_table
 from ledgerline.sources import feeds
 from ledgerline.sources.rules import load_categories, load_matchers
 from ledgerline.sources.tables import read_table
@@ -326,7 +327,7 @@ def _tagged_table(spark: SparkSession, tables_dir: str):
     rules, categories = refresh.frozen_rules(spark, tables_dir)
     normalized = refresh.ingest_normalized(spark, tables_dir, targets)
     tagged = tagging.pick_main_category(tagging.tag_by_source(normalized, rules), categories)
-    save_table(to_tagged(tagged), targets.table("tagged"), targets.path("tagged"), partition_by=["account"])
+    save_tagged_table(tagged, targets.table("tagged"), targets.path("tagged"))
     return targets
 
 

@@ -21,10 +21,11 @@ from ledgerline.operators import normalize as nz
 from ledgerline.operators import tagging
 from ledgerline.operators.rates import convert_amounts
 from ledgerline.plans import ledger
-from ledgerline.schema import CANONICAL, CANONICAL_COLUMNS, TAGGED_COLUMNS, to_canonical, to_tagged
+from ledgerline.schema import CANONICAL, CANONICAL_COLUMNS, to_canonical, to_tagged
 from ledgerline.session import ensure_checkpoint_dir, new_work_dir
+from ledgerline.sinks import tagged_table
 from ledgerline.sinks.files import read_csv, write_csv
-from ledgerline.sinks.tables import reload_table, save_table
+from ledgerline.sinks.tables import overwrite_partitions, reload_table, save_table
 from ledgerline.sources import feeds
 from ledgerline.sources.tables import read_table
 
@@ -66,15 +67,23 @@ def frozen_rules(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
     return ledger.rules(spark, tables_dir).checkpoint(), ledger.categories(spark, tables_dir).checkpoint()
 
 
+#: Groups of statement files in a source's part of the normalized table; a load rewrites the groups of its files.
+FILE_GROUPS = 64
+
+
+def _by_file_group(rows: DataFrame) -> DataFrame:
+    return to_canonical(rows).withColumn("file_group", (F.crc32(F.col("src_file").cast("binary")) % FILE_GROUPS).cast("int"))
+
+
 def ingest_normalized(spark: SparkSession, tables_dir: str, targets: Targets,
                       sources=ledger.ALL_SOURCES) -> DataFrame:
     """Parse every source once into staging, then replace the normalized table (partitioned
-    by source) and the rejects table. Returns the normalized table."""
+    by source and group of files) and the rejects table. Returns the normalized table."""
     staged_path = targets.path("staging_parsed")
     ledger.parsed_lines(spark, tables_dir, sources).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    save_table(to_canonical(staged.where(F.col("reason").isNull())), targets.table("normalized"),
-               targets.path("normalized"), partition_by=["source"])
+    save_table(_by_file_group(staged.where(F.col("reason").isNull())), targets.table("normalized"),
+               targets.path("normalized"), partition_by=["source", "file_group"])
     save_table(nz.rejected(staged), targets.table("rejects"), targets.path("rejects"))
     return read_normalized_table(spark, targets)
 
@@ -85,7 +94,7 @@ def read_normalized_table(spark: SparkSession, targets: Targets) -> DataFrame:
 
 
 def read_tagged_table(spark: SparkSession, targets: Targets) -> DataFrame:
-    return spark.table(targets.table("tagged")).select(*TAGGED_COLUMNS)
+    return tagged_table.read_tagged_table(spark, targets.table("tagged"))
 
 
 def full_statement_refresh(spark: SparkSession, tables_dir: str, targets: Targets,
@@ -100,7 +109,7 @@ def full_statement_refresh(spark: SparkSession, tables_dir: str, targets: Target
     write_csv(pb_tagged.withColumn("tags", tagging.tags_to_text(F.col("tags"))), targets.path("export_tagged_csv"),
               partition_by=["source"])
     tagged = to_tagged(tagging.pick_main_category(tagging.tag_by_source(normalized, rules), categories))
-    save_table(tagged, targets.table("tagged"), targets.path("tagged"), partition_by=["account"])
+    tagged_table.save_tagged_table(tagged, targets.table("tagged"), targets.path("tagged"))
     stored = read_tagged_table(spark, targets)
     reload_table(serving_flat(stored), targets.table("serving_flat"), targets.path("serving_flat"))
     reload_table(tagging.explode_tags(stored), targets.table("serving_tags"), targets.path("serving_tags"))
@@ -137,69 +146,35 @@ def load_monthly_statement_files(spark: SparkSession, tables_dir: str, targets:
     """Re-ingest the statement files of ``source`` that hold a line dated in ``month``
     ('yyyy-MM'), replacing those files' rows in the normalized table and nothing else.
 
-    The new rows of the source's partition are staged first, then only that
-    partition is overwritten (dynamic partition overwrite), so other sources are
-    never rewritten. Returns the rows of the source after the load.
+    The table is partitioned by source and group of files. Only groups that hold one of
+    these files are read, staged with the new rows and overwritten; all others keep their
+    files on disk. Returns the rows of the source after the load.
     """
     parsed = ledger.parsed_source(spark, tables_dir, source)
     accepted = nz.accepted(parsed)
     start = F.to_date(F.lit(f"{month}-01"))
     in_month = (F.col("date") >= start) & (F.col("date") < F.add_months(start, 1))
     files = accepted.where(in_month).select("src_file").distinct()
-    fresh = accepted.join(files, on="src_file", how="left_semi")
-    current = read_normalized_table(spark, targets).where(F.col("source") == F.lit(source))
-    kept = current.join(files, on="src_file", how="left_anti")
+    fresh = _by_file_group(accepted.join(files, on="src_file", how="left_semi"))
     staged_path = targets.path(f"staging_month_{source}_{month}_{uuid.uuid4().hex[:6]}")
-    to_canonical(kept.unionByName(fresh)).write.mode("overwrite").parquet(staged_path)
-    _overwrite_partitions(spark.read.parquet(staged_path), targets.table("normalized"))
+    fresh.write.parquet(f"{staged_path}/new")
+    fresh = spark.read.schema(fresh.schema).parquet(f"{staged_path}/new")
+    groups = [r.file_group for r in fresh.select("file_group").distinct().collect()]
+    name = targets.table("normalized")
+    current = spark.table(name).where((F.col("source") == F.lit(source)) & F.col("file_group").isin(groups))
+    kept = current.join(fresh.select("src_file").distinct(), on="src_file", how="left_anti")
+    kept.unionByName(fresh).write.parquet(f"{staged_path}/all")
+    overwrite_partitions(spark.read.schema(current.schema).parquet(f"{staged_path}/all"), name)
     return read_normalized_table(spark, targets).where(F.col("source") == F.lit(source))
 
 
 def upsert_tagged_by_id(spark: SparkSession, targets: Targets, batch: DataFrame) -> DataFrame:
     """Merge ``batch`` (tagged rows) into the tagged table by id: batch rows replace rows
-    with the same id, other rows stay, new ids are added.
-
-    Only the account partitions that the batch touches are rewritten: their new
-    content (old rows without the batch's ids, plus the batch's rows) is staged and
-    written with dynamic partition overwrite.
-    """
-    name = targets.table("tagged")
-    current = read_tagged_table(spark, targets)
-    batch = to_tagged(batch).dropDuplicates(["id"])
-    moved = current.join(batch.select("id"), on="id", how="left_semi").select("account")
-    touched = batch.select("account").unionByName(moved).distinct()
-    # Accounts may be null, and a null account is one like any other.
-    old_rows = current.join(touched, current.account.eqNullSafe(touched.account), how="left_semi").join(batch.select("id"), on="id", how="left_anti")
-    staged_path = targets.path(f"staging_upsert_{uuid.uuid4().hex[:8]}")
-    to_tagged(old_rows.unionByName(batch)).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.schema(current.schema).parquet(staged_path)
-    filled = staged.select("account").distinct()
-    emptied = touched.join(filled, touched.account.eqNullSafe(filled.account), "left_anti").collect()
-    _overwrite_partitions(staged, name)
-    for row in emptied:  # accounts whose last row has moved away
-        value = "NULL" if row.account is None else "'" + row.account.replace("\\", "\\\\").replace("'", "\\'") + "'"
-        columns = ", ".join(f"`{c}`" for c in spark.table(name).columns if c != "account")
-        spark.sql(f"INSERT OVERWRITE {name} PARTITION (account = {value}) SELECT {columns} FROM {{rows}} WHERE false", rows=staged)
+    with the same id, other rows stay, new ids are added. Returns the table."""
+    tagged_table.upsert_by_id(spark, targets.table("tagged"), batch)
     return read_tagged_table(spark, targets)
 
 
-def _overwrite_partitions(rows: DataFrame, name: str) -> None:
-    """Replace only the partitions of table ``name`` that ``rows`` fill.
-
-    ``insertInto`` takes the overwrite mode from the session, so dynamic mode is set
-    for this write and the previous value restored after it.
-    """
-    spark = rows.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
-        rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
-    spark.catalog.refreshTable(name)
-
-
 # Spreadsheet archive: the prepared records plus their fetch and position, so that a
 # later read can rebuild each record's source key.
 ARCHIVE_SCHEMA = StructType([

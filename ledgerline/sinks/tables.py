@@ -11,17 +11,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def save_table(df: DataFrame, name: str, path: str, partition_by: list[str] | None = None,
                fmt: str = "parquet") -> None:
-    """Create or replace the external table ``name`` stored at ``path``."""
+    """Create or replace the external table ``name`` stored at ``path``.
+
+    Rows of a partition are brought together first, so that it has one file, or a few if it is large.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *map(F.col, partition_by))
     writer = df.write.mode("overwrite").format(fmt).option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
 
 
+def overwrite_partitions(rows: DataFrame, name: str) -> None:
+    """Replace only the partitions of table ``name`` that ``rows`` fill.
+
+    ``insertInto`` takes the overwrite mode from the session, so dynamic mode is set
+    for this write and the previous value restored after it.
+    """
+    spark = rows.sparkSession
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting, "static")
+    spark.conf.set(setting, "dynamic")
+    try:
+        rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
+    spark.catalog.refreshTable(name)
+
+
 def reload_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Truncate-and-reload ``name`` with ``df`` (created at ``path`` on first use)."""
     spark = df.sparkSession

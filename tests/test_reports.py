@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerline.operators import reports
+from ledgerline.schema import CANONICAL
 
 
 def _tx(spark, n=3000, seed=2):
@@ -134,3 +135,11 @@ def test_late_arrivals(spark):
         part = [x for x in df.collect() if x.source == source and x.date_time.date().replace(day=1) == month]
         lags = [(x.loaded_at.date() - x.date_time.date()).days for x in part]
         assert (r.tx_count, r.max_lag_days, r.late_count) == (len(part), max(lags), sum(lag > 30 for lag in lags))
+
+
+def test_running_balance_of_the_first_day_follows_the_clock(spark):
+    rows = [{"src_file": "f", "line_no": n, "id": f"pb-{h}-1", "source": "pb", "account": "1", "currency": "UAH",
+             "date_time": dt.datetime(1970, 1, 1, hour), "amount": Decimal(n)}
+            for n, hour, h in ((1, 10, "aa"), (2, 9, "ff"), (3, 9, "bb"), (4, 0, "cc"))]
+    got = reports.account_running_balance(spark.createDataFrame(rows, CANONICAL)).collect()
+    assert {r.line_no: int(r.balance) for r in got} == {4: 4, 3: 7, 2: 9, 1: 10}

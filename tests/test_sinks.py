@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import refresh
-from ledgerline.schema import CANONICAL, to_canonical
+from ledgerline.schema import CANONICAL, TAGGED, to_canonical
 from ledgerline.sinks.files import read_csv, write_csv
 from ledgerline.sinks.tables import reload_table
+from ledgerline.sinks.tagged_table import read_tagged_table, save_tagged_table
 from ledgerline.sources.statement_csv import read_statement_csv
 
 from .conftest import data_dir
@@ -82,12 +83,18 @@ def test_partition_pruning_and_leading_zeros(spark, normalized_targets):
 
 def test_month_load_replaces_only_touched_files(spark, normalized_targets):
     before = refresh.read_normalized_table(spark, normalized_targets)
+    files_before = set(spark.table(normalized_targets.table("normalized")).inputFiles())
     other = sorted(map(tuple, before.where(F.col("source") != "pb").collect()))
     pb_before = before.where(F.col("source") == "pb").count()
     after = refresh.load_monthly_statement_files(spark, data_dir("odd"), normalized_targets, "pb", "2022-03")
     assert after.count() == pb_before
     now = refresh.read_normalized_table(spark, normalized_targets)
     assert sorted(map(tuple, now.where(F.col("source") != "pb").collect())) == other
+    stored = spark.table(normalized_targets.table("normalized"))
+    loaded = now.where("source = 'pb' AND date >= '2022-03-01' AND date < '2022-04-01'").select("src_file")
+    groups = {r.file_group for r in stored.join(loaded, "src_file", "left_semi").select("file_group").distinct().collect()}
+    replaced = files_before - set(stored.inputFiles())
+    assert replaced and all("source=pb" in f and int(f.split("file_group=")[1].split("/")[0]) in groups for f in replaced)
 
 
 def test_reload_table_truncates(spark):
@@ -102,8 +109,7 @@ def test_upsert_by_id(spark):
     targets = refresh.new_targets(spark, "upsert")
     base = to_canonical(_canonical_rows(spark)).withColumn("tags", F.array(F.lit("OLD"))).withColumn(
         "category", F.lit("OTHER"))
-    from ledgerline.sinks.tables import save_table
-    save_table(base, targets.table("tagged"), targets.path("tagged"), partition_by=["account"])
+    save_tagged_table(base, targets.table("tagged"), targets.path("tagged"))
     batch = base.where(F.col("line_no") <= 2).withColumn("tags", F.array(F.lit("NEW")))
     fresh = base.where(F.col("line_no") == 1).withColumn("id", F.lit("pb-new")).withColumn(
         "account", F.lit("0099")).withColumn("tags", F.array(F.lit("NEW")))
@@ -112,3 +118,16 @@ def test_upsert_by_id(spark):
     assert len(rows) == merged.count() == base.count() + 1
     assert rows["pb-x-0"].tags == ["NEW"] and rows["pb-x-1"].tags == ["NEW"] and rows["pb-x-5"].tags == ["OLD"]
     assert rows["pb-new"].account == "0099"
+
+
+def test_tagged_table_has_a_file_for_each_account(spark):
+    targets = refresh.new_targets(spark, "accounts")
+    rows = [{"id": f"{a}-{i}", "account": a} for a in ("0042", "", None, "x'y", "7") for i in range(40)]
+    save_tagged_table(spark.createDataFrame(rows, TAGGED).repartition(16), targets.table("tagged"), targets.path("tagged"))
+    stored = read_tagged_table(spark, targets.table("tagged"))
+    assert {(r.id, r.account) for r in stored.collect()} == {(r["id"], r["account"]) for r in rows}
+    assert len(stored.inputFiles()) == 5
+    one = stored.where(F.col("account") == "0042")
+    one.collect()
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan and "account_key" in plan.split("PartitionFilters:")[1].split("]")[0] and one.count() == 40

@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.sql import functions as F
+
 from ledgerline.operators import tagging
+from ledgerline.operators.identity import number_equal_lines
 from ledgerline.plans import refresh
 from ledgerline.schema import TAGGED
 from ledgerline.session import new_work_dir
-from ledgerline.sinks.tables import save_table
+from ledgerline.sinks.tagged_table import merge_new_lines, save_tagged_table
 from ledgerline.sources import feeds
 
 
@@ -20,8 +23,7 @@ def _tagged(spark, rows):
 def _merge(spark, before, batch):
     spark.sql("CREATE DATABASE IF NOT EXISTS merge_test")
     targets = refresh.Targets(new_work_dir(spark, "merge"), "merge_test")
-    save_table(_tagged(spark, before), targets.table("tagged"), targets.path(f"tagged_{uuid.uuid4().hex[:6]}"),
-               partition_by=["account"])
+    save_tagged_table(_tagged(spark, before), targets.table("tagged"), targets.path(f"tagged_{uuid.uuid4().hex[:6]}"))
     return {(r.id, r.account, r.operation) for r in refresh.upsert_tagged_by_id(spark, targets, _tagged(spark, batch)).collect()}
 
 
@@ -30,6 +32,11 @@ def test_rows_without_account_stay(spark):
     assert got == {("a", None, "new"), ("b", None, "old"), ("c", "1", "old")}
 
 
+def test_empty_and_missing_accounts_are_two(spark):
+    got = _merge(spark, [("a", None, "old"), ("b", "", "old"), ("c", "none", "old"), ("d", "=", "old")], [("b", "", "new"), ("a", "", "new")])
+    assert got == {("a", "", "new"), ("b", "", "new"), ("c", "none", "old"), ("d", "=", "old")}
+
+
 def test_moved_row_leaves_its_old_account(spark):
     got = _merge(spark, [("a", "1", "old"), ("b", "2", "old"), ("c", None, "old")], [("a", "2", "new"), ("c", "2", "new")])
     assert got == {("a", "2", "new"), ("b", "2", "old"), ("c", "2", "new")}
@@ -49,3 +56,25 @@ def test_category_list_of_any_length(spark):
     cats = spark.createDataFrame([(i, f"c{i}", i == 1) for i in range(1, 2502)], "priority int, tag string, exclusive boolean")
     rows = spark.createDataFrame([(["c2501", "x"],), (["c1", "c2400"],), (["c1"],), ([],)], "tags array<string>")
     assert [r.category for r in tagging.pick_main_category(rows, cats).collect()] == ["c2501", "c2400", "c1", "OTHER"]
+
+
+def _lines(spark, rows):
+    """Tagged card lines without ids; equal operations stand for equal content."""
+    return spark.createDataFrame([{"src_file": f, "line_no": n, "account": a, "operation": o, "source": "pb"} for f, n, a, o in rows],
+                                 TAGGED).withColumn("_content", F.sha2("operation", 256))
+
+
+def test_late_files_renumber_equal_lines_only(spark):
+    targets = refresh.new_targets(spark, "late")
+    merge = lambda rows: merge_new_lines(spark, targets.table("tagged"), targets.path("tagged"), _lines(spark, rows))
+    first = [("b.csv", 1, "1", "fee"), ("b.csv", 2, "1", "fee"), ("c.csv", 1, "2", "tea"), ("c.csv", 2, None, "toll")]
+    late = [("a.csv", 9, "1", "fee"), ("a.csv", 10, "", "rent"), ("d.csv", 1, "2", "tea")]
+    merge(first)
+    kept = {f for f in spark.table(targets.table("tagged")).inputFiles() if "3D1/" not in f}
+    merge(late)
+    merge(late[:2])  # as after a run that broke off
+    merge([])
+    want = number_equal_lines(_lines(spark, first + late)).select("src_file", "line_no", "account", "id")
+    got = refresh.read_tagged_table(spark, targets).select("src_file", "line_no", "account", "id")
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert kept <= set(spark.table(targets.table("tagged")).inputFiles()), "accounts without a new count keep their files"
