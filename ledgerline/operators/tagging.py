@@ -15,10 +15,11 @@ Plan shape, chosen for large transaction tables and small rule tables:
   listed in code-point order, so the array is built once, already distinct and
   sorted. The expression runs inside whole-stage code generation, each regular
   expression is compiled once per task, and no join or shuffle is needed.
-* Larger rule sets are joined instead: ``EQ`` rules by an equi-join on
-  (source, operation), broadcast under ``BROADCAST_RULE_LIMIT`` rules, and the
-  other rules as one broadcast array per provider, applied with a higher-order
-  ``filter``.
+* Larger rule sets are looked up for each distinct operation in an index of character
+  runs (see ``rule_index``), and the tags found are joined to the rows.
+* Streams cannot be read twice. There, ``EQ`` rules of a large set are an equi-join on
+  (source, operation), broadcast under ``BROADCAST_RULE_LIMIT`` rules, and the other
+  rules one broadcast array per provider, applied with a higher-order ``filter``.
 * The category list is a constant array in priority order; its first element among a
   row's tags is the category, whatever the list's length.
 
@@ -28,12 +29,11 @@ does not gather in one task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from ledgerline.operators.rule_index import matching_rules, tags_by_index
 from ledgerline.session import ensure_checkpoint_dir
 
 COMPILED_RULE_LIMIT = 5_000
@@ -156,6 +156,11 @@ def _apply_rules(tx: DataFrame, rules: DataFrame, by_source: bool) -> DataFrame:
             tags = F.when(F.col("source") == F.lit(provider), compiled_tags(per_provider[provider], op)).otherwise(tags)
         return tx.withColumn("tags", tags)
     providers = sorted(r.provider for r in rules.select("provider").distinct().collect())
+    if not tx.isStreaming:
+        if not by_source:
+            return tags_by_index(tx, rules, F.lit(providers[0]))
+        tagged = tags_by_index(tx, rules, F.col("source"))
+        return tagged.withColumn("tags", F.when(F.col("source").isin(*providers), F.col("tags")).otherwise(F.array(F.lit(NO_RULES_TAG))))
     with_eq = _join_eq(tx, rules, by_source, stats.n_eq)
     with_pat = _array_pattern_tags(with_eq, rules, by_source)
     tags = F.array_sort(F.array_distinct(F.concat(F.coalesce(F.col("_eq_tags"), _empty_tags()),
@@ -259,19 +264,22 @@ def rule_hits(tx: DataFrame, matchers: DataFrame) -> DataFrame:
     """Per rule (``load_matchers`` output, with or without tags), how many rows of its
     provider's source it matches.
 
-    Equal operations are counted first. Each rule then becomes one column of an aggregation
-    over those counts, a block of rules at a time.
+    Equal operations are counted first. A few rules then become one column each of an
+    aggregation over those counts; many are looked up for each operation instead.
     """
-    rules = matchers.orderBy("rule_id").collect()
-    _check_funcs({r.func for r in rules})
+    stats = matchers.agg(F.count("*").alias("n"), F.collect_set("func").alias("funcs")).first()
+    _check_funcs(stats.funcs)
     counted = tx.groupBy("source", "operation").agg(F.count(F.lit(1)).alias("n"))
-    if len(rules) > COMPILED_RULE_LIMIT:  # read once for every block
-        ensure_checkpoint_dir(tx.sparkSession)
-        counted = counted.checkpoint()
-    per_rule = [_block_hits(counted, rules[i:i + COMPILED_RULE_LIMIT]) for i in range(0, len(rules), COMPILED_RULE_LIMIT)]
-    if not per_rule:
+    if not stats.n:
         return matchers.select("rule_id", "provider", F.lit(0).cast("long").alias("hits"))
-    return matchers.select("rule_id", "provider").join(reduce(DataFrame.unionByName, per_rule), on="rule_id", how="left").select(
+    if stats.n <= COMPILED_RULE_LIMIT:
+        hits = _block_hits(counted, matchers.orderBy("rule_id").collect())
+    else:
+        ensure_checkpoint_dir(tx.sparkSession)
+        counted = counted.where("operation IS NOT NULL").withColumnRenamed("source", "provider").checkpoint()
+        hits = matching_rules(counted.drop("n"), matchers.checkpoint()).join(counted, ["provider", "operation"]).groupBy("rule_id").agg(
+            F.sum("n").alias("hits"))
+    return matchers.select("rule_id", "provider").join(hits, on="rule_id", how="left").select(
         "rule_id", "provider", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))
 
 

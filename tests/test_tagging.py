@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerline.operators import tagging
+from ledgerline.operators import rule_index, tagging
 
 RULES = [
     (1, "pb", "EQ", "red widget", "GIFTS"), (1, "pb", "EQ", "red widget", "promo"),
@@ -79,7 +82,6 @@ def test_unknown_rule_function_fails(spark):
 def test_tags_text_and_filters(spark):
     rules, cats, tx = _frames(spark)
     tagged = tagging.pick_main_category(tagging.tag_by_source(tx, rules), cats)
-    from pyspark.sql import functions as F
     text = tagged.select("n", tagging.tags_to_text(F.col("tags")).alias("t")).withColumn(
         "back", tagging.text_to_tags(F.col("t")))
     rows = {r.n: r for r in text.collect()}
@@ -95,10 +97,35 @@ def test_tags_text_and_filters(spark):
     assert ("3", None) not in bridge and len(bridge) == sum(len(v) for v in WANT_TAGS.values())
 
 
-def test_rule_hits(spark):
+def test_rule_hits(spark, plan_shape):
     from ledgerline.sources.rules import load_matchers
     matchers = spark.createDataFrame([(r[0], r[1], r[2], r[3], True) for r in RULES] + [(99, "mono", None, "x", None)],
                                      "id long, provider string, func string, pattern string, is_category boolean")
     _, _, tx = _frames(spark)
     hits = {r.rule_id: r.hits for r in tagging.rule_hits(tx, load_matchers(matchers).distinct()).collect()}
     assert hits[1] == 1 and hits[2] == 2 and hits[4] == 1 and hits[99] == 0 and hits[9] == 1
+
+
+@pytest.mark.parametrize("pattern,text", [
+    ("Coffee", "Coffee"), ("^Coffee? shops$", " shops"), ("Cof(fee)? bar", " bar"), (r"a\.bc", "bc"), ("x[abc]yz", "yz"), ("abc|def", ""),
+    ("(?i)abc", ""), (r"\d+ nights", " nights"), (r"\u0041bcd", ""), ("ab{0,2}cd", "cd"), ("a+?bc", "bc"), ("((a|b)c)d", ""), ("(((x)y)z)end", "end"),
+])
+def test_required_text_of_a_regular_expression(spark, pattern, text):
+    row = spark.createDataFrame([(pattern,)], "p string").select(rule_index.required_text(F.col("p")).alias("t")).first()
+    assert row.t == text
+
+
+def test_large_rule_sets_give_the_tags_of_small_ones(spark, monkeypatch):
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("abcde", k=draw.randint(1, 4)))
+    shapes = [lambda: word() + " " + word(), lambda: word(), lambda: f"^{word()}.*{word()}$", lambda: f"{word()}({word()})?{word()}",
+              lambda: f"{word()}|{word()}", lambda: f"[{word()}]{word()}+ {word()}"]
+    rules = [(i, draw.choice(["pb", "cs"]), draw.choice(["EQ", "CONTAINS"]) if k < 2 else "REGEX", shapes[k](), f"t{i % 40}")
+             for i in range(600) for k in [draw.randrange(6)]]
+    rules = spark.createDataFrame(rules, "rule_id long, provider string, func string, pattern string, tag string")
+    tx = spark.createDataFrame([(i, draw.choice(["pb", "cs", "alfa"]), " ".join(word() for _ in range(draw.randint(1, 4)))) for i in range(400)]
+                               + [(999, "pb", None), (998, None, "abc")], "n int, source string, operation string")
+    tags = lambda: {r.n: r.tags for r in tagging.tag_by_source(tx, rules).collect()}
+    small = tags()
+    monkeypatch.setattr(tagging, "COMPILED_RULE_LIMIT", 0)
+    assert tags() == small and sum(map(len, small.values())) > 400
