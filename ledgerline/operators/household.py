@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parsing import month_start, op_key
-from ledgerline.operators.rates import convert_amounts
+from ledgerline.operators.rates import convert_amounts, hryvnia_value
 from ledgerline.schema import SUM_MONEY
 from ledgerline.session import ensure_checkpoint_dir
 
@@ -116,3 +116,39 @@ def restated_months(rows: DataFrame, published: dt.date) -> DataFrame:
                  spend("known_then").alias("spend_then"), spend("known_now").alias("spend_now"))
             .where((F.col("month") <= F.lit(published)) & (F.col("late_count") != 0))
             .withColumn("restated", F.col("spend_now") - F.col("spend_then")))
+
+
+def card_exchange_cost(tx: DataFrame, fx_quotes: DataFrame) -> DataFrame:
+    """What the bank's exchange rate cost on payments in other currencies, per month and currency.
+
+    Such a payment's amount text goes on with the amount in the card's currency, as in
+    '- 6 021,81 - 226,81 EUR'. Payments on a day without a market rate only count as ``no_rate``.
+    """
+    second = F.regexp_replace(F.regexp_extract("amount_orig", r"(?s)^[^,]*,[^ ]* (.*)$", 1), "[ \u00a0]", "")
+    parts = tx.where("amount < 0").withColumn("_second", second).where(F.col("_second").rlike(r"^-?[0-9]+,[0-9]{2}[A-Z]{3}\z"))
+    foreign = F.regexp_replace(F.regexp_extract("_second", r"^-?([0-9]+,[0-9]{2})", 1), ",", ".").cast(SUM_MONEY)
+    rows = parts.select(month_start(F.col("date")).alias("month"), F.col("date").alias("day"), "amount",
+                        F.right("_second", F.lit(3)).alias("currency"), foreign.alias("foreign"))
+    rated = hryvnia_value(rows, fx_quotes, "currency")
+    known = lambda value: F.when(F.col("rate").isNotNull(), value)
+    total = lambda value: F.coalesce(F.sum(known(value)), F.lit(0))
+    sums = rated.groupBy("month", "currency").agg(
+        F.count("rate").alias("payments"), total(F.col("foreign")).cast(SUM_MONEY).alias("paid"),
+        (-total(F.col("amount").cast(SUM_MONEY))).cast(SUM_MONEY).alias("charged"),
+        total(F.col("foreign").cast("double") * F.col("rate").cast("double")).cast("double").alias("market"),
+        F.count(F.when(F.col("rate").isNull(), 1)).alias("no_rate"))
+    return sums.select("month", "currency", "payments", "paid", "charged", "market",
+                       (F.col("charged").cast("double") - F.col("market")).alias("extra"), "no_rate")
+
+
+def cash_gap(rows: DataFrame) -> DataFrame:
+    """Cash drawn against cash spending noted, per month, with the sum of what is unexplained so far.
+
+    ``rows`` have ``day``, ``eur_amount`` and ``noted`` (else the row draws cash or pays it in).
+    """
+    x = F.coalesce(F.col("eur_amount"), F.lit(0.0))
+    total = lambda noted: (0.0 - F.sum(F.when(F.col("noted") == noted, x).otherwise(0.0)))
+    months = rows.groupBy(month_start(F.col("day")).alias("month")).agg(
+        total(False).alias("drawn"), total(True).alias("noted"), F.count(F.when(F.col("eur_amount").isNull(), 1)).alias("no_rate"))
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)  # one row a month
+    return months.select("month", "drawn", "noted", F.sum(F.col("drawn") - F.col("noted")).over(so_far).alias("unexplained"), "no_rate")

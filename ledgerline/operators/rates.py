@@ -153,6 +153,39 @@ def convert_amounts(tx: DataFrame, fx_quotes: DataFrame, assets: list[str] = ASS
     return joined.withColumns(amounts).drop("quote", "_rday", "_key", *[f"rate_{a}" for a in assets])
 
 
+def _effective(fx_quotes: DataFrame, horizon: dt.date | None, name: str) -> DataFrame:
+    """The rate of each pair and day as column ``name``."""
+    return rate_days(fx_quotes, horizon).select("asset", "quote", "day", F.coalesce("exact", "carry").cast(RATE).alias(name))
+
+
+def changed_rates(before: DataFrame, after: DataFrame, assets: list[str] = ASSETS) -> tuple[DataFrame, dt.date | None]:
+    """Pairs and days whose effective rate differs between two quote tables, and the last day compared.
+
+    A quote counts until the next one, so one late quote may change many days. Days after the
+    last one have its rates.
+    """
+    horizon = max(filter(None, (horizon_day(before), horizon_day(after))), default=None)
+    pair = ["asset", "quote", "day"]
+    both = _effective(before, horizon, "rate_before").join(_effective(after, horizon, "rate_after"), pair, "full")
+    return both.where(F.col("asset").isin(*assets) & ~F.col("rate_before").eqNullSafe(F.col("rate_after"))), horizon
+
+
+def revaluations(tx: DataFrame, changes: DataFrame, horizon: dt.date | None) -> DataFrame:
+    """``tx`` once for each asset in which a changed rate gives it another value: both rates and both values."""
+    side = _size_checked(changes.withColumnRenamed("day", "_rday"))
+    joined = tx.join(side, (tx["currency"] == side["quote"]) & (_clamped_day(tx["day"], horizon) == side["_rday"]))
+    value = lambda rate: F.col("amount").cast("double") / F.col(rate).cast("double")
+    return joined.withColumns({"amount_before": value("rate_before"), "amount_after": value("rate_after")}).drop("quote", "_rday")
+
+
+def hryvnia_value(tx: DataFrame, fx_quotes: DataFrame, currency: str) -> DataFrame:
+    """``tx`` (with ``day``) plus ``rate``: hryvnias for one unit of the row's ``currency`` on its day, null if unknown."""
+    horizon = horizon_day(fx_quotes)
+    side = _size_checked(_effective(fx_quotes.where("quote = 'UAH'"), horizon, "rate").withColumnsRenamed({"day": "_rday", "asset": "_asset"}))
+    return tx.join(side, (tx[currency] == side["_asset"]) & (_clamped_day(tx["day"], horizon) == side["_rday"]), "left").drop(
+        "quote", "_rday", "_asset")
+
+
 def latest_rate_per_pair(fx_quotes: DataFrame, day: dt.date | str) -> DataFrame:
     """Per pair, its latest usable quote on a day up to ``day`` (highest rate on ties)."""
     limit = F.lit(day).cast("date")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,3 +113,30 @@ def complete_rates_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = refresh.new_targets(spark, "rates")
     save_table(completed, targets.table("completed"), targets.path("completed"))
     return spark.table(targets.table("completed"))
+
+
+def card_exchange_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the bank's own exchange rate cost on foreign-currency payments, against the market rate of the day."""
+    return household.card_exchange_cost(ledger.union_sources(spark, tables_dir, ("alfa",), ids=False), read_table(spark, tables_dir, "fx_quotes"))
+
+
+def cash_reconciliation(spark: SparkSession, tables_dir: str, cash_sources: Sequence[str] = ("cash", "wallet")) -> DataFrame:
+    """Cash drawn from the accounts against cash spending noted in the spreadsheet, month by month."""
+    columns = ["date_time", "amount", "currency"]
+    drawn = ledger.tagged_transactions(spark, tables_dir, STATEMENTS, ids=False).where("category = 'CASH'")
+    records = prepare_sheet_records(read_table(spark, tables_dir, "sheet_feed"), numbered=False).where(F.col("source").isin(*cash_sources))
+    noted = nz.accepted(nz.normalize_sheet_records(records))
+    rows = drawn.select(*columns, F.lit(False).alias("noted")).unionByName(noted.select(*columns, F.lit(True).alias("noted")))
+    return household.cash_gap(ledger.converted_transactions(spark, tables_dir, rows))
+
+
+def revalue_after_late_rates(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2023, 3, 1),
+                             last: dt.date = dt.date(2023, 3, 31)) -> DataFrame:
+    """Correct the converted table after the central bank's rates for a span of days came late; returns the corrections."""
+    quotes, feed = read_table(spark, tables_dir, "fx_quotes"), read_table(spark, tables_dir, "rate_feed")
+    late = F.coalesce(F.try_to_date(F.col("feed_date"), "yyyyMMdd").between(F.lit(first), F.lit(last)), F.lit(False))
+    ensure_checkpoint_dir(spark)
+    before, after = (rates.complete_quotes(quotes, decode_rate_feed(f)).checkpoint() for f in (feed.where(~late), feed))
+    targets = refresh.new_targets(spark, "revaluation")
+    refresh.save_converted(ledger.with_day(ledger.union_sources(spark, tables_dir, ids=False)), before, targets)
+    return refresh.revalue_converted(spark, targets, before, after)

@@ -19,7 +19,7 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, St
 
 from ledgerline.operators import normalize as nz
 from ledgerline.operators import tagging
-from ledgerline.operators.rates import convert_amounts
+from ledgerline.operators.rates import ASSETS, changed_rates, convert_amounts, revaluations
 from ledgerline.plans import ledger
 from ledgerline.schema import CANONICAL, CANONICAL_COLUMNS, to_canonical, to_tagged
 from ledgerline.session import ensure_checkpoint_dir, new_work_dir
@@ -141,6 +141,36 @@ def multicurrency_refresh(spark: SparkSession, tables_dir: str, targets: Targets
     return spark.table(name)
 
 
+def save_converted(tx: DataFrame, fx_quotes: DataFrame, targets: Targets) -> None:
+    """Write the converted amounts of transactions, a partition for each day."""
+    amounts = [f"{asset.lower()}_amount" for asset in ASSETS]
+    save_table(convert_amounts(tx, fx_quotes).select("src_file", "line_no", "amount", "currency", *amounts, "day"),
+               targets.table("converted"), targets.path("converted"), partition_by=["day"])
+
+
+def revalue_converted(spark: SparkSession, targets: Targets, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Correct the converted table after its quotes changed from ``before`` to ``after``.
+
+    Only days on which a rate changed are read, and only those with a transaction in that
+    currency are rewritten. Returns one row for each transaction and asset corrected.
+    """
+    name = targets.table("converted")
+    changes, horizon = changed_rates(before, after)
+    changes = changes.checkpoint()
+    corrections = revaluations(spark.table(name), changes, horizon).select(
+        "src_file", "line_no", "day", "asset", "rate_before", "rate_after", "amount_before", "amount_after").checkpoint()
+    days = [r.day for r in corrections.select("day").distinct().collect()]
+    if days:
+        fixed = corrections.groupBy("src_file", "line_no").agg(F.map_from_entries(F.collect_list(F.struct("asset", "amount_after"))).alias("_new"))
+        amounts = {f"{a.lower()}_amount": F.when(F.map_contains_key(F.coalesce("_new", F.create_map().cast("map<string,double>")), a), F.col("_new")[a])
+                   .otherwise(F.col(f"{a.lower()}_amount")) for a in ASSETS}
+        rows = spark.table(name).where(F.col("day").isin(days)).join(fixed, ["src_file", "line_no"], "left").withColumns(amounts).drop("_new")
+        staged = targets.path(f"staging_revalued_{uuid.uuid4().hex[:8]}")
+        rows.write.parquet(staged)
+        overwrite_partitions(spark.read.schema(rows.schema).parquet(staged).hint("rebalance", F.col("day")), name)
+    return corrections.drop("day")
+
+
 def load_monthly_statement_files(spark: SparkSession, tables_dir: str, targets: Targets, source: str,
                                  month: str) -> DataFrame:
     """Re-ingest the statement files of ``source`` that hold a line dated in ``month``

@@ -7,12 +7,17 @@ position, all inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from ledgerline.schema import MONEY, RATE
 
+#: Ranges of fetches that are numbered on their own.
+NUMBERING_BLOCKS = 256
+
 # One spreadsheet expense record. Amount stays text here so rejects can show it as given.
 SHEET_RECORD = StructType([
     StructField("id", LongType()),
@@ -76,21 +81,19 @@ def first_occurrences(records: DataFrame) -> DataFrame:
     return kept_ids.unionByName(records.where(F.col("record_id").isNull()))
 
 
-def number_in_order(df: DataFrame, chunk: str, order: str, out: str = "n", bounds: tuple[int, int] | None = None,
-                    blocks: int = 4096) -> DataFrame:
+def number_in_order(df: DataFrame, chunk: str, order: str, bounds: Sequence[int], out: str = "n") -> DataFrame:
     """Number rows 1..N in (chunk, order) order without a single global sort.
 
     Rows are ranked inside their chunk (a fetch), and each chunk is offset by the
     sizes of earlier chunks. The chunk sizes are summed in two levels: chunks fall
-    into at most ``blocks`` equal-width ranges of the (integer) chunk key between
-    ``bounds``; block totals are ordered globally (a table of at most ``blocks`` rows)
-    and chunks only within their block.
+    into the ranges between ``bounds``; block totals are ordered globally (one row a
+    block) and chunks only within their block. Quantiles make good bounds.
     """
     in_chunk = df.withColumn("_in", F.row_number().over(Window.partitionBy(chunk).orderBy(order)))
     sizes = df.groupBy(chunk).agg(F.count(F.lit(1)).alias("_size"))
-    low, high = bounds if bounds is not None else (0, blocks)
-    width = max(1, (high - low) // blocks + 1)
-    sizes = sizes.withColumn("_blk", F.floor((F.col(chunk) - F.lit(low)) / F.lit(width)))
+    bounds = sorted(set(bounds)) or [0]
+    after = F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound <= F.col(chunk))
+    sizes = sizes.withColumn("_blk", F.size(after))
     block_totals = sizes.groupBy("_blk").agg(F.sum("_size").alias("_blk_size"))
     block_offsets = block_totals.select("_blk", F.coalesce(F.sum("_blk_size").over(
         Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_blk_off"))
@@ -110,9 +113,10 @@ def prepare_sheet_records(sheet_feed: DataFrame, numbered: bool = True) -> DataF
     """
     counted = first_occurrences(explode_sheet_records(sheet_feed))
     if numbered:
-        span = sheet_feed.agg(F.min("fetch_id").alias("lo"), F.max("fetch_id").alias("hi")).first()
-        bounds = (span.lo, span.hi) if span.lo is not None else None
-        counted = number_in_order(counted, "fetch_id", "position", bounds=bounds)
+        # Quantiles as stored ids: one far-off id then does not put all others into one block.
+        shares = [i / NUMBERING_BLOCKS for i in range(1, NUMBERING_BLOCKS)]
+        bounds = sheet_feed.agg(F.percentile_approx("fetch_id", shares, 10 * NUMBERING_BLOCKS)).first()[0]
+        counted = number_in_order(counted, "fetch_id", "position", bounds or [])
     else:
         counted = counted.withColumn("n", F.lit(None).cast("long"))
     return counted.select(
