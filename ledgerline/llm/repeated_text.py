@@ -35,7 +35,7 @@ GRAM = 64
 #: Windows that share a core, from the first cut to single windows.
 CELLS = (64, 8, 1)
 #: Surroundings of one core that a block takes, and the bytes of a usual block.
-GROUP, BLOCK_BYTES = 1024, 1 << 19
+GROUP, BLOCK_BYTES = 1024, 3 << 19
 #: Places hashed at once, so that a very long text needs little memory.
 STRETCH = 1 << 22
 _PLACE = np.uint64((1 << 24) - 1)
@@ -192,6 +192,10 @@ def repeated_starts(texts: list[bytes], length: int) -> tuple[np.ndarray, np.nda
 
 def _search_block(length: int):
     def search(block: pa.Table) -> pa.Table:
+        _, core, n = np.unique(block["core"].to_numpy(), return_inverse=True, return_counts=True)
+        block = block.filter(pa.array(n[core] > 1))  # a core of its own has no copy
+        if not block.num_rows:
+            return block.select([*KEYS, "core", "core"]).rename_columns([*KEYS, "start", "end"])
         text, start = repeated_starts(block["data"].to_pylist(), length)
         runs = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(start, prepend=-1) != 1))
         lasts = np.append(runs[1:], len(text))[:len(runs)] - 1
@@ -224,20 +228,17 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     for width in CELLS:
         cells = materialize(rest.select(*KEYS, F.explode(_cells(width, length)("data", "offset", "places")).alias("c")).select(
             *KEYS, "c.*"), "cells")
-        shared = materialize(cells.groupBy("core").agg(
-            F.count("*").alias("n"), F.sum(F.octet_length("data")).alias("bytes")).where("n > 1"), "cores")
+        groups = materialize(cells.groupBy("core").agg(F.count("*").alias("n")).where(F.col("n") > (1 if width == 1 else GROUP)), "cores")
         if width == 1:  # each cell is one window, so its count says all
-            return spans.unionByName(cells.join(shared, "core", "left_semi").select(span(F.col("first") + length)))
-        small = F.col("n") <= GROUP
-        sums = shared.agg(F.sum(F.when(small, F.col("bytes"))).alias("small"), F.count(F.when(~small, 1)).alias("large")).first()
-        blocks = (sums.small or 0) // BLOCK_BYTES + 1
-        searched = (cells.join(shared.where(small), "core", "left_semi").withColumn("block", F.pmod("core", F.lit(blocks)))
-                    .groupBy("block").applyInArrow(_search_block(length), "_row long, _text long, start long, end long"))
-        spans = spans.unionByName(searched)
-        if not sums.large:
+            return spans.unionByName(cells.join(groups, "core", "left_semi").select(span(F.col("first") + length)))
+        large = not groups.isEmpty()
+        blocks = (cells.agg(F.sum(F.octet_length("data"))).first()[0] or 0) // BLOCK_BYTES + 1
+        searched = (cells.join(groups, "core", "left_anti") if large else cells).withColumn("block", F.pmod("core", F.lit(blocks)))
+        spans = spans.unionByName(searched.groupBy("block").applyInArrow(_search_block(length), "_row long, _text long, start long, end long"))
+        if not large:
             return spans
         last = F.col("first") + F.octet_length("data") - length
-        rest = cells.join(shared.where(~small), "core", "left_semi").select(
+        rest = cells.join(groups, "core", "left_semi").select(
             *KEYS, "data", F.col("first").alias("offset"), F.array(F.struct("first", last.alias("last"), "anchor")).alias("places"))
 
 
