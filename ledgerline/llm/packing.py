@@ -10,12 +10,14 @@ where the n-th piece of a length goes.
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,6 +26,39 @@ from ledgerline.llm.storage import materialize, numbered
 
 #: Texts are encoded word by word, and a worker remembers this many words at most.
 REMEMBERED = 1_000_000
+#: Letters before this one have a single form, so that lower case is all a tokenizer's normalization does to them.
+LATIN_END = "\u0250"
+
+
+class LetterEncoder:
+    """Ids of words of Latin letters, by the tokenizer's own merges in a faster encoder.
+
+    That encoder merges the neighbours whose joined bytes come first in a list of ranks. Each
+    merge makes a string of its own, so the order of the merges is such a list. The end of a
+    word, which the tokenizer marks at the last letter, is a zero byte here, joined first.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        model = json.loads(tokenizer.to_str())["model"]
+        end, ids = model["end_of_word_suffix"], model["vocab"]
+        merged = ["".join(pair) for pair in model["merges"]]
+        single = sorted(ids.keys() - set(merged), key=lambda piece: (not piece.endswith(end), ids[piece]))
+        shown = printable_bytes()
+        pieces = [p for p in [*(s for s in single if s.endswith(end)), *merged, *(s for s in single if not s.endswith(end))]
+                  if all(c in shown for c in p.removesuffix(end))]
+        ranks = {bytes(shown[c] for c in p.removesuffix(end)) + b"\0" * p.endswith(end): rank for rank, p in enumerate(pieces)}
+        self.ids = [ids[p] for p in pieces]
+        self.encoding = tiktoken.Encoding("letters", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, word: str) -> bytes:
+        return array("I", map(self.ids.__getitem__, self.encoding.encode_ordinary(word + "\0"))).tobytes()
+
+
+def printable_bytes() -> dict[str, int]:
+    """The character that byte-level vocabularies write for each byte: itself if it shows, else one from U+0100 on."""
+    shows = [b for b in range(256) if 33 <= b <= 126 or 161 <= b != 173]
+    hidden = [b for b in range(256) if b not in shows]
+    return {chr(b): b for b in shows} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 class CodedWords(dict):
@@ -32,17 +67,19 @@ class CodedWords(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.letters = LetterEncoder(tokenizer)
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
         word = chunk.rstrip(".,")
-        if not (word.isascii() and word.isalpha()):
+        lower = word.lower()
+        if not (word.isalpha() and lower.isalpha() and max(word) < LATIN_END):
             coded = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
         elif word != chunk:  # letters are one unit to these tokenizers, and the marks after them another
             coded = self[word] + self._unit(chunk[len(word):])
         else:
-            coded = self._unit(word)
+            coded = self.letters.encode(lower)
         self[chunk] = coded
         return coded
 
@@ -54,8 +91,8 @@ class CodedWords(dict):
 class WordEncoder:
     """Token ids of texts as little-endian unsigned 32-bit integers, one closing id after each.
 
-    For tokenizers that never join characters across blanks, so that each blank-separated
-    chunk has the ids it has in the text.
+    For lower-casing byte-level tokenizers that mark the ends of words and never join characters
+    across blanks, so that each blank-separated chunk has the ids it has in the text.
     """
 
     def __init__(self, path: str, end_id: int):
