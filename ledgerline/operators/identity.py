@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.schema import LINE_KEY
-
 _FIELD_SEP = chr(31)
 _NULL_MARK = chr(30)
 
