@@ -160,12 +160,15 @@ def test_full_shards_exchange_members(spark):
     assert sum(a != b for a, b in shards.values()) <= 4
 
 
+NAMES = ["Ann Lee", "Bob Ray", "Eve Fox", "Jan Orr", "Kim Day", "Leo May", "Mia Roe", "Ned Poe", "Pam Lux", "Sam Dee", "Una Bly", "Zoe Ash"]
+
+
 def test_recurring_templates_stay_in_the_first_document(spark):
     line = "Posted by {} in the news section of our site with many more words to read here"
-    rows = [(1, line.format("Ann Lee") + "\nown line of the first text"), (2, "start\n" + line.format("Bob Ray")),
-            (3, "of.\nof."), (4, "of."), (None, line.format("Ann Lee")), (5, None)]
+    rows = [(i, f"own line {'x' * i}\n" + line.format(name)) for i, name in enumerate(NAMES)]
+    rows += [(20, "of.\nof."), (21, "of."), (None, line.format("Ann Lee")), (22, None), (23, "")]
     got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {**dict(rows), 2: "start"}
+    assert got == {**dict(rows), **{i: f"own line {'x' * i}" for i in range(1, len(NAMES))}}
 
 
 def texts_without_recurring_lines(spark, texts):
@@ -180,10 +183,39 @@ def test_lines_of_few_tokens_recur_by_their_text(spark):
 
 
 def test_fields_are_learned_from_all_lines(spark):
-    posts = ["Posted by Ann Lee on 3 May in News", "Posted by Bob Ray on 9 June in News", "Posted by Ann Ray on 4 June in News"]
-    assert texts_without_recurring_lines(spark, posts[:2]) == [posts[0], ""]
+    months = ["May", "June", "July"]
+    posts = [f"Posted by {name} on {i} {months[i % 3]} in News" for i, name in enumerate(NAMES)]
     others = ["Posted by people who never saw the whole film", "Posted by"]
-    assert texts_without_recurring_lines(spark, posts + others) == [posts[0], "", "", *others]
+    assert texts_without_recurring_lines(spark, posts + others) == [posts[0], *[""] * (len(posts) - 1), *others]
+
+
+def test_sentences_alike_but_for_words_stay(spark):
+    # Made up for the test.
+    births = ["She was born in Prague in 1880 and died in Vienna in 1950.", "She was born in Berlin in 1871 and died in Rome in 1960."]
+    assert texts_without_recurring_lines(spark, births) == births
+
+
+def test_texts_with_one_id_lose_their_own_lines_only(spark):
+    shared = "This line is in the first document too"
+    rows = [(1, shared), (2, f"{shared}\nkept a"), (2, f"found nowhere else\n{shared}"), (2, f"{shared}\nkept a")]
+    table = spark.createDataFrame([(*r, "x", 7) for r in rows], "doc_id long, text string, template string, n_lines int")
+    got = drop_recurring_lines(table, report=False)
+    assert got.columns == table.columns and {r.n_lines for r in got.collect()} == {7}
+    assert sorted(r.text for r in got.collect()) == sorted([shared, "found nowhere else", "kept a", "kept a"])
+    assert {r.n_lines for r in drop_recurring_lines(table).collect()} == {1, 2}
+    assert drop_recurring_lines(table.limit(0)).count() == 0
+
+
+def test_exact_lines_are_dropped_as_by_hand(spark):
+    draw = random.Random(8)
+    lines = ["".join(draw.choices("abcdefgh", k=14)) for _ in range(60)] + ["", "  "]
+    texts = ["\n".join(draw.choices(lines, k=6)) for _ in range(40)] + ["\n".join(lines * 50)]
+    first = {}
+    for i, text in enumerate(texts):
+        for line in text.split("\n"):
+            first.setdefault(line.strip(), i)
+    want = ["\n".join(x for x in text.split("\n") if not x.strip() or first[x.strip()] == i) for i, text in enumerate(texts)]
+    assert texts_without_recurring_lines(spark, texts) == want
 
 
 def test_rows_of_different_numbers_stay(spark):
