@@ -7,8 +7,9 @@ text a fixed number of times at most, so long texts take linear time.
 
 Kinds: ``email``, ``ip`` (four parts up to 255), ``card`` (12 to 19 digits, Luhn checksum),
 ``phone`` (international, 9 to 15 digits), ``address`` (a web address with its scheme) and
-``account`` (what follows a cue such as "IBAN" or "account no."). Spans of one kind never
-overlap; those of different kinds may.
+``account`` (the number after a cue such as "IBAN" or "account no."; an IBAN ends where its
+checksum holds, other numbers before the first word without a digit). Spans of one kind
+never overlap; those of different kinds may.
 """
 
 from __future__ import annotations
@@ -32,7 +33,10 @@ DIGITS = re.compile(r"[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 ADDRESS = re.compile(r"""[^\s<>"']+""")
-ACCOUNT = re.compile(r"[ .:#]*([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,33})(?![A-Za-z0-9])")
+#: A cue as words of its own and what may stand between it and the number.
+CUE = re.compile(rf"(?<![^\W_])(?:{'|'.join(CUES)})(?![^\W_])[ .:#]*(?:is[ :]+)?", re.IGNORECASE)
+IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:[ -]?[A-Za-z0-9]){11,30}")
+ACCOUNT_PART, ACCOUNT_DIGITS, ACCOUNT_LENGTH = re.compile(r"[A-Za-z0-9]+"), 5, 34
 
 
 def luhn(digits: str) -> bool:
@@ -88,11 +92,36 @@ def parse_address(text: str, at: int, floor: int) -> Parsed:
     return start, at + 3 + len(rest[0].rstrip(".,;:!?)")) if found else at + 3, found
 
 
+def valid_iban(text: str) -> bool:
+    """Whether the checksum of international bank account numbers holds."""
+    plain = text.replace(" ", "").replace("-", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def _account_end(text: str, start: int) -> int:
+    iban = IBAN.match(text, start)
+    for end in range(iban.end(), start + 14, -1) if iban else ():
+        if text[end - 1].isalnum() and not text[end:end + 1].isalnum() and valid_iban(text[start:end]):
+            return end
+    end, at, length = start, start, 0
+    while part := ACCOUNT_PART.match(text, at):
+        length += len(part[0])
+        if length > ACCOUNT_LENGTH or not DIGITS.search(part[0]):
+            break
+        end = part.end()
+        if text[end:end + 1] not in (" ", "-"):
+            break
+        at = end + 1
+    return end
+
+
 def parse_account(text: str, at: int, floor: int) -> Parsed:
-    found = ACCOUNT.match(text, at)
-    if not found:
+    cue = CUE.match(text, at)
+    if not cue:
         return at, at, False
-    return found.start(1), found.end(1), sum(c.isdigit() for c in found[1]) >= 5
+    start = cue.end()
+    end = _account_end(text, start)
+    return start, end, sum(c.isdigit() for c in text[start:end]) >= ACCOUNT_DIGITS
 
 
 PARSERS: dict[str, Callable[[str, int, int], Parsed]] = {
@@ -109,7 +138,7 @@ def _automaton() -> ahocorasick.Automaton:
     anchors.add_word("://", (("address",), -2))
     for cue in CUES:
         for form in {cue, cue.upper(), cue.capitalize()}:
-            anchors.add_word(form, (("account",), 1))
+            anchors.add_word(form, (("account",), 1 - len(form)))
     anchors.make_automaton()
     return anchors
 
