@@ -14,20 +14,33 @@ from ledgerline.llm.storage import let
 BLANKS = " \t\n\x0b\x0c\r"
 BLANK_RUN = "[ \t-\r]+"
 SYMBOLS = "[#*$%&|<>]"
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = [
-    "the", "of", "and", "to", "in", "a", "is", "that", "it", "was", "for", "with", "on", "as",
-    "der", "die", "das", "und", "ist", "in", "den", "von", "zu", "mit", "ein", "eine", "auf", "für",
-    "le", "la", "les", "de", "des", "et", "un", "une", "que", "est", "en", "dans", "pour", "qui",
-    "el", "los", "las", "y", "que", "se", "del", "por", "con", "para", "una", "es", "lo",
-]
+#: Frequent function words of languages in Latin letters.
+STOP_WORDS = {
+    "English": "the of and to in a is that it was for with on as",
+    "German": "der die das und ist in den von zu mit ein eine auf für",
+    "French": "le la les de des et un une que est en dans pour qui",
+    "Spanish": "el los las y que se del por con para una es lo",
+    "Italian": "il di che e è un per non sono della nel",
+    "Portuguese": "o os do da em não uma com para no na",
+    "Dutch": "de het een en van dat niet op te zijn",
+    "Polish": "i w na z się nie do że jest to",
+    "Czech": "a v na se je že s z do to",
+    "Swedish": "och att det som en på är av för med",
+    "Danish": "og at det er en til på af som med",
+    "Finnish": "ja on ei se että hän oli mutta ovat",
+    "Hungarian": "a az és hogy nem is egy volt",
+    "Romanian": "și de la în cu nu care pe este",
+    "Turkish": "ve bir bu da de için ile çok olarak",
+    "Indonesian": "yang dan di itu dengan untuk dari ini",
+}
+LATIN_RUN = "[A-Za-z]++"
 
 #: Measure, least and greatest value of a document that is kept (None: no bound).
 THRESHOLDS = [
     ("n_words", 50, None),                 # too short to learn from
     ("word_length", 2, 15),                # mean characters in a word: digits, codes, joined words
     ("symbol_ratio", None, 0.25),          # symbols for each word: markup and junk
-    ("stop_word_ratio", 0.04, None),       # running text has function words
+    ("stop_word_ratio", 0.04, None),       # running text has function words (null in other scripts)
     ("duplicate_line_ratio", None, 0.5),   # lines equal to an earlier one
     ("ellipsis_line_ratio", None, 0.5),    # lines that break off
     ("bullet_line_ratio", None, 0.9),      # lists
@@ -71,12 +84,13 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols": F.regexp_count(whole, F.lit(SYMBOLS)).cast("long"),
     })
     words, lines = F.col("_words"), F.col("_lines")
+    stop_words = sorted({word for listed in STOP_WORDS.values() for word in listed.split()})
     counted = split.withColumns({
         "n_words": F.size(words).cast("long"),
         "word_chars": F.length(F.array_join(words, "")).cast("long"),
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
         "n_repeat_words": repeated_words(words),
-        "_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(sorted(set(STOP_WORDS))))),
+        "_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(stop_words))),
         "_ellipses": F.size(F.filter(lines, lambda x: x.endswith("...") | x.endswith("…"))),
         "_bullets": F.size(F.filter(lines, lambda x: F.btrim(x, F.lit(BLANKS)).rlike("^[-*•]"))),
     })
@@ -85,7 +99,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     return counted.withColumns({
         "word_length": of_words("word_chars"),
         "symbol_ratio": of_words("n_symbols"),
-        "stop_word_ratio": of_words("_stop_words"),
+        # Where most words have no Latin letter, the lists say nothing about the text.
+        "stop_word_ratio": F.when(2 * F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(LATIN_RUN)) >= F.col("n_words"),
+                                  of_words("_stop_words")),
         "duplicate_line_ratio": of_lines("n_dup_lines"),
         "ellipsis_line_ratio": of_lines("_ellipses"),
         "bullet_line_ratio": of_lines("_bullets"),
@@ -94,7 +110,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def compile_rules(thresholds: list[tuple[str, float | None, float | None]]) -> Column:
-    """The names of the rules that a measured document breaks."""
+    """The names of the rules that a measured document breaks; a null measure breaks none."""
     broken = []
     for name, least, most in thresholds:
         outside = F.lit(False)
