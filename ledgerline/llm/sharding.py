@@ -117,10 +117,17 @@ def assign_shards(docs: DataFrame, n_shards: int, link: str, order: list[str]) -
     Rows with the same ``link`` belong together (a null link: to none). Counts of the
     shards differ by one at most. ``order`` tells rows apart; rows equal in all of it are
     alike, and both are placed. An empty table gives an empty result. Columns named
-    ``shard`` or ``slot`` are replaced. ``docs`` is read several times and should be stored.
+    ``shard`` or ``slot`` are replaced; others may have any name. ``docs`` is read several
+    times and should be stored.
     """
-    spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
+    plain = {c: f"column_{i}" for i, c in enumerate(docs.columns)}
+    placed = _placed(docs.toDF(*plain.values()), n_shards, plain[link], [plain[c] for c in order])
+    return placed.select(*[F.col(p).alias(c) for c, p in plain.items()], "shard", "slot")
+
+
+def _placed(docs: DataFrame, n_shards: int, link: str, order: list[str]) -> DataFrame:
+    spark = docs.sparkSession
     total = docs.count()
     quotas = [total // n_shards + (s < total % n_shards) for s in range(n_shards)]
     start = F.pmod(F.xxhash64(*order), F.lit(n_shards)).cast("int")

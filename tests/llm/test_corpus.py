@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -151,6 +152,15 @@ def test_shards_are_even_and_keep_groups(spark):
     assert len(groups["hot"]) <= 3
 
 
+def test_shards_of_rows_with_clashing_names(spark):
+    names = ["ends", "shards", "link", "n", "_part", "slot"]
+    table = spark.createDataFrame([(i, f"pair {i // 2}", *"abcdef") for i in range(20)], ["id", "pair", *names])
+    got = assign_shards(table, 3, "pair", ["id"])
+    assert got.columns == ["id", "pair", *names[:-1], "shard", "slot"]
+    assert sorted(tuple(r)[2:7] for r in got.collect()) == [tuple("abcde")] * 20
+    assert assign_shards(table.limit(0), 3, "pair", ["id"]).count() == 0
+
+
 def test_full_shards_exchange_members(spark):
     rows = [(i, f"pair {i // 2}") for i in range(800)]  # no document without a partner, so no free places
     shards = {}
@@ -233,6 +243,56 @@ def test_personal_data_spans():
     assert find_spans(None) == find_spans("") == []
 
 
+def test_card_numbers_are_found():
+    # Numbers are made up for the test; the second has a wrong checksum.
+    text = "paid by 4111 1111 1111 1111, not by 4111 1111 1111 1112"
+    assert [(k, text[a:b]) for k, a, b in find_spans(text)] == [("card", "4111 1111 1111 1111")]
+
+
+@pytest.mark.parametrize("text, account", [  # made up for the test
+    ("IBAN: DE89370400440532013000 for the payment", "DE89370400440532013000"),
+    ("Iban is DE89 3704 0044 0532 0130 00 2024", "DE89 3704 0044 0532 0130 00"),
+    ("iban GB82 WEST 1234 5698 7654 32.", "GB82 WEST 1234 5698 7654 32"),
+    ("account no. 12-345678 is closed", "12-345678"),
+    ("classname 12345678 is used", None), ("IBAN", None), ("passport of the year", None)])
+def test_account_ends_with_its_number(text, account):
+    assert [text[a:b] for k, a, b in find_spans(text) if k == "account"] == ([account] if account else [])
+
+
+def test_base_spans_equal_plain_patterns():
+    # Random characters made up for the test.
+    def luhn(digits):
+        return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(re.sub("[ -]", "", m)) <= 19 and luhn(re.sub("[ -]", "", m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15)}
+    draw = random.Random(4)
+    for _ in range(3000):
+        text = "".join(draw.choices("0123456789" * 2 + "a@.+- (é", k=draw.randrange(60)))
+        want = sorted((m.start(), i, m.end()) for i, (pattern, valid) in enumerate(patterns.values())
+                      for m in re.finditer(pattern, text) if valid(m[0]))
+        got = [(a, list(patterns).index(k), b) for k, a, b in find_spans(text) if k in patterns]
+        assert got == want, text
+
+
+def test_other_scripts_need_no_stop_words(spark):
+    texts = ["Сонце зійшло над тихим полем " * 3 + " ".join(f"слово{'а' * i}" for i in range(50)), " ".join(words(80, 1))]
+    got = apply_quality_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert ["stop_word_ratio" in r.broken_rules for r in got] == [False, True]
+
+
+def test_other_spellings_of_a_listed_url_are_blocked(spark):
+    rules = spark.createDataFrame([("a.com", "/en/", "block")], "host string, path string, verdict string")
+    urls = ["http://a.com:80/en/x", "http://me@A.com./%65n/", "http://a.com//en/./x", "http://a.com/en/", "http://a.com:80/%zz", "a.com/en/"]
+    rows = judge_urls(spark.createDataFrame([(u, "x") for u in urls], "url string, canonical_rule string"), rules).collect()
+    got = {r.url: (r.rule, r.canonical_rule, r.verdict) for r in rows}
+    listed = "a.com/en/"
+    assert [got[u] for u in urls] == [*[(None, listed, "block")] * 3, (listed, None, "block"), *[(None, None, "allow")] * 2]
+
+
 def test_packing_plan_matches_one_by_one_packing():
     lengths = sorted((random.Random(3).randrange(1, 101) for _ in range(400)), reverse=True)
     room = []
