@@ -2,9 +2,9 @@
 
 Pairing is a greedy assignment in time order. Which legs pair depends only on their days, so
 the pass over the days of a (from, to, amount, currency) key works on the number of legs of
-each day and runs with ``applyInPandas``. It gives ranges of legs, numbered within their day,
-which are joined to the legs in Spark. A transfer repeated in much of the table is thus no
-larger for a task than its days.
+each day. Days come sorted, many keys to an Arrow batch, and a task remembers open legs of the
+last few days only. It gives ranges of legs, numbered within their day, which are joined to
+the legs in Spark.
 
 Account groups are connected components of the transfer graph, found by label
 propagation with DataFrame joins: every account repeatedly takes the smallest
@@ -14,10 +14,12 @@ with ``checkpoint()`` every few rounds.
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterator
 from functools import reduce
 from operator import and_
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
@@ -37,27 +39,36 @@ KEYS = ["from_account", "to_account", "amount", "currency"]
 RANGE = ["day", "first", "in_day", "in_first", "n"]
 
 
-def paired_ranges(days: pd.DataFrame) -> pd.DataFrame:
-    """Greedy pairing inside one key, from the numbers of outgoing and incoming legs (``outs``, ``ins``) by day.
+def paired_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Greedy pairing from the numbers of outgoing and incoming legs (``outs``, ``ins``) by key and day, in this order.
 
     In each row, ``n`` outgoing legs of ``day`` from number ``first`` on pair with as many
     incoming legs of ``in_day`` from number ``in_first`` on.
     """
-    days = days.sort_values("day")
-    in_days, left = days["day"].tolist(), days["ins"].tolist()
-    key = tuple(days[KEYS].astype(object).iloc[0])
-    rows, p, used = [], 0, 0
-    for day, outs in zip(in_days, days["outs"].tolist()):
-        first = 0
-        while first < outs:
-            while p < len(in_days) and (in_days[p] < day or used == left[p]):
-                p, used = p + 1, 0
-            if p == len(in_days) or in_days[p] > day + MAX_LAG_DAYS:
-                break
-            n = min(outs - first, left[p] - used)
-            rows.append((*key, day, first, in_days[p], used, n))
-            first, used = first + n, used + n
-    return pd.DataFrame(rows, columns=[*KEYS, *RANGE], dtype=object)
+    current, waiting = None, deque()  # outgoing legs without a partner: day, first, number
+    for batch in batches:
+        rows = []
+        for *key, day, outs, ins in zip(*(batch[c].to_pylist() for c in [*KEYS, "day", "outs", "ins"])):
+            if key != current:
+                current = key
+                waiting.clear()
+            if outs:
+                waiting.append((day, 0, outs))
+            used = 0
+            while waiting and used < ins:
+                out_day, first, left = waiting.popleft()
+                if out_day < day - MAX_LAG_DAYS:
+                    continue
+                n = min(left, ins - used)
+                rows.append((*key, out_day, first, day, used, n))
+                used += n
+                if n < left:
+                    waiting.appendleft((out_day, first + n, left - n))
+            while waiting and waiting[0][0] <= day - MAX_LAG_DAYS:
+                waiting.popleft()
+        columns = list(zip(*rows)) or [()] * len(KEYS + RANGE)
+        types = [batch.schema.field(k).type for k in KEYS] + [pa.int64()] * len(RANGE)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [*KEYS, *RANGE])
 
 
 def internal_transfer_pairs(cs_rows: DataFrame) -> DataFrame:
@@ -86,7 +97,7 @@ def internal_transfer_pairs(cs_rows: DataFrame) -> DataFrame:
     days = (days.withColumn("_pairs", F.least(F.sum("outs").over(key), F.sum("ins").over(key)))
             .where("_pairs > 0").drop("_pairs"))  # most keys have legs on one side only
     schema = StructType([*(legs.schema[k] for k in KEYS), *(StructField(c, LongType()) for c in RANGE)])
-    ranges = days.groupBy(*KEYS).applyInPandas(paired_ranges, schema)
+    ranges = days.repartition(*KEYS).sortWithinPartitions(*KEYS, "day").mapInArrow(paired_ranges, schema)
 
     def same_key(a: str, b: str) -> Column:
         return reduce(and_, (F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in KEYS))

@@ -6,7 +6,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-import pandas as pd
+import pyarrow as pa
 
 from ledgerline.operators import transfers
 
@@ -69,10 +69,12 @@ def test_repeated_transfer_pairs_like_brute_force(spark):
 
 def test_pairing_takes_days_not_legs():
     many = 10**12
-    days = pd.DataFrame({"from_account": "A/1", "to_account": "B/1", "amount": Decimal(5), "currency": None,
-                         "day": [1, 3, 9], "outs": [many, 5, 1], "ins": [7, many, 0]})
-    got = transfers.paired_ranges(days)[["day", "first", "in_day", "in_first", "n"]]
-    assert got.values.tolist() == [[1, 0, 1, 0, 7], [1, 7, 3, 0, many - 7], [3, 0, 3, many - 7, 5]]
+    days = {"from_account": ["A/1"] * 3, "to_account": ["B/1"] * 3, "amount": [Decimal(5)] * 3,
+            "currency": pa.array([None] * 3, pa.string()), "day": [1, 3, 9], "outs": [many, 5, 1], "ins": [7, many, 0]}
+    whole = pa.RecordBatch.from_pydict(days)
+    for batches in ([whole], [whole.slice(0, 1), whole.slice(1)]):  # a key may go on in the next batch
+        got = pa.Table.from_batches(transfers.paired_ranges(iter(batches))).select(["day", "first", "in_day", "in_first", "n"])
+        assert [list(r.values()) for r in got.to_pylist()] == [[1, 0, 1, 0, 7], [1, 7, 3, 0, many - 7], [3, 0, 3, many - 7, 5]]
 
 
 def test_groups_match_union_find(spark):
