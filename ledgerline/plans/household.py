@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import household, identity, rates, tagging, transfers
+from ledgerline.operators import household, identity, rates, refunds, tagging, transfers
 from ledgerline.operators import normalize as nz
 from ledgerline.plans import ledger, refresh
 from ledgerline.plans.jobs import monthly_spend_report
@@ -73,6 +73,18 @@ def household_cash_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return household.cash_flow(ledger.converted_transactions(spark, tables_dir, rows))
 
 
+def refund_adjusted_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly EUR spend by category, with refunds set against their purchases instead of counted as later income.
+
+    Late exports of cards count as further statements.
+    """
+    cards = read_table(spark, tables_dir, "pb_lines").unionByName(read_table(spark, tables_dir, "pb_history_lines"))
+    rows = nz.accepted(nz.normalize_statement(cards, nz.PB, ids=False)).unionByName(
+        ledger.union_sources(spark, tables_dir, ("alfa", "cs", "spreadsheets"), ids=False))
+    tagged = ledger.tag_and_categorize(rows, ledger.rules(spark, tables_dir), ledger.categories(spark, tables_dir))
+    return refunds.refund_adjusted_spend(ledger.converted_transactions(spark, tables_dir, tagged))
+
+
 def restated_months_report(spark: SparkSession, tables_dir: str, published: dt.date = dt.date(2023, 6, 30)) -> DataFrame:
     """Which monthly figures published on a day have changed since, because statements arrived late."""
     until = F.date_add(F.lit(published), 1).cast("timestamp_ntz")
