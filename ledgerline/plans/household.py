@@ -62,8 +62,10 @@ def household_cash_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = read_table(spark, tables_dir, "cs_lines").unionByName(read_table(spark, tables_dir, "cs_history_lines"))
     cs = nz.accepted(nz.normalize_statement(current, nz.CS, ["partner_account"]), ["loaded_at", "partner_account"])
     others = ledger.union_sources(spark, tables_dir, ("pb", "alfa"), ["loaded_at"], ids=False)
+    lines = nz.accepted(nz.normalize_statement(current, nz.CS, ids=False, repeats=True), ["loaded_at"]).unionByName(
+        ledger.union_sources(spark, tables_dir, ("pb", "alfa"), ["loaded_at"], ids=False, repeats=True))
     ensure_checkpoint_dir(spark)
-    kept = (identity.dedup_overlapping_exports(cs.unionByName(others, allowMissingColumns=True))
+    kept = (identity.dedup_overlapping_exports(cs.unionByName(others, allowMissingColumns=True), lines)
             .select("id", "source", "account", "partner_account", "date_time", "amount", "currency").checkpoint())
     pairs = transfers.internal_transfer_pairs(kept.where("source = 'cs'"))
     legs = pairs.select(F.explode(F.array("out_id", "in_id")).alias("id"))

@@ -55,6 +55,21 @@ def test_ids_count_earlier_identical_lines(spark):
         assert ids[(r.src_file, r.line_no)].endswith(f"-{seen[content]}")
 
 
+def test_numbering_moves_whole_lines_once(spark):
+    ids = identity.assign_transaction_ids(_pb_lines(spark), "pb", PB_FIELDS)
+    plan = ids._jdf.queryExecution().executedPlan().toString()
+    # The lines themselves, their positions, and the few counts that are joined back.
+    assert plan.count("Exchange") == 3
+
+
+def test_repeated_deliveries_neither_stay_nor_count(spark):
+    lines = _pb_lines(spark)
+    again = lines.unionByName(lines).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 DAY"))
+    out = identity.assign_transaction_ids(lines.unionByName(again), "pb", PB_FIELDS).collect()
+    assert {(r.src_file, r.line_no): r.id for r in out} == _ids(lines)
+    assert len(out) == 6 * 40 and {r.loaded_at for r in out} == {LOADED}, "the earliest delivery stays"
+
+
 def test_same_content_in_two_sources_differs(spark):
     lines = _pb_lines(spark, n_files=1, per_file=3)
     a = identity.assign_transaction_ids(lines.distinct(), "pb", PB_FIELDS).select("id").collect()
@@ -77,6 +92,8 @@ def test_overlapping_exports_keep_largest_file_count(spark):
     df = spark.createDataFrame(rows, cols)
     kept = sorted(r.id for r in identity.dedup_overlapping_exports(df).collect())
     assert kept == ["a1", "a2", "b3"]
+    deliveries = df.unionByName(df).drop("id")
+    assert kept == sorted(r.id for r in identity.dedup_overlapping_exports(df, deliveries).collect())
 
 
 def test_dedup_by_id_is_idempotent(spark):
