@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parsing import month_start, op_key
+from ledgerline.operators.identity import value_keys
 from ledgerline.schema import SUM_MONEY
 from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.sinks.tables import staged
 
 
 def monthly_category_spend(rows: DataFrame, amount_col: str) -> DataFrame:
@@ -39,18 +41,19 @@ def account_running_balance(tx: DataFrame) -> DataFrame:
     is split further by time and the start of the id's hash, which keeps the order.
     """
     key = ["source", "account", "currency"]
-    ensure_checkpoint_dir(tx.sparkSession)
-    rows = tx.select("src_file", "line_no", "id", *key, "date_time", "amount").checkpoint()  # read twice below
+    rows = staged(tx.select("src_file", "line_no", "id", *key, "date_time", "amount"), "balance-rows")  # read twice below
     amount, day = F.col("amount").cast(SUM_MONEY), F.col("date_time").cast("date")
     undated = day == F.lit("1970-01-01").cast("date")
     start_of_hash = F.when(undated, F.substring(F.substring_index("id", "-", -2), 1, 2)).otherwise("")
     rows = rows.withColumn("_part", F.struct(F.when(undated, F.col("date_time")).otherwise(day).alias("from"), start_of_hash.alias("hash")))
-    inside = Window.partitionBy(*key, "_part").orderBy("date_time", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumns(value_keys([*key, "_part"]))  # the window and the join below share one exchange
+    inside = Window.partitionBy("_g1", "_g2").orderBy("date_time", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.partitionBy(*[f"_{k}" for k in key]).orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (rows.groupBy(*[F.col(k).alias(f"_{k}") for k in key], F.col("_part").alias("_of")).agg(F.sum(amount).alias("_total"))
-             .withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0).cast(SUM_MONEY))))
+    parts = (rows.groupBy("_g1", "_g2", *[F.col(k).alias(f"_{k}") for k in key], F.col("_part").alias("_of")).agg(F.sum(amount).alias("_total"))
+             .withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0).cast(SUM_MONEY)))
+             .select("_g1", "_g2", "_offset"))
     summed = rows.withColumn("_inside", F.sum(amount).over(inside))
-    joined = summed.join(parts, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key] + [F.col("_part") == F.col("_of")])
+    joined = summed.join(parts, ["_g1", "_g2"])
     return joined.select("src_file", "line_no", "id", *key, "date_time", "amount",
                          (F.col("_offset") + F.col("_inside")).cast(SUM_MONEY).alias("balance"))
 
