@@ -155,10 +155,9 @@ def unusual_amounts(tx: DataFrame, min_rows: int = 5, factor: float = 10.0) -> D
     Both medians come from a table of how often each amount occurs in a group.
     """
     key = ["source", "account", "operation"]
-    ensure_checkpoint_dir(tx.sparkSession)
     same = lambda a, b: [a[k].eqNullSafe(b[f"_{k}"]) for k in key]
     named = lambda df: df.withColumnsRenamed({k: f"_{k}" for k in key})
-    expenses = tx.where(F.col("amount") < 0).select("id", *key, "amount").checkpoint()  # read twice below
+    expenses = staged(tx.where(F.col("amount") < 0).select("id", *key, "amount"), "expenses")  # read twice below
     counts = (expenses.groupBy(*key, "amount").agg(F.count(F.lit(1)).alias("n"))
               .withColumn("x", -F.col("amount").cast("double")))
     usual = named(_medians(counts, key, "x", "med").where(F.col("_rows") >= min_rows).drop("_rows"))
