@@ -81,6 +81,12 @@ def test_partition_pruning_and_leading_zeros(spark, normalized_targets):
     assert any(a.startswith("0") for a in accounts if a), "account text keeps its leading zeros"
 
 
+def test_parsed_lines_are_written_once(spark, normalized_targets):
+    """Accepted lines go to the normalized table and rejected ones to the rejects table, with no copy of both between."""
+    assert {"normalized", "rejects"} == {d for d in os.listdir(normalized_targets.root) if not d.startswith("staging_month")}
+    assert spark.table(normalized_targets.table("rejects")).where("reason IS NULL").count() == 0
+
+
 def test_month_load_replaces_only_touched_files(spark, normalized_targets):
     before = refresh.read_normalized_table(spark, normalized_targets)
     files_before = set(spark.table(normalized_targets.table("normalized")).inputFiles())
