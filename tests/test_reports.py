@@ -29,6 +29,11 @@ def _tx(spark, n=3000, seed=2):
                                        "currency string, loaded_at timestamp_ntz")
 
 
+def test_running_balance_deals_rows_once(spark):
+    plan = reports.account_running_balance(_tx(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 4, "one for the rows, three for the day totals"
+
+
 def test_recurring_payments_brute_force(spark):
     df = _tx(spark)
     got = {(r.source, r.account, r.operation, r.amount): (r.first_month, r.last_month, r.months, r.longest_run)
