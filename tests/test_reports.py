@@ -30,7 +30,13 @@ def _tx(spark, n=3000, seed=2):
 
 
 def test_running_balance_deals_rows_once(spark):
-    plan = reports.account_running_balance(_tx(spark))._jdf.queryExecution().executedPlan().toString()
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as for tables too large to broadcast
+    try:
+        plan = reports.account_running_balance(_tx(spark))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
     assert plan.count("Exchange") == 4, "one for the rows, three for the day totals"
 
 
