@@ -58,8 +58,13 @@ def test_ids_count_earlier_identical_lines(spark):
 def test_numbering_moves_whole_lines_once(spark):
     ids = identity.assign_transaction_ids(_pb_lines(spark), "pb", PB_FIELDS)
     plan = ids._jdf.queryExecution().executedPlan().toString()
-    # The lines themselves, their positions, and the few counts that are joined back.
-    assert plan.count("Exchange") == 3
+    # Repeated lines themselves, their positions, and the few counts that are joined back. Each of the
+    # three reads of the lines (alone, repeated, positions) looks up the marks: hashes, maps, and their broadcast.
+    assert plan.count("Exchange") == 3 + 3 * 3
+    assert plan.count("Exchange hashpartitioning(_hash") == plan.count("Exchange hashpartitioning(_map") == 3
+    alone, _ = identity.split_repeated(_pb_lines(spark), identity.content_key(PB_FIELDS)[0])
+    plan = alone._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 3, "lines that occur once stay where they are read"
 
 
 def test_repeated_deliveries_neither_stay_nor_count(spark):
@@ -101,3 +106,12 @@ def test_dedup_by_id_is_idempotent(spark):
     tx = nz.accepted(nz.normalize_statement(lines, nz.PB))
     once = identity.dedup_by_id(tx)
     assert once.count() == tx.count() == identity.dedup_by_id(once).count()
+
+
+def test_only_rows_that_may_be_repeated_are_set_apart(spark):
+    twice, same_mark = -5, -5 + identity.MARKS
+    keys = [twice, twice, same_mark, 0, 7, identity.MARKS - 1]
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "key long, n int")
+    alone, others = identity.split_repeated(rows, F.col("key"))
+    assert sorted(r.n for r in alone.collect()) == [3, 4, 5]
+    assert sorted(r.n for r in others.collect()) == [0, 1, 2]
