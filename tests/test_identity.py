@@ -115,3 +115,8 @@ def test_only_rows_that_may_be_repeated_are_set_apart(spark):
     alone, others = identity.split_repeated(rows, F.col("key"))
     assert sorted(r.n for r in alone.collect()) == [3, 4, 5]
     assert sorted(r.n for r in others.collect()) == [0, 1, 2]
+
+
+def test_dedup_by_id_keeps_one_row_of_each_repeated_id(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), (None, 4), (None, 5)], "id string, n int")
+    assert sorted(str(r.id) for r in identity.dedup_by_id(rows).collect()) == ["None", "a", "b"]
