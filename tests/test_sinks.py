@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.plans import refresh
 from ledgerline.schema import CANONICAL, TAGGED, to_canonical
 from ledgerline.sinks.files import read_csv, write_csv
-from ledgerline.sinks.tables import reload_table
+from ledgerline.sinks.tables import reload_table, save_table
 from ledgerline.sinks.tagged_table import read_tagged_table, save_tagged_table
 from ledgerline.sources.statement_csv import read_statement_csv
 
@@ -137,3 +137,12 @@ def test_tagged_table_has_a_file_for_each_account(spark):
     one.collect()
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: []" not in plan and "account_key" in plan.split("PartitionFilters:")[1].split("]")[0] and one.count() == 40
+
+
+def test_tables_are_stored_with_zstd(spark, tmp_path):
+    rows = spark.range(3)
+    save_table(rows, "zstd_saved", str(tmp_path / "saved"))
+    reload_table(rows, "zstd_reloaded", str(tmp_path / "reloaded"))
+    for name in ("saved", "reloaded"):
+        files = [f.name for f in (tmp_path / name).rglob("part-*.parquet")]
+        assert files and all(".zstd." in f for f in files)
