@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans import refresh
+from ledgerline.plans import jobs, refresh
 from ledgerline.schema import CANONICAL, TAGGED, to_canonical
 from ledgerline.sinks.files import read_csv, write_csv
 from ledgerline.sinks.tables import reload_table, save_table
@@ -44,6 +44,12 @@ def test_csv_round_trip(spark):
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1, "a rerun replaces the target whole"
 
 
+@pytest.mark.parametrize("export", [jobs.plain_csv_export])
+def test_exports_of_whole_tables_are_compressed(spark, export):
+    files = export(spark, data_dir("odd")).inputFiles()
+    assert files and all(f.endswith(".csv.gz") for f in files)
+
+
 def test_archive_header_must_match(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="arch-"), "a")
     spark.createDataFrame([(1, "x")], "wrong int, columns string").write.option("header", True).csv(path)
