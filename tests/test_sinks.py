@@ -44,7 +44,7 @@ def test_csv_round_trip(spark):
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1, "a rerun replaces the target whole"
 
 
-@pytest.mark.parametrize("export", [jobs.plain_csv_export])
+@pytest.mark.parametrize("export", [jobs.plain_csv_export, jobs.tagged_csv_export])
 def test_exports_of_whole_tables_are_compressed(spark, export):
     files = export(spark, data_dir("odd")).inputFiles()
     assert files and all(f.endswith(".csv.gz") for f in files)
