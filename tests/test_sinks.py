@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.plans import jobs, refresh
 from ledgerline.schema import CANONICAL, TAGGED, to_canonical
 from ledgerline.sinks.files import read_csv, write_csv
-from ledgerline.sinks.tables import reload_table, save_table
+from ledgerline.sinks.tables import gathered, reload_table, save_table
 from ledgerline.sinks.tagged_table import read_tagged_table, save_tagged_table
 from ledgerline.sources.statement_csv import read_statement_csv
 
@@ -152,3 +152,14 @@ def test_tables_are_stored_with_zstd(spark, tmp_path):
     for name in ("saved", "reloaded"):
         files = [f.name for f in (tmp_path / name).rglob("part-*.parquet")]
         assert files and all(".zstd." in f for f in files)
+
+
+def test_ids_are_moved_as_bytes_and_stay_as_they_are(spark):
+    digest = "0f" * 32
+    ids = [f"pb-{digest}-12", f"pb-{digest.upper()}-1", f"pb-{digest}-1-2", f"pb-{digest}", "7", "", None]
+    rows = spark.createDataFrame([(i % 2, x) for i, x in enumerate(ids)], "part int, id string")
+    moved = gathered(rows, ["part"])
+    assert moved.columns == rows.columns
+    assert sorted(map(repr, moved.collect())) == sorted(map(repr, rows.collect()))
+    plan = moved._jdf.queryExecution().optimizedPlan().toString()
+    assert "unhex" in plan.split("RebalancePartitions")[1], "ids are shortened before rows move"
