@@ -168,6 +168,17 @@ def revalue_converted(spark: SparkSession, targets: Targets, before: DataFrame,
     return corrections.drop("day")
 
 
+def files_of_month(accepted: DataFrame, month: str) -> DataFrame:
+    """All rows of the statement files that hold a line dated in ``month``.
+
+    The names of these files, which are few beside their lines, go to every task, so that no line moves.
+    """
+    start = F.to_date(F.lit(f"{month}-01"))
+    in_month = (F.col("date") >= start) & (F.col("date") < F.add_months(start, 1))
+    files = accepted.where(in_month).select("src_file").distinct()
+    return accepted.join(F.broadcast(files), on="src_file", how="left_semi")
+
+
 def load_monthly_statement_files(spark: SparkSession, tables_dir: str, targets: Targets, source: str,
                                  month: str) -> DataFrame:
     """Re-ingest the statement files of ``source`` that hold a line dated in ``month``
@@ -177,12 +188,7 @@ def load_monthly_statement_files(spark: SparkSession, tables_dir: str, targets:
     these files are read, staged with the new rows and overwritten; all others keep their
     files on disk. Returns the rows of the source after the load.
     """
-    parsed = ledger.parsed_source(spark, tables_dir, source)
-    accepted = nz.accepted(parsed)
-    start = F.to_date(F.lit(f"{month}-01"))
-    in_month = (F.col("date") >= start) & (F.col("date") < F.add_months(start, 1))
-    files = accepted.where(in_month).select("src_file").distinct()
-    fresh = _by_file_group(accepted.join(files, on="src_file", how="left_semi"))
+    fresh = _by_file_group(files_of_month(nz.accepted(ledger.parsed_source(spark, tables_dir, source)), month))
     staged_path = targets.path(f"staging_month_{source}_{month}_{uuid.uuid4().hex[:6]}")
     fresh.write.parquet(f"{staged_path}/new", compression=COMPRESSION)
     fresh = spark.read.schema(fresh.schema).parquet(f"{staged_path}/new")

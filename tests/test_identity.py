@@ -120,3 +120,11 @@ def test_only_rows_that_may_be_repeated_are_set_apart(spark):
 def test_dedup_by_id_keeps_one_row_of_each_repeated_id(spark):
     rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), (None, 4), (None, 5)], "id string, n int")
     assert sorted(str(r.id) for r in identity.dedup_by_id(rows).collect()) == ["None", "a", "b"]
+
+
+def test_ids_move_as_bytes_to_rank_copies(spark):
+    tx = nz.accepted(nz.normalize_statement(_pb_lines(spark), nz.PB), ["loaded_at"])
+    kept = identity.dedup_overlapping_exports(tx)
+    assert {r.id for r in kept.collect()} <= {r.id for r in tx.collect()}
+    below_ranks = kept._jdf.queryExecution().optimizedPlan().toString().split("row_number()", 1)[1]
+    assert "unhex" in below_ranks

@@ -109,6 +109,20 @@ def test_month_load_replaces_only_touched_files(spark, normalized_targets):
     assert replaced and all("source=pb" in f and int(f.split("file_group=")[1].split("/")[0]) in groups for f in replaced)
 
 
+def test_lines_stay_in_place_to_find_the_files_of_a_month(spark):
+    days = {"a": (2, 3), "b": (3, 4), "c": (4, 5)}
+    rows = [(f, i, dt.date(2022, m, 1)) for f, months in days.items() for i, m in enumerate(months)]
+    found = refresh.files_of_month(spark.createDataFrame(rows, "src_file string, line_no int, date date"), "2022-03")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the files' names were many
+    try:
+        assert sorted((r.src_file, r.line_no) for r in found.collect()) == [("a", 0), ("a", 1), ("b", 0), ("b", 1)]
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_reload_table_truncates(spark):
     name = "reload_check"
     path = os.path.join(tempfile.mkdtemp(prefix="reload-"), name)
