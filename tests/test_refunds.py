@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tracemalloc
 from collections import defaultdict
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +72,18 @@ def test_blocks_find_the_latest_large_purchase(monkeypatch):
     assert held.rows() == [i for _, i in plain]
 
 
+def test_rows_of_a_large_group_take_little_memory():
+    draw, n, month = random.Random(2), 50_000, dt.date(2021, 1, 1)
+    rows = pa.table({"account": ["1"] * n, "cents": [draw.choice([-300, -200, 100] + [-100] * 17) for _ in range(n)], "month": [month] * n,
+                     "category": ["FOOD"] * n, "src_file": [f"{i}.csv" for i in range(n)], "refunded": [False] * n})
+    refunds_in = sum(c > 0 for c in rows["cents"].to_pylist())
+    tracemalloc.start()
+    matched = sum(b["refunded"].true_count for b in refunds.match_sorted(["account"], iter(rows.to_batches(max_chunksize=1000))))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert refunds_in - 10 < matched <= refunds_in and peak < 300 * n
+
+
 def test_refunds_and_income_are_all_positive_amounts(spark):
     rows = household.refund_adjusted_spend(spark, data_dir("odd")).collect()
     assert sum(r.refunded for r in rows) > 0 and all(min(r.spend, r.refunded, r.income) >= 0 for r in rows)
