@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.sinks.tables import staged
 
 _WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
@@ -85,11 +86,12 @@ def bank_category_classifier(pb_rows: DataFrame) -> DataFrame:
 def holdout_accuracy(pb_rows: DataFrame, test_share: float = 0.2, seed: int = 7) -> DataFrame:
     """Accuracy on labeled lines held out by a hash of their id, next to the share of the
     most common category among them: test_rows, accuracy, majority_share."""
-    labeled = pb_rows.where(F.col("raw_category").isNotNull() & (F.col("raw_category") != ""))
     bucket = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1000))
+    labeled = staged(pb_rows.where(F.col("raw_category").isNotNull() & (F.col("raw_category") != ""))
+                     .select("operation", "amount", "raw_category", bucket.alias("_bucket")), "labeled-lines")  # read three times
     cut = int(test_share * 1000)
-    train = labeled.where(bucket >= cut)
-    test = labeled.where(bucket < cut).select("id", "operation", "amount", F.col("raw_category").alias("_truth"))
+    train = labeled.where(F.col("_bucket") >= cut)
+    test = labeled.where(F.col("_bucket") < cut).select("operation", "amount", F.col("raw_category").alias("_truth"))
     model = train_category_classifier(train)
     scored = predict_category(model, test)
     hit = (F.col("predicted_category") == F.col("_truth")).cast("long")

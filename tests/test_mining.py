@@ -6,6 +6,9 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from ledgerline.operators import mining
 
 MERCHANTS = {"Bistro": "Cafe", "Fuel": "Transport", "Pharm": "Health", "Market": "Food"}
@@ -57,3 +60,20 @@ def test_forecast_and_backtest(spark):
     back = mining.spend_forecast_backtest(monthly).where("category = 'FOOD'").collect()
     assert len(back) == 12
     assert sum(r.abs_error for r in back) < sum(r.naive_abs_error for r in back)
+
+
+@pytest.mark.parametrize("job, reads", [(mining.holdout_accuracy, 1)])
+def test_classifier_makes_its_rows_once_for_training(spark, job, reads):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    rows = spark.range(200).select(
+        F.lit("a.csv").alias("src_file"), F.col("id").alias("line_no"), F.col("id").cast("string"),
+        F.concat(F.lit("shop "), F.col("id") % 3).alias("operation"), F.lit(-5).cast("decimal(18,2)").alias("amount"),
+        F.concat(F.lit("c"), F.col("id") % 3).alias("raw_category"))
+    job(rows.mapInArrow(counted, rows.schema)).collect()
+    assert made.value == 200 * reads
