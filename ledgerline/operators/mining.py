@@ -76,7 +76,8 @@ def bank_category_classifier(pb_rows: DataFrame) -> DataFrame:
     """Learn the bank's category of card lines from description and amount, and predict it
     for the lines without one: src_file, line_no, id, operation, amount,
     predicted_category, confidence."""
-    labeled = pb_rows.where(F.col("raw_category").isNotNull() & (F.col("raw_category") != ""))
+    labeled = staged(pb_rows.where(F.col("raw_category").isNotNull() & (F.col("raw_category") != ""))
+                     .select("operation", "amount", "raw_category"), "labeled-lines")  # training reads it twice
     unlabeled = pb_rows.where(F.col("raw_category").isNull() | (F.col("raw_category") == ""))
     model = train_category_classifier(labeled)
     cols = ["src_file", "line_no", "id", "operation", "amount"]

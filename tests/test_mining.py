@@ -62,7 +62,7 @@ def test_forecast_and_backtest(spark):
     assert sum(r.abs_error for r in back) < sum(r.naive_abs_error for r in back)
 
 
-@pytest.mark.parametrize("job, reads", [(mining.holdout_accuracy, 1)])
+@pytest.mark.parametrize("job, reads", [(mining.holdout_accuracy, 1), (mining.bank_category_classifier, 2)])
 def test_classifier_makes_its_rows_once_for_training(spark, job, reads):
     made = spark.sparkContext.accumulator(0)
 
